@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bidhouse.audits import consistency, losses, rejections, source_data, star
 from bidhouse.operators.frames import union_labelled
 from bidhouse.plans import gold, silver
-from bidhouse.plans.datasets import Datasets
-from bidhouse.plans.queries import publish
+from bidhouse.plans.datasets import Datasets, publish
 from bidhouse.session import side_by_side
 from bidhouse.sources.feeds import (
     BUYERS,

@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.functions.conversions import to_amount, to_day, to_int, to_long, to_moment
+from bidhouse.operators.frames import union_labelled
+from bidhouse.sources.csv_files import read_lines
 from bidhouse.sources.feeds import FEEDS, Feed
+from bidhouse.sources.warehouse import SOURCE_LAYER, Warehouse
 
 Conversion = Callable[[Column], Column]
 
@@ -114,6 +117,13 @@ def file_audit(lines: DataFrame) -> DataFrame:
     )
 
 
+def source_folder_audit(warehouse: Warehouse) -> DataFrame:
+    """`file_audit` of the files that lie in a warehouse's source folders."""
+    folders = {feed: warehouse.folder(SOURCE_LAYER, feed) for feed in FEEDS}
+    lines = {feed: read_lines(warehouse.spark, folder) for feed, folder in folders.items()}
+    return file_audit(union_labelled("feed", lines))
+
+
 def lateness(deliveries: DataFrame) -> DataFrame:
     """Per delivery of raw transactions and band of age: the rows, and the greatest age in days."""
     age = F.col("age")

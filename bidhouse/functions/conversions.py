@@ -1,8 +1,8 @@
 """Conversions from feed text to typed values.
 
-Text that does not convert gives null, whatever the session's ANSI mode and time zone. Each
-conversion matches the accepted spelling before it casts: that keeps the grammar explicit, and
-spares Spark an exception per row where a feed is malformed in bulk.
+Text that does not convert gives null, whatever the session's ANSI mode and time zone. Ids and
+times are matched against their accepted spelling before the cast, which alone would accept more,
+and which is dozens of times slower on an id it has to refuse.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_PATTERN = r"^\s*+[+-]?[0-9]++\s*+\z"
-AMOUNT_PATTERN = r"^\s*+[+-]?(?:[0-9.]++(?:[eE][+-]?[0-9]++)?|(?i:nan|infinity))\s*+\z"
 # yyyy-MM-dd HH:mm:ss, a dot and one to nine fraction digits.
 MOMENT_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{1,9}\z"
 
@@ -33,7 +32,7 @@ def to_int(text: Column) -> Column:
 
 def to_amount(text: Column) -> Column:
     """Decimal or exponent notation, NaN or Infinity as a double."""
-    return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast("double"))
+    return text.try_cast("double")
 
 
 def to_moment(text: Column) -> Column:

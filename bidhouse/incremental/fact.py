@@ -1,14 +1,15 @@
-"""Extending the fact table delivery by delivery."""
+"""Extending the fact table as deliveries arrive."""
 
 from __future__ import annotations
 
-from datetime import date
 from functools import partial
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidhouse.incremental.merging import EXPORT, delivered_on, delivery_days
+from bidhouse.incremental.merging import EXPORT, delivery_days
+from bidhouse.operators.frames import union_labelled
 from bidhouse.operators.joins import skew_join
 from bidhouse.plans import gold, silver
 from bidhouse.plans.datasets import DATASETS
@@ -18,6 +19,7 @@ from bidhouse.sources.scratch import materialize
 from bidhouse.sources.warehouse import Warehouse
 
 TRANSACTION_COLUMNS = [column for column in gold.FACT_COLUMNS if column != "seller_id"]
+PAIR = ["seller_id", "sales_id"]
 
 
 class FactLoader:
@@ -25,6 +27,10 @@ class FactLoader:
 
     A delivery adds its transactions for all sellers known by then, and the earlier transactions
     of a sale for each seller it newly names. A transaction whose sale is unknown waits for it.
+
+    Deliveries are applied in steps. A step first enters its deliveries in a ledger and writes the
+    fact last, all under one label. It reads the tables as they were before that label, so after
+    a stop it is simply done again.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -37,75 +43,112 @@ class FactLoader:
         self.quarantine = warehouse.table(
             "quarantine_transaction_deliveries", "Delivered transactions that break a rule"
         )
+        self.ledger = warehouse.table("bronze_fact_deliveries", "The deliveries taken into the fact")
 
     def start(self, transactions: DataFrame, bridge: DataFrame) -> None:
-        """Begin with the silver transactions and the bridge of the full export."""
+        """Begin, or begin again, with the silver transactions and the bridge of a full export."""
+        for table in (self.ledger, self.quarantine):
+            if table.exists():
+                table.replace(table.read().limit(0), EXPORT)
         bridge = self.bridge.replace(bridge, EXPORT)
         self.early.replace(_without_sale(transactions, bridge), EXPORT)
-        self.fact.replace(_loaded_on(gold.fact(transactions, bridge), None), EXPORT)
+        rows = gold.fact(transactions, bridge).withColumn("loaded_on", F.lit(None).cast("date"))
+        self.fact.replace(rows, EXPORT)
 
-    def apply(self, transactions: DataFrame, sales: DataFrame, day: date) -> None:
-        """Add the raw transactions and sales delivered on `day`.
+    def catch_up(self, transactions: DataFrame, sales: DataFrame, days_per_step: int = 4) -> None:
+        """Apply, in order, those deliveries of the two raw feeds that are not in the fact yet.
 
-        The fact is written last and so marks the delivery as done. Every step reads the other
-        tables as they were before this delivery, which makes it safe to repeat after a stop.
+        A step may have to scan the stored fact, so a backlog is taken several days at a time.
         """
-        label = str(day)
-        if self.fact.has(label):
-            return
-        old_pairs, pairs = self.bridge.read_without(label), silver.sales_sellers(sales)
-        arrived = silver.transactions(transactions)
-        named = arrived.select("sales_id").union(pairs.select("sales_id")).distinct()
-        known = materialize(skew_join(old_pairs, named, ["sales_id"], "left_semi"))
-        writes = [
-            partial(self.quarantine.append, TRANSACTION_RULES.failing(transactions), label),
-            partial(self.bridge.append, pairs.subtract(known), label),
-            partial(self.early.append, _without_sale(arrived, known.union(pairs)), label),
-        ]
-        side_by_side(self.spark, writes)
-
-        new_pairs = self.bridge.read_load(label)
-        earlier = self._earlier_transactions(new_pairs, known, label)
-        rows = gold.fact(arrived, known.union(new_pairs)).union(gold.fact(earlier, new_pairs))
-        self.fact.append(_loaded_on(rows, day), label)
-
-    def catch_up(self, transactions: DataFrame, sales: DataFrame) -> None:
-        """Apply, in order, each delivery of the two feeds that is not in the fact yet."""
-        for day in delivery_days(transactions, sales):
-            self.apply(delivered_on(transactions, day), delivered_on(sales, day), day)
+        feeds = {"transactions": transactions, "sales": sales}
+        days = {name: rows.select("delivered_on") for name, rows in feeds.items()}
+        pending = union_labelled("feed", days).distinct()
+        if self.ledger.exists():
+            self._finish_step(feeds)
+            pending = pending.subtract(self.ledger.read())
+        pending = materialize(pending)
+        for step in batched(delivery_days(pending), days_per_step):
+            self.ledger.append(pending.where(F.col("delivered_on").isin(*step)))
+            self._finish_step(feeds)
 
     def read(self) -> DataFrame:
+        """The fact. `loaded_on` is the delivery that completed a row; null for the export."""
         return self.fact.read()
 
     def waiting(self) -> DataFrame:
         """The transactions whose sale has still not arrived."""
         return gold.without_sale(self.early.read(), self.bridge.read())
 
-    def _earlier_transactions(self, new_pairs: DataFrame, known: DataFrame, label: str) -> DataFrame:
+    def _finish_step(self, feeds: dict[str, DataFrame]) -> None:
+        label = self.ledger.loads()[-1].label
+        if self.fact.has(label):
+            return
+        entered = self.ledger.read_load(label).collect()
+
+        def due(feed: str) -> DataFrame:
+            days = [entry.delivered_on for entry in entered if entry.feed == feed]
+            return feeds[feed].where(F.col("delivered_on").isin(days))
+
+        self._apply(due("transactions"), due("sales"), label)
+
+    def _apply(self, transactions: DataFrame, sales: DataFrame, label: str) -> None:
+        arrived = silver.transactions(transactions, keep=["delivered_on"])
+        listed = silver.typed_listings(sales, keep=["delivered_on"])
+        pairs = materialize(self._pairs_of_named_sales(arrived, listed, label))
+        new_pairs = pairs.where(F.col("paired_on").isNotNull())
+
+        def new_rows() -> DataFrame:
+            late = gold.fact(self._earlier_transactions(pairs, label), new_pairs, ["paired_on"])
+            prompt = gold.fact(arrived, pairs, ["paired_on", "delivered_on"])
+            loaded_on = F.greatest("paired_on", "delivered_on").alias("loaded_on")
+            rows = prompt.unionByName(late, allowMissingColumns=True)
+            return rows.select(*gold.FACT_COLUMNS, loaded_on)
+
+        jobs = [
+            new_rows,
+            partial(self.quarantine.append, TRANSACTION_RULES.failing(transactions), label),
+            partial(self.bridge.append, new_pairs.select(PAIR), label),
+            partial(self.early.append, _without_sale(arrived, pairs), label),
+        ]
+        self.fact.append(side_by_side(self.spark, jobs)[0], label)
+
+    def _pairs_of_named_sales(self, arrived: DataFrame, listed: DataFrame, label: str) -> DataFrame:
+        """All pairs of the sales that a step names. `paired_on` is null for those known before."""
+        named = arrived.select("sales_id").union(listed.select("sales_id")).distinct()
+        stored = self.bridge.read_without(label)
+        known = skew_join(stored, named, ["sales_id"], "left_semi", nulls_match=True)
+        is_new = F.count("delivered_on") == F.count("*")
+        return (
+            known.unionByName(listed.select(*PAIR, "delivered_on"), allowMissingColumns=True)
+            .groupBy(PAIR)
+            .agg(F.when(is_new, F.min("delivered_on")).alias("paired_on"))
+        )
+
+    def _earlier_transactions(self, pairs: DataFrame, label: str) -> DataFrame:
         """The stored transactions of the sales that gain a seller, each once.
 
         Those of a new sale have been waiting. Those of a known sale are in the fact once per
         seller, so any one seller's rows will do; without such a sale the fact is not read at all.
         """
-        gaining = new_pairs.select("sales_id").distinct()
-        new_sales = gaining.subtract(known.select("sales_id"))
-        waited = skew_join(self.early.read_without(label), new_sales, ["sales_id"], "left_semi")
-        one_seller_each = materialize(
-            skew_join(known, gaining, ["sales_id"], "left_semi")
-            .groupBy("sales_id")
-            .agg(F.min("seller_id").alias("chosen"))
+        was_known = F.col("paired_on").isNull()
+        gaining = (
+            pairs.groupBy("sales_id")
+            .agg(
+                F.bool_or(~was_known).alias("gains"),
+                F.bool_or(was_known).alias("known"),
+                F.min(F.when(was_known, F.col("seller_id"))).alias("old_seller"),
+            )
+            .where("gains")
         )
-        if one_seller_each.isEmpty():
+        new_sales, known_sales = gaining.where("NOT known"), materialize(gaining.where("known"))
+        waited = skew_join(self.early.read_without(label), new_sales, ["sales_id"], "left_semi")
+        if known_sales.isEmpty():
             return waited
-        chosen = F.col("seller_id").eqNullSafe(F.col("chosen"))
-        loaded = skew_join(self.fact.read(), one_seller_each, ["sales_id"], "left_semi", chosen)
+        of_one_seller = F.col("seller_id").eqNullSafe(F.col("old_seller"))
+        loaded = skew_join(self.fact.read(), known_sales, ["sales_id"], "left_semi", of_one_seller)
         return waited.unionByName(loaded.select(TRANSACTION_COLUMNS))
 
 
 def _without_sale(transactions: DataFrame, bridge: DataFrame) -> DataFrame:
     identified = transactions.where(F.col("sales_id").isNotNull()).select(TRANSACTION_COLUMNS)
     return gold.without_sale(identified, bridge)
-
-
-def _loaded_on(rows: DataFrame, day: date | None) -> DataFrame:
-    return rows.withColumn("loaded_on", F.lit(day).cast("date"))

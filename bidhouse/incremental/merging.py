@@ -12,16 +12,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidhouse.operators.frames import greatest_per_key, union_all
+from bidhouse.operators.frames import greatest_per_key
 from bidhouse.sources.tables import KeyedTable
 
 # The label of the load that holds the full export.
 EXPORT = "export"
 
 
-def delivery_days(*feeds: DataFrame) -> list[date]:
-    """The days on which any of the feeds delivered, in order."""
-    days = union_all(feed.select("delivered_on") for feed in feeds).distinct()
+def delivery_days(deliveries: DataFrame) -> list[date]:
+    """The days of the deliveries, in order."""
+    days = deliveries.select("delivered_on").distinct()
     return sorted(row.delivered_on for row in days.collect())
 
 

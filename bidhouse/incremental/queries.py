@@ -85,7 +85,8 @@ def daily_totals_restatement(
     totals = DailyTotals(Warehouse(spark, root))
     if not totals.table.has(EXPORT):
         totals.start(Datasets(spark, data_dir)["silver_transactions"])
-    totals.catch_up(read_deliveries(spark, data_dir, TRANSACTIONS))
+    deliveries = read_deliveries(spark, data_dir, TRANSACTIONS)
+    totals.restate(silver.transactions(deliveries, keep=["delivered_on"]))
     return totals.read()
 
 

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.functions.amounts import finite_sum
-from bidhouse.incremental.merging import EXPORT, delivered_on, delivery_days
-from bidhouse.plans import silver
+from bidhouse.incremental.merging import EXPORT
 from bidhouse.sources.warehouse import Warehouse
 
 DAY = "date_transaction"
 
 
 class DailyTotals:
-    """The count and amount of each day's transactions, and how often deliveries revised them."""
+    """The count and amount of each day's transactions, and the deliveries that revised them.
+
+    A day's row lists the deliveries it already includes. So one atomic write both restates the
+    day and records why, and a delivery that comes again is recognised.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.table = warehouse.keyed_table(
@@ -25,38 +26,44 @@ class DailyTotals:
 
     def start(self, transactions: DataFrame) -> None:
         """Begin with the silver transactions of the full export."""
-        self.table.replace(_totals(transactions, revised_on=None), EXPORT)
-
-    def restate(self, transactions: DataFrame, day: date) -> None:
-        """Add the silver transactions delivered on `day`, writing only the dates they touch."""
-        if self.table.has(str(day)):
-            return
-        added = _totals(transactions, revised_on=day)
-        sums = [F.sum(name).alias(name) for name in ("transaction_count", "amount", "revision_count")]
+        never_revised = F.array().cast("array<date>")
+        self.table.replace(_totals(transactions).withColumn("revised_on", never_revised), EXPORT)
+
+    def restate(self, transactions: DataFrame) -> None:
+        """Add whole deliveries of silver transactions, writing only the days that they touch."""
+        delivered = _totals(transactions, "delivered_on")
+        # One row per day, so the whole table is small beside any delivery.
+        stored = self.table.read().withColumnsRenamed(
+            {"transaction_count": "stored_count", "amount": "stored_amount"}
+        )
+        included = F.array_contains("revised_on", F.col("delivered_on")).eqNullSafe(True)
+        earlier = F.coalesce(F.first("revised_on"), F.array())
         restated = (
-            added.unionByName(self.table.lookup(added.select(DAY)))
+            delivered.join(stored, DAY, "left")
+            .where(~included)
+            .fillna(0, ["stored_count", "stored_amount"])
             .groupBy(DAY)
-            .agg(*sums, F.max("last_revised_on").alias("last_revised_on"))
+            .agg(
+                (F.first("stored_count") + F.sum("transaction_count")).alias("transaction_count"),
+                (F.first("stored_amount") + F.sum("amount")).alias("amount"),
+                F.sort_array(F.concat(earlier, F.collect_list("delivered_on"))).alias("revised_on"),
+            )
         )
-        self.table.upsert(restated, str(day))
-
-    def catch_up(self, deliveries: DataFrame) -> None:
-        """Apply each delivery of raw transactions that is not in the totals yet."""
-        for day in delivery_days(deliveries):
-            self.restate(silver.transactions(delivered_on(deliveries, day)), day)
+        self.table.upsert(restated)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().select(
+            DAY,
+            "transaction_count",
+            "amount",
+            F.size("revised_on").cast("bigint").alias("revision_count"),
+            F.array_max("revised_on").alias("last_revised_on"),
+        )
 
 
-def _totals(transactions: DataFrame, revised_on: date | None) -> DataFrame:
+def _totals(transactions: DataFrame, *keys: str) -> DataFrame:
     return (
         transactions.where(F.col(DAY).isNotNull())
-        .groupBy(DAY)
-        .agg(
-            F.count("*").alias("transaction_count"),
-            finite_sum("transaction").alias("amount"),
-            F.lit(1 if revised_on else 0).cast("bigint").alias("revision_count"),
-            F.lit(revised_on).cast("date").alias("last_revised_on"),
-        )
+        .groupBy(DAY, *keys)
+        .agg(F.count("*").alias("transaction_count"), finite_sum("transaction").alias("amount"))
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from bidhouse.operators.rules import BrokenRule, RuleSet
 from bidhouse.plans.bronze import CsvSource, ingest
-from bidhouse.plans.datasets import DATASETS, Datasets
+from bidhouse.plans.datasets import DATASETS, Datasets, publish
 from bidhouse.plans.layout import recluster
 from bidhouse.plans.screening import offer_rules, screen
 from bidhouse.sources.csv_files import LOSSLESS_DIALECT, write_csv
@@ -22,12 +22,6 @@ from bidhouse.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def publish(spark: SparkSession, data_dir: str, name: str, root: str | None = None) -> DataFrame:
-    """Build the named dataset and replace its table. `BrokenRule` leaves the table untouched."""
-    rows = Datasets(spark, data_dir).derive(name)
-    return DATASETS[name].table(Warehouse(spark, root)).replace(rows)
-
-
 def quarantine_buyers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Set aside the buyer rows that break a quality rule."""
     return publish(spark, data_dir, "quarantine_buyers", root)

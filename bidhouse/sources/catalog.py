@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -47,29 +46,43 @@ class CatalogEntry:
         )
         spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES (quality = ?)", [self.quality])
 
-    def show_newest(
-        self,
-        spark: SparkSession,
-        location: str,
-        schema: StructType,
-        keys: Sequence[str],
-        order: str,
-    ) -> None:
-        """Publish a log of changes as `<name>_changes`, and each key's newest rows as `<name>`."""
-        changes = replace(self, name=f"{self.name}_changes")
-        changes.point_at(spark, location, schema)
-        columns = ", ".join(quoted(name) for name in schema.names if name != order)
-        by_key = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY {quoted(order)} DESC"
+    def refresh(self, spark: SparkSession) -> None:
+        """Make the session notice files that were added to the location."""
+        spark.catalog.refreshTable(self.identifier)
+
+
+@dataclass(frozen=True)
+class NewestRowsEntry(CatalogEntry):
+    """A log of changes as the table `<name>_changes`, and a view of each key's newest rows."""
+
+    keys: tuple[str, ...]
+    order: str
+
+    @property
+    def changes(self) -> CatalogEntry:
+        name = f"{self.name}_changes"
+        return CatalogEntry(self.database, self.database_folder, name, self.comment, self.quality)
+
+    def point_at(self, spark: SparkSession, location: str, schema: StructType) -> None:
+        self.changes.point_at(spark, location, schema)
+        columns = ", ".join(quoted(name) for name in schema.names if name != self.order)
+        keys = ", ".join(map(quoted, self.keys))
         spark.sql(
             f"""
             CREATE OR REPLACE VIEW {self.identifier}
             COMMENT {_literal(self.comment)} TBLPROPERTIES (quality = {_literal(self.quality)})
             AS SELECT {columns}
-            FROM (SELECT *, rank() OVER ({by_key}) AS _age FROM {changes.identifier})
+            FROM (
+                SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY {quoted(self.order)} DESC) _age
+                FROM {self.changes.identifier}
+            )
             WHERE _age = 1
             """
         )
 
+    def refresh(self, spark: SparkSession) -> None:
+        self.changes.refresh(spark)
+
 
 def _literal(text: str) -> str:
     """Text as a SQL literal, for CREATE VIEW, which takes no parameters."""

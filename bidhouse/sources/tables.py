@@ -61,6 +61,7 @@ class Table:
         self._files = Files(spark, folder)
         self.folder = self._files.qualified(folder)
         self._known_schema: tuple[Load, StructType] | None = None
+        self._registered: tuple[str, StructType] | None = None
 
     def loads(self) -> list[Load]:
         """The loads that make up the table, oldest first."""
@@ -124,16 +125,19 @@ class Table:
 
     def register(self) -> None:
         """Point the catalog entry at the current version."""
-        if self.entry:
-            newest = self.loads()[-1]
-            self._publish(self.entry, newest.version_folder, self._schema(newest))
+        if not self.entry:
+            return
+        newest = self.loads()[-1]
+        target = (newest.version_folder, self._schema(newest))
+        if target == self._registered:
+            self.entry.refresh(self.spark)
+        else:
+            self.entry.point_at(self.spark, *target)
+            self._registered = target
 
     def _history(self) -> list[Load]:
         return [Load.of_marker(path) for path in self._files.glob(f"{self.folder}/v*/*/_SUCCESS")]
 
-    def _publish(self, entry: CatalogEntry, location: str, schema: StructType) -> None:
-        entry.point_at(self.spark, location, schema)
-
     def _write(self, rows: DataFrame, load: Load, folder: str) -> None:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._known_schema = (load, rows.schema.toNullable())
@@ -199,8 +203,5 @@ class KeyedTable(Table):
         newest = F.max(LOAD_COLUMN).over(Window.partitionBy(*self.keys)) == F.col(LOAD_COLUMN)
         return rows.withColumn("_newest", newest).where("_newest").drop("_newest")
 
-    def _publish(self, entry: CatalogEntry, location: str, schema: StructType) -> None:
-        entry.show_newest(self.spark, location, schema, self.keys, LOAD_COLUMN)
-
     def _write(self, rows: DataFrame, load: Load, folder: str) -> None:
         super()._write(rows.withColumn(LOAD_COLUMN, F.lit(load.number)), load, folder)

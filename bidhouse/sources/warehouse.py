@@ -7,10 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from bidhouse.sources.catalog import CatalogEntry
+from bidhouse.sources.catalog import CatalogEntry, NewestRowsEntry
 from bidhouse.sources.files import Files
 from bidhouse.sources.scratch import scratch_folder
-from bidhouse.sources.tables import KeyedTable, Table
+from bidhouse.sources.tables import LOAD_COLUMN, KeyedTable, Table
 
 SOURCE_LAYER = "source"
 LAYERS = (SOURCE_LAYER, "bronze", "quarantine", "silver", "gold")
@@ -40,6 +40,7 @@ class Warehouse:
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
         self.database = database or f"bidhouse_{hashlib.sha256(self.root.encode()).hexdigest():.12}"
+        self._database_folder = f"{self.root}/catalog"
 
     def folder(self, layer: str, subject: str) -> str:
         """`<root>/source/<subject>` for source files, else `<root>/<layer>/<layer>/<subject>`."""
@@ -54,13 +55,14 @@ class Warehouse:
 
     def table(self, name: str, comment: str = "") -> Table:
         """The table of this name, which need not exist yet."""
-        return Table(self.spark, self.folder(*split_name(name)), self._entry(name, comment))
+        layer, subject = split_name(name)
+        entry = CatalogEntry(self.database, self._database_folder, name, comment, layer)
+        return Table(self.spark, self.folder(layer, subject), entry)
 
     def keyed_table(self, name: str, keys: Sequence[str], comment: str = "") -> KeyedTable:
         """The table of this name, maintained by upserts on `keys`."""
-        folder = self.folder(*split_name(name))
-        return KeyedTable(self.spark, folder, keys, self._entry(name, comment))
-
-    def _entry(self, name: str, comment: str) -> CatalogEntry:
-        layer, _ = split_name(name)
-        return CatalogEntry(self.database, f"{self.root}/catalog", name, comment, layer)
+        layer, subject = split_name(name)
+        entry = NewestRowsEntry(
+            self.database, self._database_folder, name, comment, layer, tuple(keys), LOAD_COLUMN
+        )
+        return KeyedTable(self.spark, self.folder(layer, subject), keys, entry)

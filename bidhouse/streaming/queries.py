@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidhouse.plans import silver
-from bidhouse.plans.queries import publish
+from bidhouse.plans.datasets import publish
 from bidhouse.sources.feeds import SALES, TRANSACTIONS
 from bidhouse.sources.warehouse import Warehouse
 from bidhouse.streaming import layers, stateful
