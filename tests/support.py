@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from bidhouse.sources.feeds import FEEDS, Feed
 
+Result = DataFrame | pa.Table
+
 FEED_TABLES = [
     *(feed.export_table for feed in FEEDS.values()),
     *(feed.deliveries_table for feed in FEEDS.values()),
@@ -106,14 +108,13 @@ def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: Result) -> list[tuple]:
     """The rows as tuples in a fixed order, with timestamps as plain UTC times."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    columns = [[_plain(value) for value in column.to_pylist()] for column in table.columns]
+    columns = [map(_plain, column.to_pylist()) for column in _fetched(result).columns]
     return sorted(zip(*columns), key=_order)
 
 
-def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
+def assert_rows(result: Result, expected: Iterable[Sequence]) -> None:
     """The result holds exactly these rows, repeats included, in any order."""
     actual, wanted = rows_of(result), sorted(map(tuple, expected), key=_order)
     assert len(actual) == len(wanted), f"{len(actual)} rows, expected {len(wanted)}: {actual[:9]}"
@@ -121,10 +122,10 @@ def assert_rows(result: DataFrame, expected: Iterable[Sequence]) -> None:
         assert len(got) == len(want) and all(map(_same, got, want)), f"{got} is not {want}"
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str | Path, statement: str) -> None:
-    expected = run_sql(data_dir, statement)
-    assert result.columns == expected.column_names
-    assert_rows(result, rows_of(expected))
+def assert_matches_sql(result: Result, data_dir: str | Path, statement: str) -> None:
+    actual, expected = _fetched(result), run_sql(data_dir, statement)
+    assert actual.column_names == expected.column_names
+    assert_rows(actual, rows_of(expected))
 
 
 @contextmanager
@@ -148,13 +149,17 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _fetched(result: Result) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
 def _plain(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
 
 def _order(row: tuple) -> tuple:
     """Exact values first, so that rounding differences cannot change which rows are paired."""
-    exact = [repr(value) for value in row if not isinstance(value, float)]
+    exact = ["" if isinstance(value, float) else repr(value) for value in row]
     return exact, [f"{value + 0.0:.9g}" for value in row if isinstance(value, float)]
 
 
