@@ -7,8 +7,9 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bidhouse.functions.conversions import to_amount, to_day, to_int, to_long, to_moment
+from bidhouse.functions.conversions import to_amount, to_int, to_long, to_moment
 from bidhouse.operators.frames import union_labelled
+from bidhouse.plans import silver
 from bidhouse.sources.csv_files import read_lines
 from bidhouse.sources.feeds import FEEDS, Feed
 from bidhouse.sources.warehouse import SOURCE_LAYER, Warehouse
@@ -135,7 +136,8 @@ def lateness(deliveries: DataFrame) -> DataFrame:
         .otherwise("older")
     )
     return (
-        deliveries.withColumn("age", F.date_diff("delivered_on", to_day(F.col("datetime"))))
+        silver.typed_transactions(deliveries, keep=["delivered_on"])
+        .withColumn("age", F.date_diff("delivered_on", "date_transaction"))
         .groupBy("delivered_on", band.alias("band"))
         .agg(F.count("*").alias("row_count"), F.max(age).alias("max_age_days"))
     )

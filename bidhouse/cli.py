@@ -14,12 +14,14 @@ from bidhouse.audits.source_data import source_folder_audit
 from bidhouse.jobs import JOBS
 from bidhouse.plans.bronze import CsvSource, ingest
 from bidhouse.plans.calendar import publish_calendar
+from bidhouse.plans.datasets import attach
 from bidhouse.plans.layout import recluster
 from bidhouse.plans.refresh import refresh_warehouse
 from bidhouse.session import build_session
 from bidhouse.sources.csv_files import LOSSLESS_DIALECT, SOURCE_DIALECT
 from bidhouse.sources.feeds import FEEDS
 from bidhouse.sources.warehouse import LAYERS, SOURCE_LAYER, Warehouse
+from bidhouse.streaming.layers import pick_up_files
 
 DIALECTS = {"source": SOURCE_DIALECT, "lossless": LOSSLESS_DIALECT}
 PREVIEW_ROWS = 40
@@ -29,7 +31,10 @@ EXIT_REFUSED = 3
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)
-    return options.command(options) or 0
+    try:
+        return options.command(options) or 0
+    except (FileExistsError, FileNotFoundError) as error:
+        raise SystemExit(str(error)) from error
 
 
 def _refresh(options: Namespace) -> int:
@@ -48,6 +53,12 @@ def _ingest(options: Namespace) -> None:
     _deliver(ingest(_warehouse(options), options.subject, source), options)
 
 
+def _watch(options: Namespace) -> None:
+    """Append the CSV files that are new in a feed's source folder to its bronze table."""
+    job = pick_up_files(FEEDS[options.feed], _warehouse(options))
+    job.start(options.every).awaitTermination()
+
+
 def _calendar(options: Namespace) -> None:
     """Replace the calendar dimension."""
     _deliver(publish_calendar(_warehouse(options), options.as_of), options)
@@ -68,6 +79,15 @@ def _audit_files(options: Namespace) -> None:
     _deliver(source_folder_audit(_warehouse(options)), options)
 
 
+def _sql(options: Namespace) -> None:
+    """Run a Spark SQL query over the warehouse's datasets."""
+    warehouse = _warehouse(options)
+    if not attach(warehouse):
+        raise FileNotFoundError(f"{options.root} holds no dataset; run refresh first")
+    warehouse.spark.catalog.setCurrentDatabase(warehouse.database)
+    _deliver(warehouse.spark.sql(options.query), options)
+
+
 def _run(options: Namespace) -> None:
     """Run a job on a folder of feed exports or on a warehouse."""
     job = JOBS[options.job]
@@ -96,10 +116,11 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     output = ArgumentParser(add_help=False)
-    output.add_argument("--output", help="write the result to this new folder instead of showing it")
-    warehouse = ArgumentParser(add_help=False, parents=[output])
-    warehouse.add_argument("root", help="the warehouse's root location")
-    warehouse.add_argument("--database", help="the catalog database in which to publish tables")
+    output.add_argument("--output", help="store the result in this new folder, as Parquet")
+    located = ArgumentParser(add_help=False)
+    located.add_argument("root", help="the warehouse's root location")
+    located.add_argument("--database", help="the catalog database in which to publish tables")
+    warehouse = ArgumentParser(add_help=False, parents=[located, output])
     csv = ArgumentParser(add_help=False, parents=[warehouse])
     csv.add_argument("--dialect", choices=DIALECTS, default="source")
     csv.add_argument("--by-header", action="store_true", help="let each file name its columns")
@@ -118,6 +139,9 @@ def _parser() -> ArgumentParser:
     one_table = command("ingest", _ingest, csv)
     one_table.add_argument("subject", help="the folder's name, such as buyers")
     one_table.add_argument("--layer", choices=LAYERS, default=SOURCE_LAYER)
+    watch = command("watch", _watch, located)
+    watch.add_argument("feed", choices=FEEDS)
+    watch.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")
     calendar = command("calendar", _calendar, warehouse)
     calendar.add_argument("--as-of", type=date.fromisoformat, help="today, if not given")
     cluster = command("cluster", _cluster, warehouse)
@@ -125,6 +149,7 @@ def _parser() -> ArgumentParser:
     cluster.add_argument("columns", nargs="+")
     command("quarantine", _quarantine, warehouse)
     command("audit-files", _audit_files, warehouse)
+    command("sql", _sql, warehouse).add_argument("query")
     run = command("run", _run, output)
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")

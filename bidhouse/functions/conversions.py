@@ -10,9 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bidhouse.functions.times import utc_moment
+
 INTEGER_PATTERN = r"^\s*+[+-]?[0-9]++\s*+\z"
-# yyyy-MM-dd HH:mm:ss, a dot and one to nine fraction digits.
-MOMENT_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d (?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{1,9}\z"
+# yyyy-MM-dd HH:mm:ss, a dot and one to nine fraction digits. The cast checks the fields' ranges.
+MOMENT_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{1,9}+\z"
+
+
+def evaluated_once(value: Column) -> Column:
+    """The same value, computed once per row however many later filters and joins use it.
+
+    Catalyst moves a filter below a projection by copying the projected expressions into it, and
+    infers such a filter for every join key, so a text can end up being parsed five times. It
+    leaves alone an expression that it cannot prove deterministic, and still prunes it if unused.
+    No filter passes a projection with such a column: apply those meant for the scan before it.
+    """
+    return F.when(F.spark_partition_id() >= 0, value)
 
 
 def empty_to_null(text: Column) -> Column:
@@ -37,12 +50,7 @@ def to_amount(text: Column) -> Column:
 
 def to_moment(text: Column) -> Column:
     """A feed time, which is in UTC, as a timestamp cut to microseconds."""
-    return F.when(text.rlike(MOMENT_PATTERN), F.concat(text, F.lit("Z")).try_cast("timestamp"))
-
-
-def to_day(text: Column) -> Column:
-    """The UTC date of a feed time; null exactly where `to_moment` is."""
-    return F.when(text.rlike(MOMENT_PATTERN), text.try_cast("date"))
+    return F.when(text.rlike(MOMENT_PATTERN), utc_moment(text.try_cast("timestamp_ntz")))
 
 
 def first_number(text: Column) -> Column:

@@ -22,6 +22,12 @@ def period_number(moment: Column | str, length: timedelta) -> Column:
     return F.call_function("div", micros - F.pmod(micros, width), width)
 
 
+def utc_moment(wall_clock: Column) -> Column:
+    """The timestamp at which UTC clocks show a time that has no zone of its own."""
+    elapsed = wall_clock - F.expr("TIMESTAMP_NTZ '1970-01-01'")
+    return F.timestamp_micros(F.call_function("div", elapsed, F.expr("INTERVAL '0.000001' SECOND")))
+
+
 def utc_date(moment: Column | str) -> Column:
     """The timestamp's date in UTC."""
     return F.date_from_unix_date(period_number(moment, DAY).cast("int"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidhouse.plans.layout import clustered
+from bidhouse.sources.tables import Table
 from bidhouse.sources.warehouse import Warehouse
 
 CALENDAR_TABLE = "dim_calendar"
@@ -45,10 +46,14 @@ def calendar(
     return days.select(*(value.alias(name) for name, value in attributes.items()))
 
 
+def calendar_table(warehouse: Warehouse) -> Table:
+    return warehouse.table(CALENDAR_TABLE, "Calendar dimension: one row per day")
+
+
 def publish_calendar(warehouse: Warehouse, as_of: date | None = None) -> DataFrame:
     """Replace the table `dim_calendar`, stored in date order."""
     days = clustered(calendar(warehouse.spark, as_of), ["calendar_date"], files=1)
-    return warehouse.table(CALENDAR_TABLE, "Calendar dimension: one row per day").replace(days)
+    return calendar_table(warehouse).replace(days)
 
 
 def with_calendar(

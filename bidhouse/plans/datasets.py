@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bidhouse.operators.rules import BrokenRule
 from bidhouse.plans import gold, silver
-from bidhouse.plans.calendar import CALENDAR_TABLE, calendar
+from bidhouse.plans.bronze import bronze_table
+from bidhouse.plans.calendar import CALENDAR_TABLE, calendar, calendar_table
 from bidhouse.plans.quality import BUYER_RULES, TRANSACTION_RULES
 from bidhouse.sources.feeds import EXPORT_DATE, FEEDS, read_export
 from bidhouse.sources.tables import Table
@@ -135,3 +136,19 @@ def publish(spark: SparkSession, data_dir: str, name: str, root: str | None = No
     """Build the named dataset and replace its table. `BrokenRule` leaves the table untouched."""
     rows = Datasets(spark, data_dir).derive(name)
     return DATASETS[name].table(Warehouse(spark, root)).replace(rows)
+
+
+def attach(warehouse: Warehouse) -> list[str]:
+    """Enter the stored datasets in the session's catalog, and return their names.
+
+    Only a session without a metastore needs this: its catalog starts out empty.
+    """
+    tables = [
+        *(bronze_table(warehouse, feed) for feed in FEEDS),
+        *(dataset.table(warehouse) for dataset in DATASETS.values()),
+        calendar_table(warehouse),
+    ]
+    stored = [table for table in tables if table.exists()]
+    for table in stored:
+        table.register()
+    return [table.entry.name for table in stored]

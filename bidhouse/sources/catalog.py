@@ -27,6 +27,11 @@ class CatalogEntry:
     def identifier(self) -> str:
         return f"{quoted(self.database)}.{quoted(self.name)}"
 
+    @property
+    def _description(self) -> str:
+        comment, quality = _literal(self.comment), _literal(self.quality)
+        return f"COMMENT {comment} TBLPROPERTIES (quality = {quality})"
+
     def point_at(self, spark: SparkSession, location: str, schema: StructType) -> None:
         """Make the entry an external table over the Parquet files below `location`."""
         if spark.catalog.tableExists(self.identifier):
@@ -41,10 +46,13 @@ class CatalogEntry:
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION ?",
             [self.database_folder],
         )
-        spark.catalog.createTable(
-            self.identifier, location, "parquet", schema, self.comment, recursiveFileLookup="true"
+        spark.sql(
+            f"""
+            CREATE TABLE {self.identifier} ({schema.toDDL()})
+            USING parquet OPTIONS (recursiveFileLookup = true)
+            LOCATION {_literal(location)} {self._description}
+            """
         )
-        spark.sql(f"ALTER TABLE {self.identifier} SET TBLPROPERTIES (quality = ?)", [self.quality])
 
     def refresh(self, spark: SparkSession) -> None:
         """Make the session notice files that were added to the location."""
@@ -69,8 +77,7 @@ class NewestRowsEntry(CatalogEntry):
         keys = ", ".join(map(quoted, self.keys))
         spark.sql(
             f"""
-            CREATE OR REPLACE VIEW {self.identifier}
-            COMMENT {_literal(self.comment)} TBLPROPERTIES (quality = {_literal(self.quality)})
+            CREATE OR REPLACE VIEW {self.identifier} {self._description}
             AS SELECT {columns}
             FROM (
                 SELECT *, rank() OVER (PARTITION BY {keys} ORDER BY {quoted(self.order)} DESC) _age
@@ -85,5 +92,5 @@ class NewestRowsEntry(CatalogEntry):
 
 
 def _literal(text: str) -> str:
-    """Text as a SQL literal, for CREATE VIEW, which takes no parameters."""
+    """Text as a SQL literal. CREATE VIEW takes no parameters."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

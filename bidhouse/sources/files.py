@@ -16,6 +16,9 @@ class Files:
         """The absolute form of a path, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def glob(self, pattern: str) -> list[str]:
         """The paths that match a pattern, in sorted order."""
         matches = self._system.globStatus(self._path(pattern)) or []
@@ -27,16 +30,14 @@ class Files:
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken."""
-        destination = self._path(target)
-        if self._system.exists(destination):
+        if self.exists(target):
             raise FileExistsError(target)
-        if not self._system.rename(self._path(source), destination):
+        if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that lasts until the application ends."""
-        folder = self._path(path)
-        if self._system.exists(folder):
+        if self.exists(path):
             raise FileExistsError(path)
-        self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
+        self._system.mkdirs(self._path(path))
+        self._system.deleteOnExit(self._path(path))

@@ -158,6 +158,18 @@ class Table:
         return reader.parquet(*(load.folder for load in loads))
 
 
+class SparseTable(Table):
+    """A table of the few rows that a filter leaves of a large input.
+
+    Written as they come, they would make one tiny file for each split of that input. They are
+    instead shuffled into files of the size that adaptive execution aims for.
+    """
+
+    def _write(self, rows: DataFrame, load: Load, folder: str) -> None:
+        laid_out = rows if load.label == REWRITTEN else rows.hint("rebalance")
+        super()._write(laid_out, load, folder)
+
+
 class KeyedTable(Table):
     """A table in which a load supersedes the earlier rows of the keys it holds.
 

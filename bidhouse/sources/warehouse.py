@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from bidhouse.sources.catalog import CatalogEntry, NewestRowsEntry
 from bidhouse.sources.files import Files
 from bidhouse.sources.scratch import scratch_folder
-from bidhouse.sources.tables import LOAD_COLUMN, KeyedTable, Table
+from bidhouse.sources.tables import LOAD_COLUMN, KeyedTable, SparseTable, Table
 
 SOURCE_LAYER = "source"
 LAYERS = (SOURCE_LAYER, "bronze", "quarantine", "silver", "gold")
@@ -57,7 +57,8 @@ class Warehouse:
         """The table of this name, which need not exist yet."""
         layer, subject = split_name(name)
         entry = CatalogEntry(self.database, self._database_folder, name, comment, layer)
-        return Table(self.spark, self.folder(layer, subject), entry)
+        kind = SparseTable if layer == "quarantine" else Table
+        return kind(self.spark, self.folder(layer, subject), entry)
 
     def keyed_table(self, name: str, keys: Sequence[str], comment: str = "") -> KeyedTable:
         """The table of this name, maintained by upserts on `keys`."""
