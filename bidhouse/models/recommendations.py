@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidhouse.models.clustering import with_cluster
 from bidhouse.operators.frames import top_per_group
 from bidhouse.operators.joins import skew_join
 from bidhouse.operators.running import sum_before, with_running
@@ -87,9 +87,9 @@ def _with_taste(
 
     # A factor's length tells how active a buyer is; only its direction is taste.
     vectors = factors.select("id", array_to_vector("features").alias("factors"))
-    directions = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
-    kmeans = KMeans(k=TASTE_GROUPS, maxIter=10, tol=0.02, seed=seed, predictionCol="taste")
-    tastes = kmeans.fit(directions).transform(directions).select("id", "taste")
+    scaled = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
+    directions = scaled.select("id", "features")
+    tastes = with_cluster(directions, "taste", TASTE_GROUPS, seed, steps=10, tolerance=0.02)
     first_part = F.hash("transactioner", F.lit(0).cast("bigint"))
     return buyers.withColumn("id", first_part).join(tastes, "id", "left").drop("id").fillna(0)
 

@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.functions.amounts import is_finite
+from bidhouse.models.clustering import with_cluster
 from bidhouse.sources.scratch import materialize
 
 FIGURES = ("recency_days", "offer_count", "mean_amount")
 # A spread below this is rounding noise: the figure is the same for all buyers.
 NO_SPREAD = 1e-12
-ATTEMPTS = 3
 
 
 def segment_buyers(
@@ -39,7 +38,7 @@ def segment_buyers(
     if not coordinates:
         return buyers.withColumn("segment", F.lit(0))
     points = buyers.withColumn("features", array_to_vector(F.array(*coordinates)))
-    return _fit(points, segments, seed).transform(points).drop("features")
+    return with_cluster(points, "segment", segments, seed, steps=100, tolerance=0.01)
 
 
 def _standardised_logs(buyers: DataFrame) -> list[Column]:
@@ -51,13 +50,3 @@ def _standardised_logs(buyers: DataFrame) -> list[Column]:
         for log, (mean, spread) in zip(logs, moments)
         if spread is not None and spread > NO_SPREAD
     ]
-
-
-def _fit(points: DataFrame, segments: int, seed: int) -> KMeansModel:
-    """K-means can end with an empty cluster; it is then started again from other centres."""
-    for attempt in range(ATTEMPTS):
-        kmeans = KMeans(k=segments, seed=seed + attempt, maxIter=100, tol=0.01)
-        model = kmeans.setPredictionCol("segment").fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model

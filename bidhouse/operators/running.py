@@ -27,9 +27,13 @@ class Running:
     combine: Callable[[Column, Column], Column]
     whole_key: bool = False
 
-    def frame(self, ordered: WindowSpec) -> WindowSpec:
+    def over(self, value: Column, ordered: WindowSpec) -> Column:
         end = Window.unboundedFollowing if self.whole_key else -1
-        return ordered.rangeBetween(Window.unboundedPreceding, end)
+        return self.aggregate(value).over(ordered.rangeBetween(Window.unboundedPreceding, end))
+
+    def total(self, in_slice: Column, carried: Column) -> Column:
+        """The measure from its two parts. What is carried for a whole key includes the slice."""
+        return F.coalesce(carried, in_slice) if self.whole_key else self.combine(in_slice, carried)
 
 
 def sum_before(value: Column) -> Running:
@@ -65,18 +69,16 @@ def with_running(rows: DataFrame, key: str, position: Column, **measures: Runnin
     ranked = sliced.withColumn("_lane", lane).withColumn(
         "_rank", F.dense_rank().over(in_slice.orderBy(position))
     )
+    by_rank = in_slice.orderBy("_rank")
     local = ranked.withColumns(
-        {
-            name: measure.aggregate(measure.value).over(measure.frame(in_slice.orderBy("_rank")))
-            for name, measure in measures.items()
-        }
+        {name: measure.over(measure.value, by_rank) for name, measure in measures.items()}
     )
 
     # At most three rows per cut, and the sample bounds the number of cuts.
     carried = F.broadcast(_carried_in(sliced.where(in_hot_key), key, measures))
     same_slice = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_slice") == F.col("_into"))
     totals = [
-        measure.combine(F.col(name), F.col("_carried")[name]).alias(name)
+        measure.total(F.col(name), F.col("_carried")[name]).alias(name)
         for name, measure in measures.items()
     ]
     return local.join(carried, same_slice, "left").select(*rows.columns, *totals)
@@ -99,22 +101,16 @@ def _slice(rows: DataFrame, key: str, position: Column, cuts: list[str]) -> Colu
 
 
 def _carried_in(hot_rows: DataFrame, key: str, measures: dict[str, Running]) -> DataFrame:
-    """For each slice of a hot key, the measures over those other slices that count for it."""
+    """For each slice of a hot key, the measures over the slices that count for it."""
     per_slice = hot_rows.groupBy(key, "_slice").agg(
         *(measure.aggregate(measure.value).alias(name) for name, measure in measures.items())
     )
     slices = Window.partitionBy(key).orderBy("_slice")
-
-    def carried(name: str, measure: Running) -> Column:
-        total = measure.aggregate(F.col(name))
-        earlier = total.over(slices.rangeBetween(Window.unboundedPreceding, -1))
-        later = total.over(slices.rangeBetween(1, Window.unboundedFollowing))
-        return (measure.combine(earlier, later) if measure.whole_key else earlier).alias(name)
-
+    carried = [measure.over(F.col(name), slices).alias(name) for name, measure in measures.items()]
     return per_slice.select(
         F.col(key).alias("_key"),
         F.col("_slice").alias("_into"),
-        F.struct(*(carried(*entry) for entry in measures.items())).alias("_carried"),
+        F.struct(*carried).alias("_carried"),
     )
 
 

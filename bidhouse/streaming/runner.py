@@ -63,8 +63,11 @@ class StreamJob:
             return writer.start()
 
     def drain(self) -> None:
-        """Process all that has arrived since the last stop, and stop."""
-        self.start().awaitTermination()
+        """Process all that has arrived since the last stop. The tables then exist, if empty."""
+        query = self.start()
+        query.awaitTermination()
+        if not any(progress.numInputRows for progress in query.recentProgress):
+            self.store(self.rows.sparkSession.createDataFrame([], self.rows.schema), "empty")
 
 
 def into_table(rows: DataFrame, table: Table, warehouse: Warehouse) -> StreamJob:

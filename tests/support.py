@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,15 +17,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bidhouse.sources.feeds import FEEDS, Feed
+from bidhouse.sources.feeds import FEEDS, SOURCE_LINES_SCHEMA, Feed
+from bidhouse.sources.tables import Table
+from bidhouse.sql_definitions import load_definitions
 
 Result = DataFrame | pa.Table
 
-FEED_TABLES = [
-    *(feed.export_table for feed in FEEDS.values()),
-    *(feed.deliveries_table for feed in FEEDS.values()),
-    "source_lines",
-]
+DEFINITIONS = load_definitions()
+
+FEED_TABLES = {
+    **{feed.export_table: feed.schema for feed in FEEDS.values()},
+    **{feed.deliveries_table: feed.deliveries_schema for feed in FEEDS.values()},
+    "source_lines": SOURCE_LINES_SCHEMA,
+}
 
 # All people, addresses and sales in the tests are made up.
 VALID_RECORDS = {
@@ -50,6 +55,41 @@ VALID_RECORDS = {
     "buyers": {"id": "1", "name": "Ann", "username": "ann", "email": "ann@mail.example"},
 }
 
+# Deliberately faulty values, each to be put into an otherwise valid transaction.
+ODD_TRANSACTIONS = [
+    {column: value}
+    for column, values in {
+        "salesid": [None, "S-1", "01", "01"],
+        "transaction": [None, "n/a", "NaN", "Infinity", "0", "-5"],
+        "transactioner": [None, "", " ", "ANN"],
+        "opentransaction": [None, "NaN", "0"],
+        "itemid": [None, "12.7"],
+        "price": [None, "pending", "NaN", "-1"],
+        "datetime": [None, "2023-02-30 10:00:00.0", "1970-01-01 00:00:00.0", "2032-01-01 00:00:00.0"],
+    }.items()
+    for value in values
+]
+
+SOURCE_RECORDS = {
+    "transactions": [
+        "1,10,ann,5,7,Lamp, works ,20,2023-05-01 12:00:00.500000000",
+        "1,n/a,ann,5,7,Lamp,works,20,2023-05-01 12:01:00.000000000",
+        "1,12,,5,7,Lamp,works,20,2023-05-01 12:02:00.000000000",
+        '404,3,bob,1,8,Vase,"tall, blue",3,unknown',
+    ],
+    "sales": [
+        "1,Sale 7 days,100,Sam,sam@shop.example,sam",
+        "1,Sale 7 days,100,Sam,sam@shop.example,sam",
+        "1,Sale 7 days,101,Lee,lee@shop.example,lee",
+        "2,Direct,100,Sam,sam@shop.example,sam",
+    ],
+    "buyers": ["1,Ann,ann,ann@mail.example", "2,Bob,bob,no address"],
+}
+
+
+class Stopped(Exception):
+    """Stands for whatever ends a job midway."""
+
 
 def sample_data(scale: str) -> str:
     """The folder of the generated sample data at one scale."""
@@ -92,22 +132,39 @@ def land(folder: Path, table: str, rows: pa.Table) -> None:
     pq.write_table(rows, parts / f"part-{len(list(parts.iterdir()))}.parquet")
 
 
+def land_export(folder: Path, feed: Feed, changes: Iterable[Mapping]) -> None:
+    land(folder, feed.export_table, arrow_table(feed.schema, feed_rows(feed, changes)))
+
+
+def write_sources(root: Path) -> None:
+    """Put one small CSV file into each source folder of a warehouse."""
+    for name, records in SOURCE_RECORDS.items():
+        write_file(root / "source" / name / "first.csv", ",".join(FEEDS[name].columns), *records)
+
+
 def write_file(path: Path, *lines: str) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
     path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
 
 
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
-    """Run a statement in DuckDB, over whichever feed tables the folder holds."""
+    """Run a statement in DuckDB, over the folder's feed tables. One that it lacks is empty."""
     with duckdb.connect(config={"memory_limit": "4GB", "temp_directory": ""}) as connection:
-        for table in FEED_TABLES:
+        for table, schema in FEED_TABLES.items():
             path = Path(data_dir, f"{table}.parquet")
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(table)
+            else:
+                connection.execute(f"CREATE TABLE {table} ({schema})")
         return pa.table(connection.sql(statement))
 
 
+def defined_rows(data_dir: str | Path, name: str, columns: str = "*") -> list[tuple]:
+    """Some columns of a dataset, as its SQL definition gives them."""
+    return rows_of(run_sql(data_dir, f"SELECT {columns} FROM ({DEFINITIONS[name]})"))
+
+
 def rows_of(result: Result) -> list[tuple]:
     """The rows as tuples in a fixed order, with timestamps as plain UTC times."""
     columns = [map(_plain, column.to_pylist()) for column in _fetched(result).columns]
@@ -143,6 +200,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping(after_writing: Callable[[Table], bool]) -> Iterator[None]:
+    """Stop a job right after it has written to one of the chosen tables, before anything else."""
+    register = Table.register
+
+    def stop_or_register(table: Table) -> None:
+        if after_writing(table):
+            raise Stopped("made-up stop")
+        register(table)
+
+    with patch.object(Table, "register", stop_or_register):
+        yield
+
+
 def final_plan(result: DataFrame) -> str:
     """The physical plan as adaptive execution left it after running the frame."""
     result.collect()

@@ -1,15 +1,19 @@
-"""Running measures and exact quantiles against brute force, with a key that gets cut up."""
+"""Operators on ordered rows against brute force, with a key that gets cut up."""
 
 from collections import defaultdict
+from datetime import date, datetime, timedelta
 from random import Random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from bidhouse.operators.days import with_trailing_sums
 from bidhouse.operators.hot_keys import sample_hot_keys
 from bidhouse.operators.quantiles import quantile, with_ranks
-from tests.support import assert_rows, frame
+from bidhouse.operators.running import max_before, sum_before, with_running
+from bidhouse.operators.sessions import sessions
+from tests.support import assert_rows, frame, settings
 
 SHARES = (0.0, 0.25, 0.5, 0.75, 1.0)
 
@@ -47,3 +51,48 @@ def test_quantiles_are_exact_when_ties_lie_in_several_partitions(spark, hot_key)
     for key, at, _ in rows:
         values[key].append(at / 7)
     assert_rows(result, [(key, *np.quantile(held, SHARES)) for key, held in values.items()])
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_running_measures_see_exactly_the_earlier_rows(spark, hot_key):
+    rows = skewed_rows(hot_key)
+    measures = {"earlier": sum_before(F.lit(1)), "best": max_before(F.col("value"))}
+
+    def measured(key, at, value):
+        before = [row[2] for row in rows if row[0] == key and row[1] < at]
+        return key, at, value, len(before), max(before, default=None)
+
+    result = with_running(spread(spark, rows), "key", F.col("at"), **measures)
+    assert_rows(result, [measured(*row) for row in rows])
+
+
+def test_no_task_gets_the_whole_hot_key(spark):
+    rows = skewed_rows(7, size=6000)
+    many_tasks = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, many_tasks):
+        result = with_running(spread(spark, rows), "key", F.col("at"), earlier=sum_before(F.lit(1)))
+        tasks = result.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+    assert tasks.value_counts().max() < len(rows) / 5
+
+
+def test_sessions_of_hot_and_ordinary_keys_end_only_after_more_than_the_gap(spark):
+    random, gap, tick = Random(0), timedelta(minutes=30), timedelta(microseconds=1)
+    rows, expected = [], []
+    for key, size in [("hot", 900), *((f"user{number}", 9) for number in range(100))]:
+        moment = datetime(1969, 12, 31, 22)
+        for at in range(size):
+            pause = random.choice([timedelta(0), gap / 7, gap, gap + tick, 9 * gap])
+            moment += pause
+            rows.append((key, moment))
+            if at == 0 or pause > gap:
+                expected.append([key, moment, moment, 0])
+            expected[-1][2:] = moment, expected[-1][3] + 1
+
+    events = frame(spark, "key string, at timestamp", rows).repartition(5)
+    assert_rows(sessions(events, "key", "at", gap, [F.count("*")]), expected)
+
+
+def test_trailing_sums_cross_the_new_year_and_count_calendar_days(spark):
+    rows = [(date(2023, 12, 29), 1), (date(2023, 12, 31), 2), (date(2024, 1, 2), 4), (None, 8)]
+    summed = with_trailing_sums(frame(spark, "day date, n int", rows), "day", 3, 1, before="n")
+    assert_rows(summed.drop("day"), [(1, None), (2, 1), (4, 2), (8, None)])
