@@ -1,4 +1,4 @@
-"""Audits of silver transactions that repeat or contradict each other."""
+"""Audits of silver transactions that repeat, or contradict each other or their sale."""
 
 from __future__ import annotations
 
@@ -34,3 +34,13 @@ def contradictory_sales(transactions: DataFrame) -> DataFrame:
         F.count_distinct("price").alias("price_count"),
     )
     return per_sale.where(F.greatest("item_count", "opening_count", "price_count") > 1)
+
+
+def overrun_sales(transactions: DataFrame, sales: DataFrame) -> DataFrame:
+    """The sales whose offers span more days than their type names; of several, the longest."""
+    spans = transactions.groupBy("sales_id").agg(
+        F.min("date_transaction").alias("first_date"), F.max("date_transaction").alias("last_date")
+    )
+    lengths = sales.groupBy("sales_id").agg(F.max("sales_days").alias("sales_days"))
+    overrun = F.date_diff("last_date", "first_date") - F.col("sales_days")
+    return lengths.join(spans, "sales_id").withColumn("overrun_days", overrun).where(overrun > 0)

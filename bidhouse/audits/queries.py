@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bidhouse.audits import consistency, losses, rejections, source_data, star
+from bidhouse.audits import consistency, deliveries, losses, rejections, source_data, star
 from bidhouse.operators.frames import union_labelled
 from bidhouse.plans import gold, silver
 from bidhouse.plans.datasets import Datasets, publish
@@ -46,7 +47,17 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how old the transactions in each delivery are."""
-    return source_data.lateness(read_deliveries(spark, data_dir, TRANSACTIONS))
+    return deliveries.lateness(read_deliveries(spark, data_dir, TRANSACTIONS))
+
+
+def delivery_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each delivery is new, and how much the source had sent before."""
+    return _against_exports(spark, data_dir, deliveries.resent_records)
+
+
+def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the columns of a delivery that lack far more values than in the full export."""
+    return _against_exports(spark, data_dir, deliveries.missing_value_drift)
 
 
 def quarantine_violation_report(
@@ -115,6 +126,12 @@ def sale_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.contradictory_sales(Datasets(spark, data_dir)["silver_transactions"])
 
 
+def sale_overrun_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sales that took offers for longer than their type allows."""
+    data = Datasets(spark, data_dir)
+    return consistency.overrun_sales(data["silver_transactions"], data.or_empty("gold_sales"))
+
+
 def star_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check how well each key of the fact resolves to its dimension."""
     data = Datasets(spark, data_dir)
@@ -122,6 +139,13 @@ def star_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return star.key_resolution(data["gold_transactions"], dimensions)
 
 
+def unmatched_buyers_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each bidder whom the buyer dimension lacks: misspelt, quarantined or a guest."""
+    data = Datasets(spark, data_dir)
+    offers = data["silver_transactions"]
+    return star.unmatched_buyers(offers, data["gold_buyers"], data["quarantine_buyers"])
+
+
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dimension keys with several rows, which would multiply facts in a join."""
     data = Datasets(spark, data_dir)
@@ -146,3 +170,15 @@ def refresh_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
         for name, rows in delivered.items()
     }
     return union_labelled("dimension", changes)
+
+
+def _against_exports(
+    spark: SparkSession, data_dir: str, audit: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    """An audit of each feed's export and deliveries, with the `feed` in a first column."""
+    data = Datasets(spark, data_dir)
+    reports = {}
+    for name, feed in FEEDS.items():
+        export = data[f"bronze_{name}"].select(*feed.columns)
+        reports[name] = audit(export, read_deliveries(spark, data_dir, feed))
+    return union_labelled("feed", reports)

@@ -1,4 +1,4 @@
-"""Audits of the feeds as they are sent: their files, columns and delays."""
+"""Audits of the feeds as they are sent: their files and their columns."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from bidhouse.functions.conversions import to_amount, to_int, to_long, to_moment
 from bidhouse.operators.frames import union_labelled
-from bidhouse.plans import silver
 from bidhouse.sources.csv_files import read_lines
 from bidhouse.sources.feeds import FEEDS, Feed
 from bidhouse.sources.warehouse import SOURCE_LAYER, Warehouse
@@ -125,24 +124,6 @@ def source_folder_audit(warehouse: Warehouse) -> DataFrame:
     return file_audit(union_labelled("feed", lines))
 
 
-def lateness(deliveries: DataFrame) -> DataFrame:
-    """Per delivery of raw transactions and band of age: the rows, and the greatest age in days."""
-    age = F.col("age")
-    band = (
-        F.when(age.isNull(), "undated")
-        .when(age < 0, "future")
-        .when(age <= 7, "week")
-        .when(age <= 30, "month")
-        .otherwise("older")
-    )
-    return (
-        silver.typed_transactions(deliveries, keep=["delivered_on"])
-        .withColumn("age", F.date_diff("delivered_on", "date_transaction"))
-        .groupBy("delivered_on", band.alias("band"))
-        .agg(F.count("*").alias("row_count"), F.max(age).alias("max_age_days"))
-    )
-
-
 def _rows_where(condition: Column) -> Column:
     return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
 

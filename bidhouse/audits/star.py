@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidhouse.functions.identifiers import matchable_name
 from bidhouse.operators.frames import union_labelled
 
 # The column that identifies a row of each dimension. Nothing enforces that it does.
@@ -30,14 +31,10 @@ FACT_LINKS = {
 def key_resolution(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """Per dimension, the fact rows whose key is null, or is in none, one or several of its rows.
 
-    The fact is scanned once for all dimensions. Both sides are counted per key in one aggregate,
-    so there is no join for a hot key to skew.
+    Both sides are counted per key and meet in an aggregate, so there is no join for a hot key
+    to skew.
     """
-    uses = [
-        F.struct(F.lit(name).alias("dimension"), _as_text(FACT_LINKS[name][0]))
-        for name in dimensions
-    ]
-    used = fact.select(F.inline(F.array(*uses)), F.lit(True).alias("in_fact"))
+    used = _key_counts(fact, {name: FACT_LINKS[name][0] for name in dimensions})
     # The null key matches nothing, and keeps a dimension in the report when all is empty.
     no_key = fact.sparkSession.range(1, numPartitions=1).select(F.lit(None))
     offered = {
@@ -45,9 +42,12 @@ def key_resolution(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
         for name, rows in dimensions.items()
     }
     per_key = (
-        used.unionByName(union_labelled("dimension", offered).withColumn("in_fact", F.lit(False)))
+        used.unionByName(union_labelled("dimension", offered), allowMissingColumns=True)
         .groupBy("dimension", "key_value")
-        .agg(F.count_if("in_fact").alias("facts"), F.count_if(~F.col("in_fact")).alias("matches"))
+        .agg(
+            F.zeroifnull(F.sum("facts")).alias("facts"),
+            F.count_if(F.col("facts").isNull()).alias("matches"),
+        )
     )
     keyed, matches = F.col("key_value").isNotNull(), F.col("matches")
     cases = {
@@ -61,6 +61,33 @@ def key_resolution(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
     )
 
 
+def unmatched_buyers(offers: DataFrame, buyers: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """The transactioners that are no username of the buyer dimension, with the likely `reason`.
+
+    That is "spelling" if a `suggested_username` differs only in case or outer spaces, else
+    "quarantined" if such an account was set aside, and else "unregistered".
+    """
+    counts = offers.groupBy("transactioner").agg(F.count("*").alias("offer_count"))
+    usernames = buyers.select("username").distinct()
+    name = matchable_name("username").alias("name")
+    accounts = (
+        usernames.select(name, "username")
+        .unionByName(quarantined.select(name), allowMissingColumns=True)
+        .groupBy("name")
+        .agg(F.min("username").alias("suggested_username"))
+    )
+    reason = (
+        F.when(F.col("suggested_username").isNotNull(), "spelling")
+        .when(F.col("name").isNotNull(), "quarantined")
+        .otherwise("unregistered")
+    )
+    return (
+        counts.join(usernames, F.col("transactioner") == F.col("username"), "left_anti")
+        .join(accounts, matchable_name("transactioner") == F.col("name"), "left")
+        .select(*counts.columns, reason.alias("reason"), "suggested_username")
+    )
+
+
 def key_conflicts(dimension: DataFrame, key: str) -> DataFrame:
     """The keys with several rows, and how many different versions these rows are."""
     versions = dimension.where(F.col(key).isNotNull()).groupBy(*dimension.columns).count()
@@ -89,5 +116,16 @@ def gained_versions(before: DataFrame, delivered: DataFrame, key: str) -> DataFr
     )
 
 
+def _key_counts(fact: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """Per `dimension` and `key_value`, the number of `facts`: all from one scan."""
+    columns = list(keys.values())
+    dimension = F.coalesce(*(F.when(F.grouping(key) == 0, name) for name, key in keys.items()))
+    return (
+        fact.groupingSets([[column] for column in columns], *columns)
+        .agg(dimension.alias("dimension"), F.count("*").alias("facts"))
+        .select("dimension", F.coalesce(*map(_as_text, columns)).alias("key_value"), "facts")
+    )
+
+
 def _as_text(key: str) -> Column:
     return F.col(key).cast("string").alias("key_value")

@@ -17,17 +17,6 @@ INTEGER_PATTERN = r"^\s*+[+-]?[0-9]++\s*+\z"
 MOMENT_PATTERN = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{1,9}+\z"
 
 
-def evaluated_once(value: Column) -> Column:
-    """The same value, computed once per row however many later filters and joins use it.
-
-    Catalyst moves a filter below a projection by copying the projected expressions into it, and
-    infers such a filter for every join key, so a text can end up being parsed five times. It
-    leaves alone an expression that it cannot prove deterministic, and still prunes it if unused.
-    No filter passes a projection with such a column: apply those meant for the scan before it.
-    """
-    return F.when(F.spark_partition_id() >= 0, value)
-
-
 def empty_to_null(text: Column) -> Column:
     """Null for the empty string. White space alone is a value and stays."""
     return F.when(text != "", text)

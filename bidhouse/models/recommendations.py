@@ -27,8 +27,8 @@ FACTORS = 12
 # ALS solves for one buyer or item in one task. Any with more pairs than this is split into parts.
 PAIRS_PER_PART = 1_000_000
 PAIRS_PER_BLOCK = 2_000_000
-# How much a buyer outside the group counts, relative to an equal share. It fills a group's tail.
-OUTSIDE_WEIGHT = 0.5
+# A member counts as this many buyers of the whole market, whose demand orders a group's tail.
+MEMBER_WEIGHT = 2 * TASTE_GROUPS
 RANKS_PER_TASK = 10_000
 
 
@@ -52,9 +52,10 @@ def recommend_items(
         .repartition("transactioner", "first_rank")
         .select("transactioner", "taste", F.explode(_ranks("first_rank", last_rank)).alias("rank"))
     )
-    listed = skew_join(wanted, _rankings(buyers, items, pairs), ["taste", "rank"])
+    # Spark sizes `wanted` as it was before it was exploded, and must not broadcast it by that.
+    listed = skew_join(wanted.hint("merge"), _rankings(buyers, items, pairs), ["taste", "rank"])
     new = listed.join(pairs, ["transactioner", "item_id"], "left_anti")
-    best = top_per_group(new, ["transactioner"], [F.col("rank")], size, "place")
+    best = top_per_group(new, ["transactioner"], [F.col("rank"), F.col("item_id")], size, "place")
     return best.select("transactioner", "place", "item_id")
 
 
@@ -95,13 +96,16 @@ def _with_taste(
 
 
 def _rankings(buyers: DataFrame, items: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Every item's `rank` in every taste group, counted from 0."""
+    """Every item's `rank` in every taste group: the number of items ahead of it.
+
+    A hash breaks ties, so that few items share a rank however many are wanted equally.
+    """
     demand = skew_join(pairs, buyers, ["transactioner"]).groupBy("taste", "item_id").count()
-    score = F.zeroifnull("count") + OUTSIDE_WEIGHT * F.col("all_buyers") / TASTE_GROUPS
+    tie_breaker = F.hash("item_id") / 2**32
+    score = MEMBER_WEIGHT * F.zeroifnull("count") + F.col("all_buyers") + tie_breaker
     scores = materialize(
         items.withColumn("taste", F.explode(F.lit(list(range(TASTE_GROUPS)))))
         .join(demand, ["taste", "item_id"], "left")
         .select("taste", "item_id", score.alias("score"))
     )
-    best_first = F.struct(F.negate("score").alias("score"), "item_id")
-    return with_running(scores, "taste", best_first, rank=sum_before(F.lit(1))).drop("score")
+    return with_running(scores, "taste", -F.col("score"), rank=sum_before(F.lit(1))).drop("score")

@@ -1,57 +1,60 @@
-"""Finding the keys that are too large for one task, and where to cut their rows."""
+"""Finding the keys that are too large for one task, and cutting their rows into ordered slices.
 
-from __future__ import annotations
+The cuts are read off a sample, as the bounds of a range partitioning are, at the cost of a count
+and one more scan. The sample decides only how work is spread over tasks, never a result.
+"""
 
-from collections import defaultdict
-from collections.abc import Collection
-from typing import Any
+from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidhouse.functions.hints import fenced
+from bidhouse.sources.scratch import materialize
+
 SAMPLES_PER_SLICE = 32
-# Together with SAMPLES_PER_SLICE this bounds the sample, however large the data is.
+# This bounds the sample, the cuts and the number of hot keys, however large the data is.
 MIN_SLICES, MAX_SLICES = 32, 16_384
 
 
-def slice_count(rows: DataFrame) -> int:
-    """Into how many equal slices the rows should divide: a few for each shuffle partition."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(4 * partitions, MIN_SLICES), MAX_SLICES)
+def hot_keys(rows: DataFrame, key: str, position: Column) -> DataFrame:
+    """Each key that holds more than one slice of the rows, with the ascending `_cuts` in it.
 
+    The result is stored, so that every use and every retried task sees the same cuts.
+    """
+    fraction = min(1.0, _slice_count(rows) * SAMPLES_PER_SLICE / max(rows.count(), 1))
+    earlier = F.row_number().over(Window.partitionBy(key).orderBy("_position")) - 1
+    cuts = (
+        rows.select(key, position.alias("_position"))
+        .sample(fraction, seed=1)
+        .withColumn("_is_cut", (earlier > 0) & (earlier % SAMPLES_PER_SLICE == 0))
+        .where("_is_cut")
+        .groupBy(key)
+        .agg(F.sort_array(F.collect_set("_position")).alias("_cuts"))
+    )
+    return F.broadcast(materialize(cuts))
+
+
+def with_slice(rows: DataFrame, key: str, position: Column) -> DataFrame:
+    """Add `_slice`, which is null for an ordinary key and rises with a hot key's positions.
+
+    It is 2n for a row between its key's cuts n - 1 and n, and 2n + 1 for a row exactly on cut n.
+    """
+    hot = hot_keys(rows, key, position).withColumnRenamed(key, "_hot_key")
+    searching = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+    cuts, passed = F.col("_cuts"), F.col("_passed")
 
-def sample_hot_keys(rows: DataFrame, key: str, position: Column) -> dict[Any, list[str]]:
-    """The keys that hold more than one slice of the rows, each with the points that cut it up.
+    # A binary search, written out step by step: as a lambda function it would be interpreted.
+    searching = searching.withColumn("_passed", F.when(cuts.isNotNull(), 0))
+    for power in reversed(range(_slice_count(rows).bit_length())):
+        further = passed + 2**power
+        step = F.when(F.get(cuts, further - 1) < position, further).otherwise(passed)
+        searching = searching.withColumn("_passed", fenced(step))
+    on_a_cut = F.get(cuts, passed).eqNullSafe(position)
+    return searching.select(*rows.columns, (2 * passed + on_a_cut.cast("int")).alias("_slice"))
 
-    A point is the JSON of `point_of(key, position)`, and points come in ascending order. They are
-    read off a sample, as the bounds of a range partitioning are. The sample decides only how
-    work is spread over tasks, never a result. It costs a count and one more scan of `rows`.
-    """
-    size = slice_count(rows) * SAMPLES_PER_SLICE
-    fraction = min(1.0, size / max(rows.count(), 1))
-    sample = rows.select(point_of(key, position).alias("point")).sample(fraction, seed=1)
-    ordered = sample.orderBy("point").limit(2 * size).select("point.key", F.to_json("point"))
-    points = defaultdict(list)
-    for value, point in ordered.collect():
-        points[value].append(point)
-    return {
-        value: list(dict.fromkeys(sampled[SAMPLES_PER_SLICE - 1 :: SAMPLES_PER_SLICE]))
-        for value, sampled in points.items()
-        if len(sampled) > SAMPLES_PER_SLICE
-    }
-
-
-def point_of(key: str, position: Column) -> Column:
-    """Where a row lies in the order by key, then by position."""
-    return F.struct(F.col(key).alias("key"), position.alias("position"))
-
-
-def is_among(key: str, values: Collection[Any]) -> Column:
-    """Whether the key is one of the values, which may include None. Never null."""
-    listed = F.col(key).isin([value for value in values if value is not None])
-    return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed
-
-
-def is_hot(rows: DataFrame, key: str) -> Column:
-    """True for the rows whose key holds more than one slice of `rows`."""
-    return is_among(key, sample_hot_keys(rows, key, F.lit(0)))
+
+def _slice_count(rows: DataFrame) -> int:
+    """Into how many equal slices the rows should divide: a few for each shuffle partition."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(4 * partitions, MIN_SLICES), MAX_SLICES)

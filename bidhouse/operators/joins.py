@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidhouse.functions.hints import unpartitioned
+
 
 def skew_join(
     rows: DataFrame,
@@ -26,7 +28,7 @@ def skew_join(
     `how` is "inner", "left", "left_semi" or "left_anti". A `condition` further restricts matches.
     """
     twins = {key: f"_lookup_{key}" for key in keys}
-    lookup = lookup.withColumns({twin: _unpartitioned(key) for key, twin in twins.items()})
+    lookup = lookup.withColumns({twin: unpartitioned(key) for key, twin in twins.items()})
     matches = [
         F.col(key).eqNullSafe(F.col(twin)) if nulls_match else F.col(key) == F.col(twin)
         for key, twin in twins.items()
@@ -34,9 +36,4 @@ def skew_join(
     if condition is not None:
         matches.append(condition)
     joined = rows.join(lookup.drop(*keys), matches, how).drop(*twins.values())
-    return joined.withColumns({key: _unpartitioned(key) for key in keys})
-
-
-def _unpartitioned(key: str) -> Column:
-    """The key's value, as an expression that the planner does not trace back to the key."""
-    return F.greatest(key, key)
+    return joined.withColumns({key: unpartitioned(key) for key in keys})

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import IntegralType
 from pyspark.sql.window import WindowSpec
 
-from bidhouse.operators.hot_keys import is_among, point_of, sample_hot_keys
+from bidhouse.operators.hot_keys import with_slice
 
 
 @dataclass(frozen=True)
@@ -54,28 +54,25 @@ def sum_overall(value: Column) -> Running:
 def with_running(rows: DataFrame, key: str, position: Column, **measures: Running) -> DataFrame:
     """Add one column per measure. Rows of one key at the same position do not see each other.
 
-    `key` is text or an integer, and null is a key like any other. `position` is a finite number,
-    or a struct of such numbers and text, and never null. `rows` is scanned several times, so
-    materialize it first if it is costly to compute.
+    Null is a key like any other. `position` is a number and never null. `rows` is scanned
+    several times, so materialize it first if it is costly to compute.
     """
-    hot = sample_hot_keys(rows, key, position)
-    cuts = [point for points in hot.values() for point in points]
-    in_hot_key = is_among(key, hot)
-    sliced = rows.withColumn("_slice", F.when(in_hot_key, _slice(rows, key, position, cuts)))
+    sliced = with_slice(rows, key, position)
 
     # An odd slice is a single position. Its rows ignore each other, so they need not meet.
     lane = F.when(F.col("_slice").bitwiseAND(1) == 1, F.spark_partition_id())
     in_slice = Window.partitionBy(key, "_slice", "_lane")
-    ranked = sliced.withColumn("_lane", lane).withColumn(
-        "_rank", F.dense_rank().over(in_slice.orderBy(position))
-    )
+    # A frame that ends one short of the current row's position needs that to be a whole number.
+    is_whole = isinstance(rows.select(position).schema[0].dataType, IntegralType)
+    rank = position if is_whole else F.dense_rank().over(in_slice.orderBy(position))
+    ranked = sliced.withColumn("_lane", lane).withColumn("_rank", rank)
     by_rank = in_slice.orderBy("_rank")
     local = ranked.withColumns(
         {name: measure.over(measure.value, by_rank) for name, measure in measures.items()}
     )
 
-    # At most three rows per cut, and the sample bounds the number of cuts.
-    carried = F.broadcast(_carried_in(sliced.where(in_hot_key), key, measures))
+    # At most three rows per cut, of which there are at most MAX_SLICES.
+    carried = F.broadcast(_carried_in(sliced.dropna(subset="_slice"), key, measures))
     same_slice = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_slice") == F.col("_into"))
     totals = [
         measure.total(F.col(name), F.col("_carried")[name]).alias(name)
@@ -84,22 +81,6 @@ def with_running(rows: DataFrame, key: str, position: Column, **measures: Runnin
     return local.join(carried, same_slice, "left").select(*rows.columns, *totals)
 
 
-def _slice(rows: DataFrame, key: str, position: Column, cuts: list[str]) -> Column:
-    """2n for a row between the cuts n - 1 and n, and 2n + 1 for a row exactly on cut n."""
-    point = point_of(key, position)
-    point_type = rows.select(point).schema[0].dataType
-    points = F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(point_type))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(points, passed + step - 1) < point, passed + step).otherwise(passed)
-
-    def number(passed: Column) -> Column:
-        return 2 * passed + F.get(points, passed).eqNullSafe(point).cast("int")
-
-    halvings = [2**power for power in reversed(range(len(cuts).bit_length() or 1))]
-    return F.aggregate(F.lit(halvings), F.lit(0), advance, number)
-
-
 def _carried_in(hot_rows: DataFrame, key: str, measures: dict[str, Running]) -> DataFrame:
     """For each slice of a hot key, the measures over the slices that count for it."""
     per_slice = hot_rows.groupBy(key, "_slice").agg(

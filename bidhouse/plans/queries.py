@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidhouse.operators.rules import BrokenRule, RuleSet
+from bidhouse.plans import cleansing
 from bidhouse.plans.bronze import CsvSource, ingest
 from bidhouse.plans.datasets import DATASETS, Datasets, publish
 from bidhouse.plans.layout import recluster
@@ -108,6 +109,23 @@ def rule_set_split(
     return quarantined
 
 
+def transactions_amount_repair(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Recover the transactions that silver loses to a dollar sign or a decimal comma."""
+    rows = cleansing.repaired_transactions(Datasets(spark, data_dir)["bronze_transactions"])
+    comment = "Transactions whose amount had to be mended"
+    table = Warehouse(spark, root).table("silver_transactions_repaired", comment)
+    return table.replace(rows.hint("rebalance"))
+
+
+def sellers_consolidated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish one row per seller, with the details that the sales feed gives most often."""
+    rows = cleansing.consolidated_sellers(Datasets(spark, data_dir)["bronze_sales"])
+    table = Warehouse(spark, root).table("gold_sellers_consolidated", "One row per seller")
+    return table.replace(rows)
+
+
 def fact_cluster_by_date(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store the fact table, rewrite it clustered by date, and describe each date's rows."""
     table = DATASETS["gold_transactions"].table(Warehouse(spark, root))

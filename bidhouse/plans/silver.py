@@ -6,19 +6,13 @@ so they serve streams too.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidhouse.functions.conversions import (
-    evaluated_once,
-    first_number,
-    to_amount,
-    to_int,
-    to_long,
-    to_moment,
-)
+from bidhouse.functions.conversions import first_number, to_amount, to_int, to_long, to_moment
+from bidhouse.functions.hints import fenced
 from bidhouse.functions.times import utc_date
 from bidhouse.plans.quality import BUYER_RULES, SALE_RULES, TRANSACTION_RULES
 
@@ -34,15 +28,15 @@ def typed_transactions(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every transaction in its silver columns, after the input columns named in `keep`."""
     typed = raw.select(
         *keep,
-        _converted("salesid", to_long).alias("sales_id"),
-        _converted("transaction", to_amount).alias("transaction"),
+        to_long(F.col("salesid")).alias("sales_id"),
+        fenced(to_amount(F.col("transaction"))).alias("transaction"),
         "transactioner",
-        _converted("opentransaction", to_amount).alias("open_transaction"),
-        _converted("itemid", to_long).alias("item_id"),
+        to_amount(F.col("opentransaction")).alias("open_transaction"),
+        to_long(F.col("itemid")).alias("item_id"),
         "item",
         F.trim("item_description").alias("item_description"),
-        _converted("price", to_amount).alias("price"),
-        _converted("datetime", to_moment).alias("datetime"),
+        to_amount(F.col("price")).alias("price"),
+        to_moment(F.col("datetime")).alias("datetime"),
     )
     return typed.withColumn("date_transaction", utc_date("datetime"))
 
@@ -65,9 +59,9 @@ def typed_sales(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every sale record with a numeric id, and with the length in days that its type names."""
     return raw.select(
         *keep,
-        _converted("salesid", to_long).alias("sales_id"),
+        to_long(F.col("salesid")).alias("sales_id"),
         "sales_type",
-        _converted("sales_type", first_number).alias("sales_days"),
+        first_number(F.col("sales_type")).alias("sales_days"),
     )
 
 
@@ -81,8 +75,8 @@ def typed_listings(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every sale record as the two numeric ids and the seller's details. No rule applies."""
     return raw.select(
         *keep,
-        _converted("seller_id", to_int).alias("seller_id"),
-        _converted("salesid", to_long).alias("sales_id"),
+        fenced(to_int(F.col("seller_id"))).alias("seller_id"),
+        fenced(to_long(F.col("salesid"))).alias("sales_id"),
         *SELLER_DETAILS,
     )
 
@@ -95,7 +89,3 @@ def sales_sellers(raw: DataFrame) -> DataFrame:
 def sellers(raw: DataFrame) -> DataFrame:
     """The distinct seller records. A seller whose details vary has one for each variant."""
     return typed_listings(raw).select("seller_id", *SELLER_DETAILS).distinct()
-
-
-def _converted(column: str, convert: Callable[[Column], Column]) -> Column:
-    return evaluated_once(convert(F.col(column)))

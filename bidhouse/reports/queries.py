@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from bidhouse.plans.calendar import publish_calendar
 from bidhouse.plans.datasets import Datasets
 from bidhouse.reports import activity, buyers, estimates, items, labels, sales, sellers, traders
+from bidhouse.sources.feeds import EXPORT_DATE
 from bidhouse.sources.warehouse import Warehouse
 
 
@@ -30,10 +34,12 @@ def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.per_day(data["gold_transactions"], data["dim_calendar"])
 
 
-def calendar_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the calendar dimension with the number of fact rows on each day."""
-    data = Datasets(spark, data_dir)
-    return activity.calendar_usage(data["gold_transactions"], data["dim_calendar"])
+def calendar_usage(
+    spark: SparkSession, data_dir: str, root: str | None = None, as_of: date = EXPORT_DATE
+) -> DataFrame:
+    """Publish the calendar dimension, and list it with the number of fact rows on each day."""
+    days = publish_calendar(Warehouse(spark, root), as_of)
+    return activity.calendar_usage(Datasets(spark, data_dir)["gold_transactions"], days)
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

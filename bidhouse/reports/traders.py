@@ -16,20 +16,26 @@ PAIR = ["seller_id", "transactioner"]
 
 def self_dealing(fact: DataFrame, sellers: DataFrame, buyers: DataFrame) -> DataFrame:
     """Per seller and bidder in that seller's sales, where both share a username or an email."""
+    name = matchable_name("username").alias("transactioner")
+    email = matchable_email("email").alias("email")
+    sellers = materialize(sellers.select("seller_id", name, email))
+    seller_emails = sellers.select("seller_id", "email").dropna().distinct()
+    in_use = seller_emails.select("email").distinct()
+    buyer_emails = materialize(
+        skew_join(buyers.select(name, email), in_use, ["email"], "left_semi").distinct()
+    )
+
+    # Few bidders have the name or the email of any seller, and only their offers are counted.
+    suspects = sellers.select("transactioner").union(buyer_emails.select("transactioner"))
+    offers = fact.withColumn("transactioner", matchable_name("transactioner"))
     dealings = materialize(
-        fact.withColumn("transactioner", matchable_name("transactioner"))
-        .dropna(subset=PAIR)
+        skew_join(offers, suspects.distinct(), ["transactioner"], "left_semi")
         .groupBy(PAIR)
         .agg(F.count("*").alias("offer_count"), F.count_distinct("sales_id").alias("sale_count"))
     )
-    name = matchable_name("username").alias("transactioner")
-    email = matchable_email("email").alias("email")
-    by_name = sellers.select("seller_id", name, F.lit(True).alias("same_name"))
-    by_email = _sharing_an_email(
-        dealings.select(PAIR),
-        sellers.select("seller_id", email).dropna().distinct(),
-        buyers.select(name, email).dropna().distinct(),
-    )
+
+    by_name = sellers.select(*PAIR, F.lit(True).alias("same_name"))
+    by_email = _sharing_an_email(dealings.select(PAIR), seller_emails, buyer_emails)
     matched_by = F.when(F.bool_or("same_name"), "username").otherwise("email")
     matches = (
         by_name.unionByName(by_email, allowMissingColumns=True)

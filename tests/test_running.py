@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidhouse.operators.days import with_trailing_sums
-from bidhouse.operators.hot_keys import sample_hot_keys
+from bidhouse.operators.hot_keys import hot_keys, with_slice
 from bidhouse.operators.quantiles import quantile, with_ranks
 from bidhouse.operators.running import max_before, sum_before, with_running
 from bidhouse.operators.sessions import sessions
@@ -35,9 +35,14 @@ def spread(spark, rows):
 
 @pytest.mark.parametrize("hot_key", [7, None])
 def test_only_the_hot_key_is_cut(spark, hot_key):
-    cuts = sample_hot_keys(spread(spark, skewed_rows(hot_key)), "key", F.col("at"))
-    assert list(cuts) == [hot_key]
-    assert len(cuts[hot_key]) > 4
+    rows = spread(spark, skewed_rows(hot_key))
+    cut = with_slice(rows, "key", F.col("at")).dropna(subset="_slice").orderBy("at").collect()
+    slices = [row["_slice"] for row in cut]
+
+    assert_rows(hot_keys(rows, "key", F.col("at")).select("key"), [[hot_key]])
+    assert [row.key for row in cut] == [row[0] for row in skewed_rows(hot_key) if row[0] == hot_key]
+    assert slices == sorted(slices)
+    assert len({number for number in slices if number % 2}) > 4
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
