@@ -31,17 +31,19 @@ class CurrentBuyers:
     def start(self, buyers: DataFrame) -> None:
         """Begin with the silver buyers. Of an id's rows, the one with the greatest details wins."""
         rows = greatest_per_key(buyers.select(*BUYERS.columns), ["id"], BUYERS.columns[1:])
-        undelivered = {"updated_on": F.lit(None).cast("date"), "record_id": F.lit(None).cast("long")}
+        never = F.lit(None)
+        undelivered = {"updated_on": never.cast("date"), "record_id": never.cast("bigint")}
         self.table.replace(rows.withColumns(undelivered), EXPORT)
 
-    def merge(self, deliveries: DataFrame) -> None:
+    def merge(self, deliveries: DataFrame, label: str | None = None) -> None:
         """Apply one or more deliveries, in any order. Records that break a rule are quarantined."""
         valid = BUYER_RULES.passing(deliveries).select(
             *BUYERS.columns, F.col("delivered_on").alias("updated_on"), "record_id"
         )
+        faulty = BUYER_RULES.failing(deliveries)
         writes = [
-            partial(merge_greatest, self.table, valid, ["updated_on", "record_id"]),
-            partial(merge_greatest, self.quarantine, BUYER_RULES.failing(deliveries), ["id"]),
+            partial(merge_greatest, self.table, valid, ["updated_on", "record_id"], label),
+            partial(merge_greatest, self.quarantine, faulty, ["delivered_on"], label),
         ]
         side_by_side(self.table.spark, writes)
 

@@ -8,7 +8,7 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidhouse.incremental.merging import EXPORT, delivery_days
+from bidhouse.incremental.merging import EXPORT, delivered_on, delivery_days
 from bidhouse.operators.frames import union_labelled
 from bidhouse.operators.joins import skew_join
 from bidhouse.plans import gold, silver
@@ -43,7 +43,7 @@ class FactLoader:
         self.quarantine = warehouse.table(
             "quarantine_transaction_deliveries", "Delivered transactions that break a rule"
         )
-        self.ledger = warehouse.table("bronze_fact_deliveries", "The deliveries taken into the fact")
+        self.ledger = warehouse.table("bronze_fact_deliveries", "The deliveries in the fact")
 
     def start(self, transactions: DataFrame, bridge: DataFrame) -> None:
         """Begin, or begin again, with the silver transactions and the bridge of a full export."""
@@ -68,7 +68,7 @@ class FactLoader:
             pending = pending.subtract(self.ledger.read())
         pending = materialize(pending)
         for step in batched(delivery_days(pending), days_per_step):
-            self.ledger.append(pending.where(F.col("delivered_on").isin(*step)))
+            self.ledger.append(delivered_on(pending, *step))
             self._finish_step(feeds)
 
     def read(self) -> DataFrame:
@@ -87,7 +87,7 @@ class FactLoader:
 
         def due(feed: str) -> DataFrame:
             days = [entry.delivered_on for entry in entered if entry.feed == feed]
-            return feeds[feed].where(F.col("delivered_on").isin(days))
+            return delivered_on(feeds[feed], *days)
 
         self._apply(due("transactions"), due("sales"), label)
 

@@ -28,9 +28,9 @@ class CurrentItems:
         newest = greatest_per_key(_sightings(transactions), ["item_id"], NEWEST_LAST)
         self.table.replace(newest, EXPORT)
 
-    def merge(self, transactions: DataFrame) -> None:
+    def merge(self, transactions: DataFrame, label: str | None = None) -> None:
         """Apply the silver transactions of one or more deliveries, in any order."""
-        merge_greatest(self.table, _sightings(transactions), NEWEST_LAST)
+        merge_greatest(self.table, _sightings(transactions), NEWEST_LAST, label)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -6,17 +6,20 @@ small, Spark can so scan the table without shuffling it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.operators.frames import greatest_per_key
-from bidhouse.sources.tables import KeyedTable
+from bidhouse.sources.tables import KeyedTable, Table
 
 # The label of the load that holds the full export.
 EXPORT = "export"
+# The label of any other load lists the days of its deliveries, and has to fit a folder name.
+DAYS_PER_LOAD = 16
 
 
 def delivery_days(deliveries: DataFrame) -> list[date]:
@@ -25,17 +28,25 @@ def delivery_days(deliveries: DataFrame) -> list[date]:
     return sorted(row.delivered_on for row in days.collect())
 
 
-def delivered_on(deliveries: DataFrame, day: date) -> DataFrame:
-    """The records of one delivery."""
-    return deliveries.where(F.col("delivered_on") == day)
+def delivered_on(deliveries: DataFrame, *days: date) -> DataFrame:
+    """The records that were delivered on one of these days."""
+    return deliveries.where(F.col("delivered_on").isin(list(days)))
 
 
-def unseen(arrived: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct arrived rows that are not stored yet. Nulls equal each other."""
-    return arrived.subtract(stored.select(arrived.columns).intersect(arrived))
+def new_deliveries(deliveries: DataFrame, *tables: Table) -> Iterator[tuple[DataFrame, str]]:
+    """The deliveries that one of the tables lacks, in portions, each with its load's label.
+
+    If there are none, there is one empty portion, so that a first run creates the tables.
+    """
+    held = [{day for label in table.labels() for day in label.split("_")} for table in tables]
+    days = [day for day in delivery_days(deliveries) if str(day) not in set.intersection(*held)]
+    for portion in list(batched(days, DAYS_PER_LOAD)) or [()]:
+        yield delivered_on(deliveries, *portion), "_".join(["delivered", *map(str, portion)])
 
 
-def merge_greatest(table: KeyedTable, rows: DataFrame, order: Sequence[str]) -> None:
+def merge_greatest(
+    table: KeyedTable, rows: DataFrame, order: Sequence[str], label: str | None = None
+) -> None:
     """Keep each key's greatest row by `order`, writing only the keys for which that changes.
 
     Taking a maximum is idempotent and commutative, so rows may arrive late or more than once.
@@ -46,4 +57,4 @@ def merge_greatest(table: KeyedTable, rows: DataFrame, order: Sequence[str]) ->
         stored = table.lookup(rows.select(table.keys)).select(*table.keys, rank.alias("_stored"))
         wins = F.col("_stored").isNull() | (rank > F.col("_stored"))
         changes = changes.join(stored, table.keys, "left").where(wins).select(rows.columns)
-    table.upsert(changes)
+    table.upsert(changes, label)

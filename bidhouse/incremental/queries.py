@@ -1,7 +1,7 @@
 """Entry points that bring one table up to date with a folder of feed exports and deliveries.
 
 Each begins its table from the full export if `root` does not hold it yet, applies the deliveries
-and returns the table as stored. Without `root` it works in a scratch warehouse.
+that the table lacks and returns it as stored. Without `root` it works in a scratch warehouse.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from bidhouse.incremental import sellers
 from bidhouse.incremental.buyers import BuyerQuarantine, CurrentBuyers
 from bidhouse.incremental.fact import FactLoader
 from bidhouse.incremental.items import CurrentItems
-from bidhouse.incremental.merging import EXPORT
+from bidhouse.incremental.merging import EXPORT, new_deliveries
 from bidhouse.incremental.sales import SalesTables
 from bidhouse.incremental.totals import DailyTotals
 from bidhouse.plans import gold, silver
@@ -35,7 +35,9 @@ def buyers_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -
     buyers = CurrentBuyers(Warehouse(spark, root))
     if not buyers.table.has(EXPORT):
         buyers.start(Datasets(spark, data_dir)["silver_buyers"])
-    buyers.merge(read_deliveries(spark, data_dir, BUYERS))
+    deliveries = read_deliveries(spark, data_dir, BUYERS)
+    for records, label in new_deliveries(deliveries, buyers.table, buyers.quarantine):
+        buyers.merge(records, label)
     return buyers.read()
 
 
@@ -53,7 +55,8 @@ def quarantine_buyers_release(
 def sellers_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Keep each seller's delivered details as versions with validity dates."""
     history = sellers.SellerHistory(Warehouse(spark, root))
-    history.merge(read_deliveries(spark, data_dir, SALES))
+    for records, label in new_deliveries(read_deliveries(spark, data_dir, SALES), history.table):
+        history.merge(records, label)
     return history.read()
 
 
@@ -62,7 +65,9 @@ def items_upsert(spark: SparkSession, data_dir: str, root: str | None = None) ->
     items = CurrentItems(Warehouse(spark, root))
     if not items.table.has(EXPORT):
         items.start(Datasets(spark, data_dir)["silver_transactions"])
-    items.merge(silver.transactions(read_deliveries(spark, data_dir, TRANSACTIONS)))
+    deliveries = read_deliveries(spark, data_dir, TRANSACTIONS)
+    for records, label in new_deliveries(deliveries, items.table):
+        items.merge(silver.transactions(records), label)
     return items.read()
 
 
@@ -86,7 +91,8 @@ def daily_totals_restatement(
     if not totals.table.has(EXPORT):
         totals.start(Datasets(spark, data_dir)["silver_transactions"])
     deliveries = read_deliveries(spark, data_dir, TRANSACTIONS)
-    totals.restate(silver.transactions(deliveries, keep=["delivered_on"]))
+    for records, label in new_deliveries(deliveries, totals.table):
+        totals.restate(silver.transactions(records, keep=["delivered_on"]), label)
     return totals.read()
 
 

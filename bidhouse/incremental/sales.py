@@ -6,11 +6,12 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from bidhouse.incremental.merging import EXPORT, delivered_on, delivery_days, unseen
+from bidhouse.incremental.merging import EXPORT, delivered_on, delivery_days
 from bidhouse.operators.rules import BrokenRule
 from bidhouse.plans import gold, silver
 from bidhouse.plans.datasets import DATASETS
 from bidhouse.plans.quality import SALE_RULES
+from bidhouse.sources.tables import Table
 from bidhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -19,7 +20,7 @@ log = logging.getLogger(__name__)
 class SalesTables:
     """`silver_sales` and `gold_sales` over all batches that passed the sales rules.
 
-    A batch can only add sales, so a refresh appends the new ones to both tables.
+    The first accepted batch replaces both tables. A later one can only add sales, and appends them.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -34,11 +35,13 @@ class SalesTables:
         if self.gold.has(label):
             return
         SALE_RULES.require(silver.typed_sales(batch))
-        texts = silver.sale_texts(batch)
-        fresh = unseen(texts, self.accepted.read()) if self.accepted.exists() else texts
-        self.accepted.append(fresh, label)
-        self.silver.append(silver.typed_sales(self.accepted.read_load(label)), label)
-        self.gold.append(gold.dimension(self.silver.read_load(label)), label)
+        texts, write = silver.sale_texts(batch), Table.replace
+        if self.gold.labels() & self.accepted.labels():
+            known = self.accepted.read().join(texts, texts.columns, "left_semi")
+            texts, write = texts.join(known, texts.columns, "left_anti"), Table.append
+        write(self.accepted, texts, label)
+        write(self.silver, silver.typed_sales(self.accepted.read_load(label)), label)
+        write(self.gold, gold.dimension(self.silver.read_load(label)), label)
 
     def catch_up(self, export: DataFrame, deliveries: DataFrame) -> dict[str, str]:
         """Refresh from the export and then each delivery. Returns each refused batch's rule."""

@@ -61,11 +61,11 @@ class SellerHistory:
             "gold_sellers_history", ["seller_id"], "Each seller's details with validity dates"
         )
 
-    def merge(self, deliveries: DataFrame) -> None:
+    def merge(self, deliveries: DataFrame, label: str | None = None) -> None:
         """Apply one or more deliveries of raw sales, restating only the sellers they name."""
         delivered = daily_details(deliveries)
         merge_greatest(self.details, delivered, ["record_id"])
-        self.table.upsert(versions(self.details.lookup(delivered.select("seller_id"))))
+        self.table.upsert(versions(self.details.lookup(delivered.select("seller_id"))), label)
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -29,7 +29,7 @@ class DailyTotals:
         never_revised = F.array().cast("array<date>")
         self.table.replace(_totals(transactions).withColumn("revised_on", never_revised), EXPORT)
 
-    def restate(self, transactions: DataFrame) -> None:
+    def restate(self, transactions: DataFrame, label: str | None = None) -> None:
         """Add whole deliveries of silver transactions, writing only the days that they touch."""
         delivered = _totals(transactions, "delivered_on")
         # One row per day, so the whole table is small beside any delivery.
@@ -49,7 +49,7 @@ class DailyTotals:
                 F.sort_array(F.concat(earlier, F.collect_list("delivered_on"))).alias("revised_on"),
             )
         )
-        self.table.upsert(restated)
+        self.table.upsert(restated, label)
 
     def read(self) -> DataFrame:
         return self.table.read().select(

@@ -23,7 +23,7 @@ LOOK_BACK_DAYS = (30, 90, 270)
 def predict_returns(transactions: DataFrame, cutoff: date, months: int = 3) -> DataFrame:
     """Per buyer seen before `cutoff`: the `probability` of an offer in the next `months`.
 
-    `returned` says whether there was one, so that the model can be judged.
+    `returned` says whether there was one, so that the model can be evaluated.
     """
     today = F.lit(cutoff)
     rehearsal = F.add_months(today, -months)

@@ -1,7 +1,7 @@
 SELECT
     raw.transaction AS sent_amount,
     * EXCLUDE (record_id, delivered_on, raw)
-    REPLACE (try_cast(replace(replace(raw.transaction, '$', ''), ',', '.') AS DOUBLE) AS transaction)
+    REPLACE (try_cast(translate(raw.transaction, ',$', '.') AS DOUBLE) AS transaction)
 FROM typed_transactions
 WHERE delivered_on IS NULL
     AND transactioner IS NOT NULL

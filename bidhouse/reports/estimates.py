@@ -73,12 +73,13 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
     )
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(TRACKED_VALUES))
-    whole = partial.groupBy("column_name").agg(merged.alias("sketch"), F.sum("total").alias("total"))
     top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(math.ceil(2 / share)))
     return (
-        whole.select("column_name", "total", F.inline(top))
-        .where(F.col("item").isNotNull() & (F.col("count") >= share * F.col("total")))
-        .select("column_name", F.col("item").alias("key_value"), F.col("count").alias("row_estimate"))
+        partial.groupBy("column_name")
+        .agg(merged.alias("sketch"), F.sum("total").alias("total"))
+        .select("column_name", "total", F.inline(top).alias("key_value", "row_estimate"))
+        .where(F.col("key_value").isNotNull() & (F.col("row_estimate") >= share * F.col("total")))
+        .drop("total")
     )
 
 

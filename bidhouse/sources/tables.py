@@ -14,7 +14,7 @@ which is how a restarted job knows what it has done. One job at a time may write
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -65,20 +65,22 @@ class Table:
 
     def loads(self) -> list[Load]:
         """The loads that make up the table, oldest first."""
-        complete = self._history()
-        return [load for load in complete if load.version_folder == complete[-1].version_folder]
+        return next(self._versions(), [])
 
     def exists(self) -> bool:
         return bool(self.loads())
 
-    def has(self, label: str) -> bool:
-        """Whether the rows of a load with this label are in the table, rewritten or not."""
-        for load in reversed(self._history()):
-            if load.label == label:
-                return True
-            if load.number == 0 and load.label != REWRITTEN:
+    def labels(self) -> set[str]:
+        """The labels of the loads whose rows are in the table, rewritten since or not."""
+        labels = set()
+        for loads in self._versions():
+            labels.update(load.label for load in loads)
+            if loads[0].label != REWRITTEN:
                 break
-        return False
+        return labels
+
+    def has(self, label: str) -> bool:
+        return label in self.labels()
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
@@ -115,13 +117,14 @@ class Table:
         loads = self.loads()
         if not loads:
             self.replace(rows, label)
-        elif not self.has(label):
+            return
+        if not self.has(label):
             # Catalog readers see all of the version's folder, so the load is finished outside it.
             load = Load(loads[-1].version_folder, loads[-1].number + 1, label)
             unfinished = f"{self.folder}/_unfinished-{uuid4().hex}"
             self._write(rows, load, unfinished)
             self._files.move(unfinished, load.folder)
-            self.register()
+        self.register()
 
     def register(self) -> None:
         """Point the catalog entry at the current version."""
@@ -135,8 +138,11 @@ class Table:
             self.entry.point_at(self.spark, *target)
             self._registered = target
 
-    def _history(self) -> list[Load]:
-        return [Load.of_marker(path) for path in self._files.glob(f"{self.folder}/v*/*/_SUCCESS")]
+    def _versions(self) -> Iterator[list[Load]]:
+        """The complete loads of each version that has any, the newest version first."""
+        for version in reversed(self._files.glob(f"{self.folder}/v[0-9]*")):
+            if markers := self._files.glob(f"{version}/*/_SUCCESS"):
+                yield [Load.of_marker(marker) for marker in markers]
 
     def _write(self, rows: DataFrame, load: Load, folder: str) -> None:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)

@@ -36,7 +36,7 @@ def validate_transactions(deliveries: DataFrame, warehouse: Warehouse) -> Stream
         ]
         side_by_side(batch.sparkSession, writes)
 
-    return StreamJob(deliveries, store, warehouse.checkpoint("silver_transactions"))
+    return StreamJob(deliveries, store, valid, warehouse)
 
 
 def feed_fact(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -51,4 +51,4 @@ def feed_fact(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
         fact.append(gold.fact(batch, bridge.read()), label)
 
     transactions = silver.transactions(raw).drop("item", "item_description")
-    return StreamJob(transactions, store, warehouse.checkpoint("gold_transactions"))
+    return StreamJob(transactions, store, fact, warehouse)

@@ -42,8 +42,7 @@ class FeedMatcher:
         arrivals = offers.select(*ARRIVAL_COLUMNS, *OFFER_COLUMNS).unionByName(
             listings.select(LISTING_COLUMNS), allowMissingColumns=True
         )
-        checkpoint = self.warehouse.checkpoint(self.fact.entry.name)
-        return StreamJob(arrivals.dropna(subset="sales_id"), self.store, checkpoint)
+        return StreamJob(arrivals.dropna(subset="sales_id"), self.store, self.fact, self.warehouse)
 
     def store(self, arrivals: DataFrame, label: str) -> None:
         """Store one micro-batch of both feeds, and the matches that it completes."""
@@ -55,7 +54,8 @@ class FeedMatcher:
             partial(self.listings.append, listings, label),
         ]
         side_by_side(arrivals.sparkSession, writes)
-        self.fact.append(self._matches(label).select("record_id", "seller_id", *OFFER_COLUMNS), label)
+        matches = self._matches(label).select("record_id", "seller_id", *OFFER_COLUMNS)
+        self.fact.append(matches, label)
 
     def _matches(self, label: str) -> DataFrame:
         new_offers, new_listings = self.offers.read_load(label), self.listings.read_load(label)

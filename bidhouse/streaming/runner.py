@@ -42,20 +42,21 @@ class StreamJob:
     """A stream, and the function that stores one of its micro-batches under a label.
 
     After a stop, Spark repeats the unfinished micro-batch with the same rows and number. Tables
-    ignore a label they already have, so no row is lost or stored twice. The checkpoint belongs
-    to the tables: start with new tables if you start with a new checkpoint.
+    ignore a label they already have, so no row is lost or stored twice. The checkpoint is named
+    after `table`, the main one that `store` writes.
     """
 
     rows: DataFrame
     store: Callable[[DataFrame, str], None]
-    checkpoint: str
+    table: Table
+    warehouse: Warehouse
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Poll for new files every `interval`, or without one stop after those that are there."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.rows.writeStream.outputMode("update")
-            .option("checkpointLocation", self.checkpoint)
+            .option("checkpointLocation", self._checkpoint())
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
             .trigger(**trigger)
         )
@@ -69,6 +70,17 @@ class StreamJob:
         if not any(progress.numInputRows for progress in query.recentProgress):
             self.store(self.rows.sparkSession.createDataFrame([], self.rows.schema), "empty")
 
+    def _checkpoint(self) -> str:
+        """The checkpoint folder. If only it or only the table were new, rows would be skipped."""
+        files, folder = self.warehouse.files, self.warehouse.checkpoint(self.table.entry.name)
+        if self.table.has("batch-0"):
+            in_step = files.exists(folder)
+        else:
+            in_step = not files.glob(f"{folder}/commits/[0-9]*")
+        if not in_step:
+            raise RuntimeError(f"{self.table.folder} and {folder} must be kept or removed together")
+        return folder
+
 
 def into_table(rows: DataFrame, table: Table, warehouse: Warehouse) -> StreamJob:
     """The job that adds a stream's output to a table, or upserts it if the table is keyed."""
@@ -80,7 +92,7 @@ def into_table(rows: DataFrame, table: Table, warehouse: Warehouse) -> StreamJob
         else:
             table.append(batch, label)
 
-    return StreamJob(rows, store, warehouse.checkpoint(table.entry.name))
+    return StreamJob(rows, store, table, warehouse)
 
 
 @contextmanager

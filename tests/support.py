@@ -65,7 +65,7 @@ ODD_TRANSACTIONS = [
         "opentransaction": [None, "NaN", "0"],
         "itemid": [None, "12.7"],
         "price": [None, "pending", "NaN", "-1"],
-        "datetime": [None, "2023-02-30 10:00:00.0", "1970-01-01 00:00:00.0", "2032-01-01 00:00:00.0"],
+        "datetime": [None, "unknown", "1970-01-01 00:00:00.0", "2032-01-01 00:00:00.0"],
     }.items()
     for value in values
 ]
@@ -165,6 +165,10 @@ def defined_rows(data_dir: str | Path, name: str, columns: str = "*") -> list[tu
     return rows_of(run_sql(data_dir, f"SELECT {columns} FROM ({DEFINITIONS[name]})"))
 
 
+def silver_rows(data_dir: str | Path, columns: str) -> list[tuple]:
+    return defined_rows(data_dir, "silver_transactions", columns)
+
+
 def rows_of(result: Result) -> list[tuple]:
     """The rows as tuples in a fixed order, with timestamps as plain UTC times."""
     columns = [map(_plain, column.to_pylist()) for column in _fetched(result).columns]

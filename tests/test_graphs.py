@@ -31,7 +31,7 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
 
 def test_pagerank_with_repeated_edges_dead_ends_and_nodes_without_inflow(spark):
     random = Random(0)
-    edges = [(random.randrange(30), random.randint(20, 34), random.randint(1, 5)) for _ in range(200)]
+    edges = [(random.randrange(30), random.randint(20, 34), 1 + at % 5) for at in range(200)]
     nodes = sorted({node for source, target, _ in edges for node in (source, target)})
 
     weights = np.zeros((len(nodes), len(nodes)))

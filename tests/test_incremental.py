@@ -4,6 +4,8 @@ from datetime import date
 
 from bidhouse.incremental.buyers import BuyerQuarantine, CurrentBuyers
 from bidhouse.incremental.fact import FactLoader
+from bidhouse.incremental.items import CurrentItems
+from bidhouse.incremental.merging import new_deliveries
 from bidhouse.incremental.sales import SalesTables
 from bidhouse.incremental.sellers import SellerHistory
 from bidhouse.incremental.totals import DailyTotals
@@ -18,6 +20,15 @@ def last_written(table):
     return table.read_load(table.loads()[-1].label)
 
 
+def test_only_deliveries_that_a_table_lacks_are_read_again(spark, warehouse):
+    table = warehouse.table("silver_things")
+    first, second = delivery(spark, BUYERS, FIRST, {}), delivery(spark, BUYERS, SECOND, {})
+    for arrived in (second, second.union(first), second.union(first)):
+        for records, label in new_deliveries(arrived, table):
+            table.append(records.select("delivered_on"), label)
+    assert_rows(table.read(), [[FIRST], [SECOND]])
+
+
 def test_a_buyer_delivery_writes_only_changes_and_quarantines_faults(spark, warehouse):
     buyers = CurrentBuyers(warehouse)
     buyers.start(raw(spark, BUYERS, {}, {"id": "2"}))
@@ -50,6 +61,15 @@ def test_a_bad_sales_batch_is_named_and_takes_no_part_later(spark, warehouse):
         assert_rows(table.read().select("sales_id"), [[1], [1], [4]])
 
 
+def test_sales_tables_from_a_full_refresh_are_replaced_and_not_doubled(spark, warehouse):
+    tables, export = SalesTables(warehouse), raw(spark, SALES, {})
+    for _ in range(2):
+        tables.gold.replace(tables.silver.replace(silver.sales(export)))
+        tables.catch_up(export, delivery(spark, SALES, FIRST, {"salesid": "2"}))
+        for table in (tables.silver, tables.gold):
+            assert_rows(table.read().select("sales_id"), [[1], [2]])
+
+
 def test_a_late_delivery_splits_a_sellers_version(spark, warehouse):
     history = SellerHistory(warehouse)
     history.merge(delivery(spark, SALES, FIRST, {}).union(delivery(spark, SALES, THIRD, {})))
@@ -61,15 +81,26 @@ def test_a_late_delivery_splits_a_sellers_version(spark, warehouse):
     )
 
 
+def test_older_and_repeated_transactions_leave_an_item_as_it_is(spark, warehouse):
+    items = CurrentItems(warehouse)
+    items.start(silver.transactions(raw(spark, TRANSACTIONS, {})))
+    older = [{"item": "Torch", "datetime": time} for time in (None, "2023-01-01 12:00:00.0")]
+
+    items.merge(silver.transactions(raw(spark, TRANSACTIONS, {}, *older)))
+    assert last_written(items.table).isEmpty()
+
+
 def test_only_the_days_that_a_delivery_touches_are_restated(spark, warehouse):
     totals = DailyTotals(warehouse)
     other_day = {"datetime": "2023-05-02 12:00:00.0"}
     totals.start(silver.transactions(raw(spark, TRANSACTIONS, {}, other_day)))
     late = delivery(spark, TRANSACTIONS, FIRST, {}, {"transaction": "NaN"})
-    totals.restate(silver.transactions(late, keep=["delivered_on"]))
 
+    totals.restate(silver.transactions(late, keep=["delivered_on"]))
     restated = last_written(totals.table).select("date_transaction", "transaction_count", "amount")
     assert_rows(restated, [(date(2023, 5, 1), 3, 20.0)])
+    totals.restate(silver.transactions(late, keep=["delivered_on"]))
+    assert last_written(totals.table).isEmpty()
 
 
 def test_transactions_wait_for_their_sale_and_stored_facts_stay_in_place(spark, warehouse):

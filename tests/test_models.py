@@ -1,4 +1,4 @@
-"""The models on a small made-up market with known habits, judged on what they were not shown."""
+"""The models on a small made-up market with known habits, scored on what they were not shown."""
 
 import math
 from collections import Counter, defaultdict
@@ -12,7 +12,7 @@ import pytest
 from bidhouse.models import queries as models
 from bidhouse.models.queries import CUTOFF
 from bidhouse.sources.feeds import BUYERS, EXPORT_DATE, SALES, TRANSACTIONS
-from tests.support import ODD_TRANSACTIONS, assert_rows, defined_rows, land_export, rows_of
+from tests.support import ODD_TRANSACTIONS, assert_rows, land_export, rows_of, silver_rows
 
 FIRST_DAY, DAYS = date(2023, 6, 1), 366
 KINDS, ITEMS, PEOPLE, SELLERS = 6, 180, 900, 60
@@ -86,7 +86,7 @@ def test_prices_beat_the_median_and_do_not_see_the_held_out_amounts(spark, data_
 
 def test_returns_are_ranked_well_without_seeing_them(spark, data_dir, tmp_path):
     predictions = rows_of(models.buyer_return_model(spark, data_dir))
-    offers = defined_rows(data_dir, "silver_transactions", "transactioner, date_transaction")
+    offers = silver_rows(data_dir, "transactioner, date_transaction")
     known = {buyer for buyer, day in offers if day and day < CUTOFF}
     back = {buyer for buyer, day in offers if day and CUTOFF <= day < EXPORT_DATE}
 
@@ -105,7 +105,7 @@ def test_returns_are_ranked_well_without_seeing_them(spark, data_dir, tmp_path):
 def test_segments_are_tight_clusters_of_exact_figures(spark, data_dir):
     history = defaultdict(list)
     columns = "transactioner, date_transaction, transaction"
-    for buyer, day, amount in defined_rows(data_dir, "silver_transactions", columns):
+    for buyer, day, amount in silver_rows(data_dir, columns):
         if day and day < EXPORT_DATE and 0 < amount < math.inf:
             history[buyer].append(((EXPORT_DATE - day).days, amount))
     result = models.buyer_segments(spark, data_dir).toArrow()
@@ -130,7 +130,7 @@ def test_segments_are_tight_clusters_of_exact_figures(spark, data_dir):
 def test_recommendations_are_new_and_beat_the_popular_items(spark, data_dir):
     before, after, recommended = defaultdict(set), defaultdict(set), defaultdict(dict)
     columns = "transactioner, item_id, date_transaction"
-    for buyer, item, day in defined_rows(data_dir, "silver_transactions", columns):
+    for buyer, item, day in silver_rows(data_dir, columns):
         if item is not None and day:
             (before if day < CUTOFF else after)[buyer].add(item)
     for buyer, place, item in rows_of(models.item_recommendations(spark, data_dir)):
