@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from bidhouse.audits.rejections import quarantine_violations
 from bidhouse.audits.source_data import source_folder_audit
 from bidhouse.jobs import JOBS
-from bidhouse.plans.bronze import CsvSource, ingest
+from bidhouse.plans.bronze import CsvSource, export_csv, ingest
 from bidhouse.plans.calendar import publish_calendar
-from bidhouse.plans.datasets import attach
+from bidhouse.plans.datasets import DATASETS, attach
 from bidhouse.plans.layout import recluster
 from bidhouse.plans.refresh import refresh_warehouse
 from bidhouse.session import build_session
@@ -53,6 +53,12 @@ def _ingest(options: Namespace) -> None:
     _deliver(ingest(_warehouse(options), options.subject, source), options)
 
 
+def _export(options: Namespace) -> None:
+    """Put a table into its layer's folder as CSV files in the lossless dialect."""
+    warehouse = _warehouse(options)
+    export_csv(warehouse, options.table, warehouse.table(options.table).read())
+
+
 def _watch(options: Namespace) -> None:
     """Append the CSV files that are new in a feed's source folder to its bronze table."""
     job = pick_up_files(FEEDS[options.feed], _warehouse(options))
@@ -139,6 +145,7 @@ def _parser() -> ArgumentParser:
     one_table = command("ingest", _ingest, csv)
     one_table.add_argument("subject", help="the folder's name, such as buyers")
     one_table.add_argument("--layer", choices=LAYERS, default=SOURCE_LAYER)
+    command("export", _export, located).add_argument("table", choices=DATASETS, metavar="table")
     watch = command("watch", _watch, located)
     watch.add_argument("feed", choices=FEEDS)
     watch.add_argument("--every", help="keep polling at this interval, such as '5 minutes'")

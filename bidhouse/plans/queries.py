@@ -13,11 +13,9 @@ from pyspark.sql import functions as F
 
 from bidhouse.operators.rules import BrokenRule, RuleSet
 from bidhouse.plans import cleansing
-from bidhouse.plans.bronze import CsvSource, ingest
 from bidhouse.plans.datasets import DATASETS, Datasets, publish
 from bidhouse.plans.layout import recluster
 from bidhouse.plans.screening import offer_rules, screen
-from bidhouse.sources.csv_files import LOSSLESS_DIALECT, write_csv
 from bidhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -85,19 +83,6 @@ def gold_sellers(spark: SparkSession, data_dir: str, root: str | None = None) ->
     return publish(spark, data_dir, "gold_sellers", root)
 
 
-def layer_folder_reingest(
-    spark: SparkSession,
-    data_dir: str,
-    root: str | None = None,
-    layer: str = "silver",
-    subject: str = "sellers",
-) -> DataFrame:
-    """Hand a dataset over as CSV in its layer's folder, and ingest that folder into bronze."""
-    warehouse = Warehouse(spark, root)
-    write_csv(Datasets(spark, data_dir)[f"{layer}_{subject}"], warehouse.folder(layer, subject))
-    return ingest(warehouse, subject, CsvSource(layer, LOSSLESS_DIALECT, by_header=True))
-
-
 def rule_set_split(
     spark: SparkSession, data_dir: str, root: str | None = None, rules: RuleSet | None = None
 ) -> DataFrame:

@@ -60,8 +60,8 @@ def _sharing_an_email(
     from_seller = skew_join(counted.where(seller_has_fewer), seller_emails, ["seller_id"])
     from_buyer = skew_join(counted.where(~seller_has_fewer), buyer_emails, ["transactioner"])
     return (
-        from_seller.join(buyer_emails, ["transactioner", "email"], "left_semi")
-        .unionByName(from_buyer.join(seller_emails, ["seller_id", "email"], "left_semi"))
+        skew_join(from_seller, buyer_emails, ["transactioner", "email"], "left_semi")
+        .unionByName(skew_join(from_buyer, seller_emails, ["seller_id", "email"], "left_semi"))
         .select(PAIR)
     )
 

@@ -88,11 +88,11 @@ class Table:
 
     def read_load(self, label: str) -> DataFrame:
         """The rows that were written under one label."""
-        return self._scan([load for load in self.loads() if load.label == label])
+        return self._scan([load for load in self._loads_apart(label) if load.label == label])
 
     def read_without(self, label: str) -> DataFrame:
         """The table as it would be without one load, whether or not that is written yet."""
-        return self._scan([load for load in self.loads() if load.label != label])
+        return self._scan([load for load in self._loads_apart(label) if load.label != label])
 
     def next_version(self, label: str) -> Load:
         """The load that would begin a new version, past any that a failed write left behind."""
@@ -144,6 +144,13 @@ class Table:
             if markers := self._files.glob(f"{version}/*/_SUCCESS"):
                 yield [Load.of_marker(marker) for marker in markers]
 
+    def _loads_apart(self, label: str) -> list[Load]:
+        """The table's loads, provided that no rewrite has mixed this label's rows with others."""
+        loads = self.loads()
+        if all(load.label != label for load in loads) and self.has(label):
+            raise ValueError(f"{self.folder} was rewritten after its load {label}")
+        return loads
+
     def _write(self, rows: DataFrame, load: Load, folder: str) -> None:
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._known_schema = (load, rows.schema.toNullable())

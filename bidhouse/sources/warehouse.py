@@ -29,7 +29,8 @@ class Warehouse:
     """A root location and the catalog database in which its tables are published.
 
     Without a `root` the warehouse lies in scratch space and lasts as long as the application.
-    Without a `database` it gets one named after its root, so that two warehouses never collide.
+    It remembers the first `database` it is given. Until then it has one named after its root, so
+    that two warehouses never collide.
     """
 
     def __init__(
@@ -39,7 +40,7 @@ class Warehouse:
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.qualified(root)
-        self.database = database or f"bidhouse_{hashlib.sha256(self.root.encode()).hexdigest():.12}"
+        self.database = self._database(database)
         self._database_folder = f"{self.root}/catalog"
 
     def folder(self, layer: str, subject: str) -> str:
@@ -67,3 +68,13 @@ class Warehouse:
             self.database, self._database_folder, name, comment, layer, tuple(keys), LOAD_COLUMN
         )
         return KeyedTable(self.spark, self.folder(layer, subject), keys, entry)
+
+    def _database(self, chosen: str | None) -> str:
+        marker = f"{self.root}/_database-"
+        remembered = [path.removeprefix(marker) for path in self.files.glob(f"{marker}*")]
+        if chosen and not remembered:
+            self.files.touch(marker + chosen)
+        elif chosen and chosen not in remembered:
+            raise ValueError(f"{self.root} is published in the database {remembered[0]}")
+        after_root = f"bidhouse_{hashlib.sha256(self.root.encode()).hexdigest():.12}"
+        return chosen or next(iter(remembered), after_root)

@@ -56,6 +56,15 @@ def test_auditing_and_ingesting_source_files(root, tmp_path, result_of):
     assert result_of("ingest", root, "buyers").count() == 4
 
 
+def test_an_exported_table_is_ingested_under_its_own_column_names(root, result_of):
+    result_of("refresh", root, "--feeds", "sales")
+    main(["export", root, "silver_sales"])
+    ingested = result_of("ingest", root, "sales", "--layer", "silver", "--dialect", "lossless")
+
+    assert ingested.columns == ["sales_id", "sales_type", "sales_days"]
+    assert_rows(ingested, [("1", "Sale 7 days", "7"), ("2", "Direct", None)])
+
+
 def test_watching_takes_each_file_once(root, tmp_path, warehouse):
     main(["watch", root, "buyers"])
     write_file(tmp_path / "source/buyers/later.csv", "id", "3", "3")

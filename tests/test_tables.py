@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from bidhouse.plans.layout import recluster
 from bidhouse.sources.scratch import materialize, shared_folder
+from bidhouse.sources.warehouse import Warehouse
 from tests.support import assert_rows, frame
 
 
@@ -33,6 +34,14 @@ def test_a_table_lies_in_its_layer_with_a_comment_and_a_quality(spark, warehouse
     assert_rows(quality, [("quality", "silver")])
 
 
+def test_a_warehouse_remembers_its_database(spark, tmp_path):
+    Warehouse(spark, str(tmp_path), "market")
+
+    assert Warehouse(spark, str(tmp_path)).database == "market"
+    with pytest.raises(ValueError, match="market"):
+        Warehouse(spark, str(tmp_path), "other")
+
+
 def test_replacing_leaves_running_readers_their_rows(spark, warehouse):
     table = warehouse.table("silver_things")
     first = table.replace(spark.range(2))
@@ -67,6 +76,8 @@ def test_a_label_is_appended_once_also_after_a_rewrite(spark, warehouse):
     table.rewrite(table.read().coalesce(1))
     table.append(spark.range(1), "tuesday")
     assert_rows(in_catalog(table), [[0], [0]])
+    with pytest.raises(ValueError, match="rewritten"):
+        table.read_without("tuesday")
 
     table.replace(spark.range(0))
     assert not table.has("monday")
@@ -82,6 +93,8 @@ def test_upserts_supersede_rows_before_and_after_compaction(spark, warehouse):
         assert_rows(table.read(), expected.items())
         assert_rows(in_catalog(table), expected.items())
     assert len(table.loads()) == 2
+    with pytest.raises(ValueError, match="upserts"):
+        recluster(warehouse.table("gold_things"), ["value"])
 
 
 def test_a_managed_table_of_the_same_name_is_not_dropped(spark, warehouse):
