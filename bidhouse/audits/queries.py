@@ -24,14 +24,21 @@ from bidhouse.sources.warehouse import Warehouse
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every column of the three feeds, as a basis for choosing rules."""
+    """Profile every column of the three feeds, as a basis for choosing rules.
+
+    One row per column, with exact counts of missing, distinct and space-padded values, and the
+    shortest and longest length.
+    """
     data = Datasets(spark, data_dir)
     profiles = {feed: source_data.column_profile(data[f"bronze_{feed}"]) for feed in FEEDS}
     return union_labelled("feed", profiles)
 
 
 def conversion_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each typed column how many raw values silently become null."""
+    """Show for each typed column how many raw values silently become null.
+
+    The commonest failing text often names the cause, such as a new placeholder or format.
+    """
     data = Datasets(spark, data_dir)
     reports = {
         feed: source_data.conversion_failures(data[f"bronze_{feed}"], conversions)
@@ -41,29 +48,44 @@ def conversion_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check every archived source file for a changed header and for short and long records."""
+    """Check every archived source file for a changed header and for short and long records.
+
+    Ingestion fills columns by position, and pads or cuts such records without a word.
+    """
     return source_data.file_audit(read_source_lines(spark, data_dir))
 
 
 def delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how old the transactions in each delivery are."""
+    """Show how old the transactions in each delivery are.
+
+    Rows are counted in bands of age, which tells how far back reports must be restated.
+    """
     return deliveries.lateness(read_deliveries(spark, data_dir, TRANSACTIONS))
 
 
 def delivery_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much of each delivery is new, and how much the source had sent before."""
+    """Show how much of each delivery is new, and how much the source had sent before.
+
+    Silver and the fact keep resent transactions, so these inflate their totals.
+    """
     return _against_exports(spark, data_dir, deliveries.resent_records)
 
 
 def delivery_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the columns of a delivery that lack far more values than in the full export."""
+    """Flag the columns of a delivery that lack far more values than in the full export.
+
+    Most columns have no rule, so a source that stops filling one would go unnoticed.
+    """
     return _against_exports(spark, data_dir, deliveries.missing_value_drift)
 
 
 def quarantine_violation_report(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store both quarantines, then count the stored rows that break each rule."""
+    """Store both quarantines, then count the stored rows that break each rule.
+
+    A row that breaks two rules counts under both, and once in `quarantined_rows`.
+    """
     warehouse = Warehouse(spark, root)
     names = [f"quarantine_{feed}" for feed in rejections.QUARANTINE_RULES]
     side_by_side(spark, [partial(publish, spark, data_dir, name, warehouse.root) for name in names])
@@ -71,12 +93,18 @@ def quarantine_violation_report(
 
 
 def quarantine_review_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Draw a repeatable sample of quarantined transactions for each kind of fault."""
+    """Draw a repeatable sample of quarantined transactions for each kind of fault.
+
+    Fifty rows per fault can be read by hand, and a rare fault is not drowned by a common one.
+    """
     return rejections.review_sample(Datasets(spark, data_dir)["quarantine_transactions"], seed=seed)
 
 
 def rule_pass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for every quality rule the rows that the silver build checks, and those that fail."""
+    """Count for every quality rule the rows that the silver build checks, and those that fail.
+
+    The `action` says whether a failure drops the row or stops the build. This report goes on.
+    """
     data = Datasets(spark, data_dir)
     return rejections.rule_metrics(
         data["bronze_buyers"], data["bronze_transactions"], data["bronze_sales"]
@@ -84,70 +112,106 @@ def rule_pass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_delivery_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each sales delivery a verdict before it is loaded."""
+    """Give each sales delivery a verdict before it is loaded.
+
+    It is `accepted` only if none of its records would stop the sales tables.
+    """
     return rejections.sales_gate(read_deliveries(spark, data_dir, SALES))
 
 
 def daily_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the daily share of rejected transactions, and flag days far above the recent level."""
+    """Track the daily share of rejected transactions, and flag days far above the recent level.
+
+    A day raises an `alert` if its share is more than twice that of the 28 days before it.
+    """
     return rejections.reject_rates(Datasets(spark, data_dir)["bronze_transactions"])
 
 
 def transaction_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every raw transaction: quarantined, lost, orphaned, kept or multiplied."""
+    """Account for every raw transaction: quarantined, lost, orphaned, kept or multiplied.
+
+    One row of counts, which explains why bronze and the fact differ in size.
+    """
     data = Datasets(spark, data_dir)
     return losses.reconciliation(data["bronze_transactions"], data["silver_sales_sellers"])
 
 
 def transactions_lost_in_typing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the transactions that reach neither silver nor quarantine."""
+    """List the transactions that reach neither silver nor quarantine.
+
+    Their amount is present but no number. They are shown as they were sent.
+    """
     return losses.lost_in_typing(Datasets(spark, data_dir)["bronze_transactions"])
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the cleaned transactions that the fact loses because their sale is unknown."""
+    """List the cleaned transactions that the fact loses because their sale is unknown.
+
+    The `reason` tells an unusable sale id from one that the sales feed lacks.
+    """
     data = Datasets(spark, data_dir)
     return losses.orphans(data["silver_transactions"], data["silver_sales_sellers"])
 
 
 def fact_fan_out_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far sales with several sellers inflate the fact's rows and amounts."""
+    """Measure how far sales with several sellers inflate the fact's rows and amounts.
+
+    One row per such sale. Its extra rows and amount are what a total over the fact overstates.
+    """
     data = Datasets(spark, data_dir)
     return losses.fan_out(data["silver_transactions"], data["silver_sales_sellers"])
 
 
 def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the transactions that were sent more than once."""
+    """Find the transactions that were sent more than once.
+
+    Rows are compared after typing, so '5' and '5.0' agree. One row per group, with its `copies`.
+    """
     return consistency.repeats(Datasets(spark, data_dir)["silver_transactions"])
 
 
 def sale_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sales whose transactions disagree about item, opening amount or price."""
+    """Find the sales whose transactions disagree about item, opening amount or price.
+
+    Every transaction repeats these facts about its sale, so some of them must be wrong.
+    """
     return consistency.contradictory_sales(Datasets(spark, data_dir)["silver_transactions"])
 
 
 def sale_overrun_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sales that took offers for longer than their type allows."""
+    """Find the sales that took offers for longer than their type allows.
+
+    Either the type is wrong or some of the offers' times are.
+    """
     data = Datasets(spark, data_dir)
     return consistency.overrun_sales(data["silver_transactions"], data.or_empty("gold_sales"))
 
 
 def star_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check how well each key of the fact resolves to its dimension."""
+    """Check how well each key of the fact resolves to its dimension.
+
+    Per dimension, the fact rows that an inner join would lose, keep once or multiply.
+    """
     data = Datasets(spark, data_dir)
     dimensions = {name: data.or_empty(name) for name in star.FACT_LINKS}
     return star.key_resolution(data["gold_transactions"], dimensions)
 
 
 def unmatched_buyers_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each bidder whom the buyer dimension lacks: misspelt, quarantined or a guest."""
+    """Explain each bidder whom the buyer dimension lacks: misspelt, quarantined or a guest.
+
+    The `offer_count` shows which accounts are most worth mending.
+    """
     data = Datasets(spark, data_dir)
     offers = data["silver_transactions"]
     return star.unmatched_buyers(offers, data["gold_buyers"], data["quarantine_buyers"])
 
 
 def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the dimension keys with several rows, which would multiply facts in a join."""
+    """Find the dimension keys with several rows, which would multiply facts in a join.
+
+    A `version_count` of 1 means mere repeats; a greater one means rows that disagree.
+    """
     data = Datasets(spark, data_dir)
     conflicts = {
         name: star.key_conflicts(data.or_empty(name), key)
@@ -157,7 +221,10 @@ def dimension_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the dimension keys that the deliveries add, or give a further version."""
+    """List the dimension keys that the deliveries add, or give a further version.
+
+    It shows what a refresh would change among items, sellers and buyers before it is run.
+    """
     data = Datasets(spark, data_dir)
     transactions = silver.transactions(read_deliveries(spark, data_dir, TRANSACTIONS))
     delivered = {

@@ -24,14 +24,22 @@ from bidhouse.sources.warehouse import Warehouse
 def sales_refresh_keeps_last_good(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Refresh the sales tables batch by batch, refusing whole any batch that breaks a rule."""
+    """Refresh the sales tables batch by batch, refusing whole any batch that breaks a rule.
+
+    The batches are the export and then each delivery. A refusal is logged with its rule, and
+    readers keep the last good tables. Returns `gold_sales`.
+    """
     data, tables = Datasets(spark, data_dir), SalesTables(Warehouse(spark, root))
     tables.catch_up(data["bronze_sales"], read_deliveries(spark, data_dir, SALES))
     return tables.gold.read() if tables.gold.exists() else data.no_sales()
 
 
 def buyers_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep one current row per buyer."""
+    """Keep one current row per buyer.
+
+    The valid record that was delivered last wins, and `updated_on` is the day of its delivery. A
+    record that breaks a rule is quarantined and changes nothing.
+    """
     buyers = CurrentBuyers(Warehouse(spark, root))
     if not buyers.table.has(EXPORT):
         buyers.start(Datasets(spark, data_dir)["silver_buyers"])
@@ -44,7 +52,11 @@ def buyers_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -
 def quarantine_buyers_release(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Release the quarantined buyers for which a valid version has been delivered."""
+    """Release the quarantined buyers for which a valid version has been delivered.
+
+    The quarantine so holds only what still needs attention. Returns every row that was held, as
+    'released', 'waiting' or, if it can never be matched, 'no_id'.
+    """
     quarantine = BuyerQuarantine(Warehouse(spark, root))
     if not quarantine.held.has(EXPORT):
         quarantine.start(Datasets(spark, data_dir)["quarantine_buyers"])
@@ -53,7 +65,10 @@ def quarantine_buyers_release(
 
 
 def sellers_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep each seller's delivered details as versions with validity dates."""
+    """Keep each seller's delivered details as versions with validity dates.
+
+    A version runs from the delivery that brought a change up to, but not including, the next.
+    """
     history = sellers.SellerHistory(Warehouse(spark, root))
     for records, label in new_deliveries(read_deliveries(spark, data_dir, SALES), history.table):
         history.merge(records, label)
@@ -61,7 +76,10 @@ def sellers_history(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def items_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep one current name and description per item."""
+    """Keep one current name and description per item.
+
+    They come from the item's latest transaction, so a late delivery cannot undo newer values.
+    """
     items = CurrentItems(Warehouse(spark, root))
     if not items.table.has(EXPORT):
         items.start(Datasets(spark, data_dir)["silver_transactions"])
@@ -72,7 +90,11 @@ def items_upsert(spark: SparkSession, data_dir: str, root: str | None = None) ->
 
 
 def fact_incremental_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Extend the stored fact table with each delivery of transactions and sales."""
+    """Extend the stored fact table with each delivery of transactions and sales.
+
+    It equals a rebuild from all that was received, but only new rows are written: transactions wait
+    for their sale, and a sale's new seller gets its earlier transactions.
+    """
     loader = FactLoader(Warehouse(spark, root))
     if not loader.fact.has(EXPORT):
         data = Datasets(spark, data_dir)
@@ -86,7 +108,10 @@ def fact_incremental_load(spark: SparkSession, data_dir: str, root: str | None =
 def daily_totals_restatement(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Keep the daily totals right, restating only the days that a delivery touches."""
+    """Keep the daily totals right, restating only the days that a delivery touches.
+
+    No transaction is too late. Each day says how often it was revised, and when last.
+    """
     totals = DailyTotals(Warehouse(spark, root))
     if not totals.table.has(EXPORT):
         totals.start(Datasets(spark, data_dir)["silver_transactions"])
@@ -97,7 +122,11 @@ def daily_totals_restatement(
 
 
 def fact_seller_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each delivered transaction the details that its sellers had on its day."""
+    """Give each delivered transaction the details that its sellers had on its day.
+
+    One row per transaction record and seller. The details are null before a seller's first version,
+    and for a transaction without a date.
+    """
     sales = read_deliveries(spark, data_dir, SALES)
     all_sales = Datasets(spark, data_dir)["bronze_sales"].union(sales.select(*SALES.columns))
     records = silver.transactions(read_deliveries(spark, data_dir, TRANSACTIONS), ["record_id"])

@@ -19,27 +19,44 @@ CUTOFF = date(2024, 3, 1)
 
 
 def closing_price_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Predict the closing price of each sale that began on or after `cutoff`."""
+    """Predict the closing price of each sale that began on or after `cutoff`.
+
+    Earlier sales train. Of the others only item and opening amount are used, and the `actual_price`
+    is given for comparison.
+    """
     return predict_closing_prices(Datasets(spark, data_dir)["silver_transactions"], cutoff)
 
 
 def buyer_return_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Predict which buyers make another offer in the three months from `cutoff`."""
+    """Predict which buyers make another offer in the three months from `cutoff`.
+
+    One row per earlier buyer, with the `probability` and whether they `returned`.
+    """
     return predict_returns(Datasets(spark, data_dir)["silver_transactions"], cutoff)
 
 
 def buyer_segments(spark: SparkSession, data_dir: str, as_of: date = EXPORT_DATE) -> DataFrame:
-    """Divide buyers into five segments by how recently, how often and how high they bid."""
+    """Divide buyers into five segments by how recently, how often and how high they bid.
+
+    One row per buyer, with the three figures. The segments' numbers carry no order.
+    """
     return segment_buyers(Datasets(spark, data_dir)["silver_transactions"], as_of)
 
 
 def item_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """Recommend ten new items to each buyer, from the offers before `cutoff`."""
+    """Recommend ten new items to each buyer, from the offers before `cutoff`.
+
+    They are the items most wanted by buyers of similar taste, with the best in `place` 1.
+    """
     return recommend_items(Datasets(spark, data_dir)["silver_transactions"], cutoff)
 
 
 def suspicious_buyer_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score buyers by how unusual their bidding is, to find automatic bidders and price pushers."""
+    """Score buyers by how unusual their bidding is, to find automatic bidders and price pushers.
+
+    One row per bidder, with the signals behind the `score`. A `pattern` other than 'ordinary' is a
+    reason to look closer, not a finding.
+    """
     data = Datasets(spark, data_dir)
     transactions = data["silver_transactions"]
     return score_buyers(transactions, data["silver_sales_sellers"], data["gold_buyers"])

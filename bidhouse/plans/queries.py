@@ -22,44 +22,71 @@ log = logging.getLogger(__name__)
 
 
 def quarantine_buyers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Set aside the buyer rows that break a quality rule."""
+    """Set aside the buyer rows that break a quality rule.
+
+    Rows stay as they came, so that the source can be asked to mend them. Together with
+    `silver_buyers` they are exactly the input.
+    """
     return publish(spark, data_dir, "quarantine_buyers", root)
 
 
 def quarantine_transactions(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Set aside the raw transactions that lack an amount or a buyer."""
+    """Set aside the raw transactions that lack an amount or a buyer.
+
+    The rules see the text as it was sent, so an amount such as 'n/a' counts as present.
+    """
     return publish(spark, data_dir, "quarantine_transactions", root)
 
 
 def silver_buyers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep the buyer rows that pass every quality rule."""
+    """Keep the buyer rows that pass every quality rule.
+
+    All columns stay text. Repeated rows and repeated ids stay too.
+    """
     return publish(spark, data_dir, "silver_buyers", root)
 
 
 def silver_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Type the distinct sales. If one breaks a rule, publish nothing and return no rows."""
+    """Type the distinct sales. If one breaks a rule, publish nothing and return no rows.
+
+    `sales_days` is the first number in `sales_type`. A sale without a usable id or a type points to
+    a broken export, so the last good table is kept and the broken rule is logged.
+    """
     return _publish_sales(spark, data_dir, "silver_sales", root)
 
 
 def silver_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Type the transactions, and keep those with a usable amount and a buyer."""
+    """Type the transactions, and keep those with a usable amount and a buyer.
+
+    Any other value that does not convert becomes null and its row stays. So do repeated rows.
+    """
     return publish(spark, data_dir, "silver_transactions", root)
 
 
 def silver_sales_sellers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Build the bridge between sales and their sellers."""
+    """Build the bridge between sales and their sellers.
+
+    Transactions name only their sale, so this is where the fact gets its sellers. One row per
+    distinct pair of converted ids, nulls included.
+    """
     return publish(spark, data_dir, "silver_sales_sellers", root)
 
 
 def silver_sellers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Extract the distinct seller records from the sales feed."""
+    """Extract the distinct seller records from the sales feed.
+
+    There is no feed of sellers. One whose details changed has a row for each variant.
+    """
     return publish(spark, data_dir, "silver_sellers", root)
 
 
 def gold_items(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the item dimension."""
+    """Publish the item dimension.
+
+    One row per distinct id, name and description in the silver transactions.
+    """
     return publish(spark, data_dir, "gold_items", root)
 
 
@@ -69,7 +96,10 @@ def gold_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
 
 def gold_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the fact table: every cleaned transaction with the sellers of its sale."""
+    """Publish the fact table: every cleaned transaction with the sellers of its sale.
+
+    A sale with two sellers gives each of its transactions twice. An unknown sale gives none.
+    """
     return publish(spark, data_dir, "gold_transactions", root)
 
 
@@ -86,7 +116,11 @@ def gold_sellers(spark: SparkSession, data_dir: str, root: str | None = None) ->
 def rule_set_split(
     spark: SparkSession, data_dir: str, root: str | None = None, rules: RuleSet | None = None
 ) -> DataFrame:
-    """Screen the silver transactions by your own rules, and return the quarantined ones."""
+    """Screen the silver transactions by your own rules, and return the quarantined ones.
+
+    Passing and quarantined rows go to two tables, and `broken_rules` says why a row was held. By
+    default an offer must be positive and lie between the opening amount and the price.
+    """
     offers = Datasets(spark, data_dir)["silver_transactions"].select(
         "sales_id", "transactioner", "transaction", "open_transaction", "price", "datetime"
     )
@@ -97,7 +131,10 @@ def rule_set_split(
 def transactions_amount_repair(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Recover the transactions that silver loses to a dollar sign or a decimal comma."""
+    """Recover the transactions that silver loses to a dollar sign or a decimal comma.
+
+    They are stored in the silver columns, after the `sent_amount`, and apart from silver itself.
+    """
     rows = cleansing.repaired_transactions(Datasets(spark, data_dir)["bronze_transactions"])
     comment = "Transactions whose amount had to be mended"
     table = Warehouse(spark, root).table("silver_transactions_repaired", comment)
@@ -105,14 +142,21 @@ def transactions_amount_repair(
 
 
 def sellers_consolidated(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish one row per seller, with the details that the sales feed gives most often."""
+    """Publish one row per seller, with the details that the sales feed gives most often.
+
+    Unlike `gold_sellers`, it can be joined to the fact without multiplying rows.
+    """
     rows = cleansing.consolidated_sellers(Datasets(spark, data_dir)["bronze_sales"])
     table = Warehouse(spark, root).table("gold_sellers_consolidated", "One row per seller")
     return table.replace(rows)
 
 
 def fact_cluster_by_date(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Store the fact table, rewrite it clustered by date, and describe each date's rows."""
+    """Store the fact table, rewrite it clustered by date, and describe each date's rows.
+
+    A filter on dates then reads few files. The description comes from the rewritten table: per
+    date, its rows, its sales and its first and last time.
+    """
     table = DATASETS["gold_transactions"].table(Warehouse(spark, root))
     table.replace(Datasets(spark, data_dir).derive("gold_transactions"))
     return (

@@ -20,6 +20,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 TRACKED_VALUES = 6000
 # How many tasks' sketches one task merges, before the final merge.
 MERGE_FAN_IN = 512
+# One task merges all of a month's sketches, so no more than this many tasks make them.
+MAX_SKETCHING_TASKS = 16_384
 
 
 def monthly_buyer_sketches(transactions: DataFrame) -> DataFrame:
@@ -85,4 +87,5 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
 
 def _by_month(transactions: DataFrame) -> DataFrame:
     dated = transactions.where(F.col("date_transaction").isNotNull())
-    return dated.withColumn("month_start", month_start("date_transaction"))
+    months = dated.withColumn("month_start", month_start("date_transaction"))
+    return months.coalesce(MAX_SKETCHING_TASKS)

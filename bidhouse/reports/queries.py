@@ -14,7 +14,10 @@ from bidhouse.sources.warehouse import Warehouse
 
 
 def fact_wide_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the fact with labels from all five dimensions as one reporting table."""
+    """Publish the fact with labels from all five dimensions as one reporting table.
+
+    It has exactly the fact's rows: of several labels for one key, the smallest is taken.
+    """
     data = Datasets(spark, data_dir)
     wide = labels.wide_fact(
         data["gold_transactions"],
@@ -29,7 +32,10 @@ def fact_wide_table(spark: SparkSession, data_dir: str, root: str | None = None)
 
 
 def daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every calendar day's activity, with seven-day and year-to-date amounts."""
+    """Report every calendar day's activity, with seven-day and year-to-date amounts.
+
+    Quiet days are listed with zeros, so that charts and moving sums have no holes.
+    """
     data = Datasets(spark, data_dir)
     return activity.per_day(data["gold_transactions"], data["dim_calendar"])
 
@@ -43,98 +49,148 @@ def calendar_usage(
 
 
 def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the fact by month, quarter, year and overall."""
+    """Total the fact by month, quarter, year and overall.
+
+    Sales and buyers are counted exactly at each level, since distinct counts do not add up.
+    """
     data = Datasets(spark, data_dir)
     return activity.per_period(data["gold_transactions"], data["dim_calendar"])
 
 
 def weekday_hour_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-tabulate the fact by hour of the day and day of the week."""
+    """Cross-tabulate the fact by hour of the day and day of the week.
+
+    24 rows of UTC hours and a column per weekday, which show when the marketplace is busy.
+    """
     data = Datasets(spark, data_dir)
     return activity.per_weekday_and_hour(data["gold_transactions"], data["dim_calendar"])
 
 
 def active_sales_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count for each calendar day the sales under way, starting and ending."""
+    """Count for each calendar day the sales under way, starting and ending.
+
+    The feeds do not say when a sale runs, so it lasts from its first offer to its last.
+    """
     data = Datasets(spark, data_dir)
     return activity.sales_under_way(data["gold_transactions"], data["dim_calendar"])
 
 
 def sale_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each sale: its offers, bidders, winner and winning amount."""
+    """Summarise each sale: its offers, bidders, winner and winning amount.
+
+    The highest finite offer wins; of equal ones the earliest. Revenue is reported from this.
+    """
     return sales.outcomes(Datasets(spark, data_dir)["silver_transactions"])
 
 
 def sale_price_progression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every offer the best amount before it, and whether it took the lead."""
+    """Show for every offer the best amount before it, and whether it took the lead.
+
+    Offers made at the same moment do not see each other.
+    """
     return sales.price_progression(Datasets(spark, data_dir)["silver_transactions"])
 
 
 def sale_length_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare sales by their length in days."""
+    """Compare sales by their length in days.
+
+    Per length: how many sell, their mean number of offers and the exact median winning amount.
+    """
     data = Datasets(spark, data_dir)
     outcomes = sales.outcomes(data["silver_transactions"])
     return sales.performance_by_length(data.or_empty("gold_sales"), outcomes)
 
 
 def seller_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each seller's monthly revenue beside that of the month before."""
+    """Report each seller's monthly revenue beside that of the month before.
+
+    A sale's winning amount counts in the month of its last offer, in full for each seller.
+    """
     data = Datasets(spark, data_dir)
     outcomes = sales.outcomes(data["silver_transactions"])
     return sellers.monthly_revenue(outcomes, data["silver_sales_sellers"])
 
 
 def seller_sell_through(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per seller how many listed sales drew a transaction."""
+    """Show per seller how many listed sales drew a transaction.
+
+    Sales without any are missing from the fact, so they are counted from the bridge.
+    """
     data = Datasets(spark, data_dir)
     return sellers.sell_through(data["silver_transactions"], data["silver_sales_sellers"])
 
 
 def top_items_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten items that drew the most buyers in each quarter."""
+    """Rank the ten items that drew the most buyers in each quarter.
+
+    Distinct buyers count, not offers, so that one eager bidder cannot lift an item.
+    """
     data = Datasets(spark, data_dir)
     fact = data["gold_transactions"]
     return items.top_per_quarter(fact, data["gold_items"], data["dim_calendar"])
 
 
 def item_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each item's range and quartiles of closing prices."""
+    """Give each item's range and quartiles of closing prices.
+
+    A sale counts once, at its greatest price, however many offers it had. Quartiles are exact.
+    """
     return items.price_statistics(Datasets(spark, data_dir)["silver_transactions"])
 
 
 def buyer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each registered buyer's offers, wins and spending."""
+    """Summarise each registered buyer's offers, wins and spending.
+
+    One row per username of the buyer dimension, with zeros for one that never made an offer.
+    """
     data = Datasets(spark, data_dir)
     transactions = data["silver_transactions"]
     return buyers.value_summary(data["gold_buyers"], transactions, sales.outcomes(transactions))
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of each month's new buyers is active in later months."""
+    """Show what share of each month's new buyers is active in later months.
+
+    A buyer belongs to the month of their first fact row, whether registered or not.
+    """
     data = Datasets(spark, data_dir)
     return buyers.cohort_retention(data["gold_transactions"], data["dim_calendar"])
 
 
 def buyer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each buyer's offers into sessions that a pause of over 30 minutes ends."""
+    """Group each buyer's offers into sessions that a pause of over 30 minutes ends.
+
+    One row per session, with its first and last time and its numbers of offers and sales.
+    """
     return buyers.activity_sessions(Datasets(spark, data_dir)["silver_transactions"])
 
 
 def seller_self_dealing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sellers who bid in their own sales."""
+    """Find the sellers who bid in their own sales.
+
+    That can drive up prices. A bidder matches by the seller's username or by an account with the
+    seller's email, ignoring case and outer spaces.
+    """
     data = Datasets(spark, data_dir)
     fact = data["gold_transactions"]
     return traders.self_dealing(fact, data["gold_sellers"], data["gold_buyers"])
 
 
 def account_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the buyer and seller accounts that belong to one person."""
+    """Group the buyer and seller accounts that belong to one person.
+
+    Accounts belong together if any chain of shared emails or usernames links them. One row per
+    account, with the smallest account of its group as `group_id`.
+    """
     data = Datasets(spark, data_dir)
     return traders.identity_groups(data["gold_buyers"], data["gold_sellers"])
 
 
 def trader_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score traders by the demand that flows to them, also through buyers who sell."""
+    """Score traders by the demand that flows to them, also through buyers who sell.
+
+    The scores are PageRank after 20 steps, with each offer a vote for the seller, and sum to 1.
+    """
     data = Datasets(spark, data_dir)
     return traders.influence(data["gold_transactions"], data["gold_sellers"])
 
@@ -142,18 +198,27 @@ def trader_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_buyers(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Store a sketch of each month's buyers, and estimate months, years and all time from them."""
+    """Store a sketch of each month's buyers, and estimate months, years and all time from them.
+
+    Any longer period is answered without reading transactions again, to about 1%.
+    """
     sketches = estimates.monthly_buyer_sketches(Datasets(spark, data_dir)["silver_transactions"])
     table = Warehouse(spark, root).table("gold_buyer_sketches", "A sketch of each month's buyers")
     return estimates.distinct_buyers(table.replace(sketches))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each month's median and upper quantiles of the amounts offered."""
+    """Estimate each month's median and upper quantiles of the amounts offered.
+
+    They show drift and give limits for outliers. Each is an amount that was offered.
+    """
     return estimates.amount_quantiles(Datasets(spark, data_dir)["silver_transactions"])
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sales, items and buyers with about 0.5% or more of all transactions."""
+    """Find the sales, items and buyers with about 0.5% or more of all transactions.
+
+    These are the keys that overload a task in a plain join or window. Counts are estimates.
+    """
     transactions = Datasets(spark, data_dir)["silver_transactions"]
     return estimates.frequent_values(transactions, ["sales_id", "item_id", "transactioner"])

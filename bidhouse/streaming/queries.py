@@ -21,7 +21,10 @@ from bidhouse.streaming.runner import into_table, stream_deliveries, stream_expo
 def stream_transactions_split(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Route delivered transactions to silver or the quarantine, and list where each went."""
+    """Route delivered transactions to silver or the quarantine, and list where each went.
+
+    The rules are those of the batch layers: an amount that is no number goes to neither.
+    """
     warehouse = Warehouse(spark, root)
     deliveries = stream_deliveries(spark, data_dir, TRANSACTIONS)
     layers.validate_transactions(deliveries, warehouse).drain()
@@ -37,7 +40,10 @@ def stream_transactions_split(
 def stream_gold_transactions(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
-    """Feed the fact table with arriving transactions, storing the bridge first if need be."""
+    """Feed the fact table with arriving transactions, storing the bridge first if need be.
+
+    A transaction whose sale is not in the bridge when it arrives gives no row.
+    """
     warehouse = Warehouse(spark, root)
     if not warehouse.table("silver_sales_sellers").exists():
         publish(spark, data_dir, "silver_sales_sellers", warehouse.root)
@@ -46,7 +52,10 @@ def stream_gold_transactions(
 
 
 def stream_drop_resent(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Pass on each delivered transaction once, however often and late it is sent again."""
+    """Pass on each delivered transaction once, however often and late it is sent again.
+
+    Records are the same if their typed values are, whatever their `record_id`.
+    """
     warehouse = Warehouse(spark, root)
     table = warehouse.table("silver_transactions_distinct", "Each delivered transaction once")
     transactions = silver.transactions(stream_deliveries(spark, data_dir, TRANSACTIONS))
@@ -55,7 +64,10 @@ def stream_drop_resent(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def stream_hourly_totals(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Maintain totals per hour of event time while transactions arrive out of order."""
+    """Maintain totals per hour of event time while transactions arrive out of order.
+
+    A late row still counts in its own hour, and only the hours that change are written.
+    """
     warehouse = Warehouse(spark, root)
     table = warehouse.keyed_table("gold_hourly_totals", ["hour_start"], "Totals per UTC hour")
     transactions = silver.transactions(stream_export(spark, data_dir, TRANSACTIONS))
@@ -64,7 +76,10 @@ def stream_hourly_totals(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def stream_sale_leader(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Keep a live table of each sale's leading offer."""
+    """Keep a live table of each sale's leading offer.
+
+    No sale expires, so a late offer can still take the lead.
+    """
     warehouse = Warehouse(spark, root)
     table = warehouse.keyed_table("gold_sale_leaders", ["sales_id"], "Each sale's leading offer")
     transactions = silver.transactions(stream_deliveries(spark, data_dir, TRANSACTIONS))
@@ -73,7 +88,11 @@ def stream_sale_leader(spark: SparkSession, data_dir: str, root: str | None = No
 
 
 def stream_two_feed_fact(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Match delivered transactions with the sales delivered up to 28 days before or after."""
+    """Match delivered transactions with the sales delivered up to 28 days before or after.
+
+    Either may come first. One row per transaction record and seller, however often the sale is
+    sent.
+    """
     matcher = FeedMatcher(Warehouse(spark, root))
     transactions = stream_deliveries(spark, data_dir, TRANSACTIONS)
     matcher.job(transactions, stream_deliveries(spark, data_dir, SALES)).drain()
