@@ -88,7 +88,7 @@ def quarantine_violation_report(
     """
     warehouse = Warehouse(spark, root)
     names = [f"quarantine_{feed}" for feed in rejections.QUARANTINE_RULES]
-    side_by_side(spark, [partial(publish, spark, data_dir, name, warehouse.root) for name in names])
+    side_by_side(spark, [partial(publish, warehouse, data_dir, name) for name in names])
     return rejections.quarantine_violations(warehouse)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 from bidhouse.audits.rejections import quarantine_violations
 from bidhouse.audits.source_data import source_folder_audit
 from bidhouse.jobs import JOBS
+from bidhouse.operators.rules import BrokenRule, RuleSet
 from bidhouse.plans.bronze import CsvSource, export_csv, ingest
 from bidhouse.plans.calendar import publish_calendar
 from bidhouse.plans.datasets import DATASETS, attach
@@ -23,7 +25,10 @@ from bidhouse.sources.feeds import FEEDS
 from bidhouse.sources.warehouse import LAYERS, SOURCE_LAYER, Warehouse
 from bidhouse.streaming.layers import pick_up_files
 
+log = logging.getLogger("bidhouse")
+
 DIALECTS = {"source": SOURCE_DIALECT, "lossless": LOSSLESS_DIALECT}
+JOB_OPTIONS = ("root", "as_of", "cutoff", "seed", "rules")
 PREVIEW_ROWS = 40
 EXIT_REFUSED = 3
 
@@ -31,8 +36,13 @@ EXIT_REFUSED = 3
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    log.setLevel(logging.INFO)
     try:
         return options.command(options) or 0
+    except BrokenRule as refusal:
+        log.error("nothing is published: %s", refusal)
+        return EXIT_REFUSED
     except (FileExistsError, FileNotFoundError) as error:
         raise SystemExit(str(error)) from error
 
@@ -97,10 +107,15 @@ def _sql(options: Namespace) -> None:
 def _run(options: Namespace) -> None:
     """Run a job on a folder of feed exports or on a warehouse."""
     job = JOBS[options.job]
-    if options.root and "root" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{options.job} keeps no table; use --output to store its result")
-    target = {"root": options.root} if options.root else {}
-    _deliver(job(build_session(), options.data_dir, **target), options)
+    parameters = inspect.signature(job).parameters
+    given = {name: value for name in JOB_OPTIONS if (value := getattr(options, name)) is not None}
+    if unknown := given.keys() - parameters.keys():
+        raise SystemExit(f"{options.job} takes no {', '.join(sorted(unknown))}")
+    if "rules" in given:
+        given["rules"] = RuleSet(dict(given["rules"]))
+    if "strict" in parameters:
+        given["strict"] = True
+    _deliver(job(build_session(), options.data_dir, **given), options)
 
 
 def _jobs(options: Namespace) -> None:
@@ -161,5 +176,9 @@ def _parser() -> ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="job")
     run.add_argument("data_dir")
     run.add_argument("--root", help="the warehouse in which the job keeps its tables")
+    run.add_argument("--as-of", type=date.fromisoformat, help="the day that counts as today")
+    run.add_argument("--cutoff", type=date.fromisoformat, help="a model learns from earlier days")
+    run.add_argument("--seed", type=int, help="decides which sample is drawn")
+    run.add_argument("--rule", dest="rules", action="append", nargs=2, metavar=("NAME", "SQL"))
     command("jobs", _jobs)
     return parser

@@ -132,10 +132,10 @@ class Datasets:
         return silver.typed_sales(self["bronze_sales"]).limit(0)
 
 
-def publish(spark: SparkSession, data_dir: str, name: str, root: str | None = None) -> DataFrame:
+def publish(warehouse: Warehouse, data_dir: str, name: str) -> DataFrame:
     """Build the named dataset and replace its table. `BrokenRule` leaves the table untouched."""
-    rows = Datasets(spark, data_dir).derive(name)
-    return DATASETS[name].table(Warehouse(spark, root)).replace(rows)
+    rows = Datasets(warehouse.spark, data_dir).derive(name)
+    return DATASETS[name].table(warehouse).replace(rows)
 
 
 def attach(warehouse: Warehouse) -> list[str]:

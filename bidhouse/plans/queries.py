@@ -27,7 +27,7 @@ def quarantine_buyers(spark: SparkSession, data_dir: str, root: str | None = Non
     Rows stay as they came, so that the source can be asked to mend them. Together with
     `silver_buyers` they are exactly the input.
     """
-    return publish(spark, data_dir, "quarantine_buyers", root)
+    return publish(Warehouse(spark, root), data_dir, "quarantine_buyers")
 
 
 def quarantine_transactions(
@@ -37,7 +37,7 @@ def quarantine_transactions(
 
     The rules see the text as it was sent, so an amount such as 'n/a' counts as present.
     """
-    return publish(spark, data_dir, "quarantine_transactions", root)
+    return publish(Warehouse(spark, root), data_dir, "quarantine_transactions")
 
 
 def silver_buyers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -45,16 +45,19 @@ def silver_buyers(spark: SparkSession, data_dir: str, root: str | None = None) -
 
     All columns stay text. Repeated rows and repeated ids stay too.
     """
-    return publish(spark, data_dir, "silver_buyers", root)
+    return publish(Warehouse(spark, root), data_dir, "silver_buyers")
 
 
-def silver_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def silver_sales(
+    spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Type the distinct sales. If one breaks a rule, publish nothing and return no rows.
 
     `sales_days` is the first number in `sales_type`. A sale without a usable id or a type points to
-    a broken export, so the last good table is kept and the broken rule is logged.
+    a broken export, so the last good table is kept and the broken rule is logged. With
+    `strict` it is raised as `BrokenRule` instead.
     """
-    return _publish_sales(spark, data_dir, "silver_sales", root)
+    return _publish_sales(Warehouse(spark, root), data_dir, "silver_sales", strict)
 
 
 def silver_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -62,7 +65,7 @@ def silver_transactions(spark: SparkSession, data_dir: str, root: str | None = N
 
     Any other value that does not convert becomes null and its row stays. So do repeated rows.
     """
-    return publish(spark, data_dir, "silver_transactions", root)
+    return publish(Warehouse(spark, root), data_dir, "silver_transactions")
 
 
 def silver_sales_sellers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -71,7 +74,7 @@ def silver_sales_sellers(spark: SparkSession, data_dir: str, root: str | None =
     Transactions name only their sale, so this is where the fact gets its sellers. One row per
     distinct pair of converted ids, nulls included.
     """
-    return publish(spark, data_dir, "silver_sales_sellers", root)
+    return publish(Warehouse(spark, root), data_dir, "silver_sales_sellers")
 
 
 def silver_sellers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -79,7 +82,7 @@ def silver_sellers(spark: SparkSession, data_dir: str, root: str | None = None)
 
     There is no feed of sellers. One whose details changed has a row for each variant.
     """
-    return publish(spark, data_dir, "silver_sellers", root)
+    return publish(Warehouse(spark, root), data_dir, "silver_sellers")
 
 
 def gold_items(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -87,12 +90,14 @@ def gold_items(spark: SparkSession, data_dir: str, root: str | None = None) -> D
 
     One row per distinct id, name and description in the silver transactions.
     """
-    return publish(spark, data_dir, "gold_items", root)
+    return publish(Warehouse(spark, root), data_dir, "gold_items")
 
 
-def gold_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def gold_sales(
+    spark: SparkSession, data_dir: str, root: str | None = None, strict: bool = False
+) -> DataFrame:
     """Publish the sale dimension. If silver is refused, publish nothing and return no rows."""
-    return _publish_sales(spark, data_dir, "gold_sales", root)
+    return _publish_sales(Warehouse(spark, root), data_dir, "gold_sales", strict)
 
 
 def gold_transactions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -100,17 +105,17 @@ def gold_transactions(spark: SparkSession, data_dir: str, root: str | None = Non
 
     A sale with two sellers gives each of its transactions twice. An unknown sale gives none.
     """
-    return publish(spark, data_dir, "gold_transactions", root)
+    return publish(Warehouse(spark, root), data_dir, "gold_transactions")
 
 
 def gold_buyers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the buyer dimension."""
-    return publish(spark, data_dir, "gold_buyers", root)
+    return publish(Warehouse(spark, root), data_dir, "gold_buyers")
 
 
 def gold_sellers(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the seller dimension."""
-    return publish(spark, data_dir, "gold_sellers", root)
+    return publish(Warehouse(spark, root), data_dir, "gold_sellers")
 
 
 def rule_set_split(
@@ -171,9 +176,11 @@ def fact_cluster_by_date(spark: SparkSession, data_dir: str, root: str | None =
     )
 
 
-def _publish_sales(spark: SparkSession, data_dir: str, name: str, root: str | None) -> DataFrame:
+def _publish_sales(warehouse: Warehouse, data_dir: str, name: str, strict: bool) -> DataFrame:
     try:
-        return publish(spark, data_dir, name, root)
+        return publish(warehouse, data_dir, name)
     except BrokenRule as refusal:
+        if strict:
+            raise
         log.warning("%s is refused: %s", name, refusal)
-        return Datasets(spark, data_dir).no_sales()
+        return Datasets(warehouse.spark, data_dir).no_sales()

@@ -8,6 +8,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 
+def has_metastore(spark: SparkSession) -> bool:
+    """Whether the session's catalog outlasts the application."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
 def quoted(name: str) -> str:
     """A name as a Spark identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
@@ -17,7 +22,7 @@ def quoted(name: str) -> str:
 class CatalogEntry:
     """A table's name in the catalog, its comment, and the layer shown as its `quality` property."""
 
-    database: str
+    database: str | None
     database_folder: str
     name: str
     comment: str

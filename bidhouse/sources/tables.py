@@ -13,6 +13,7 @@ which is how a restarted job knows what it has done. One job at a time may write
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -25,6 +26,8 @@ from pyspark.sql.types import StructType
 from bidhouse.sources.catalog import CatalogEntry
 from bidhouse.sources.files import Files
 
+log = logging.getLogger(__name__)
+
 LOAD_COLUMN = "_load"
 REWRITTEN = "rewritten"
 
@@ -53,7 +56,7 @@ class Load:
 
 
 class Table:
-    """The table stored in `folder`. With an `entry`, writes also publish it in the catalog."""
+    """The table stored in `folder`. Writes also publish it if its `entry` names a database."""
 
     def __init__(self, spark: SparkSession, folder: str, entry: CatalogEntry | None = None) -> None:
         self.spark = spark
@@ -128,7 +131,7 @@ class Table:
 
     def register(self) -> None:
         """Point the catalog entry at the current version."""
-        if not self.entry:
+        if not (self.entry and self.entry.database):
             return
         newest = self.loads()[-1]
         target = (newest.version_folder, self._schema(newest))
@@ -152,6 +155,7 @@ class Table:
         return loads
 
     def _write(self, rows: DataFrame, load: Load, folder: str) -> None:
+        log.info("writing %s", load.folder)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
         self._known_schema = (load, rows.schema.toNullable())
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from bidhouse.sources.catalog import CatalogEntry, NewestRowsEntry
+from bidhouse.sources.catalog import CatalogEntry, NewestRowsEntry, has_metastore
 from bidhouse.sources.files import Files
 from bidhouse.sources.scratch import scratch_folder
 from bidhouse.sources.tables import LOAD_COLUMN, KeyedTable, SparseTable, Table
@@ -28,19 +28,19 @@ def split_name(name: str) -> tuple[str, str]:
 class Warehouse:
     """A root location and the catalog database in which its tables are published.
 
-    Without a `root` the warehouse lies in scratch space and lasts as long as the application.
     It remembers the first `database` it is given. Until then it has one named after its root, so
-    that two warehouses never collide.
+    that two warehouses never collide. Without a `root` it lies in scratch space and lasts as long
+    as the application, so it stays out of any catalog that would last longer.
     """
 
     def __init__(
         self, spark: SparkSession, root: str | None = None, database: str | None = None
     ) -> None:
-        root = root or scratch_folder(spark)
+        location = root or scratch_folder(spark)
         self.spark = spark
-        self.files = Files(spark, root)
-        self.root = self.files.qualified(root)
-        self.database = self._database(database)
+        self.files = Files(spark, location)
+        self.root = self.files.qualified(location)
+        self.database = None if not root and has_metastore(spark) else self._database(database)
         self._database_folder = f"{self.root}/catalog"
 
     def folder(self, layer: str, subject: str) -> str:

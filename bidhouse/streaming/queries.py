@@ -46,7 +46,7 @@ def stream_gold_transactions(
     """
     warehouse = Warehouse(spark, root)
     if not warehouse.table("silver_sales_sellers").exists():
-        publish(spark, data_dir, "silver_sales_sellers", warehouse.root)
+        publish(warehouse, data_dir, "silver_sales_sellers")
     layers.feed_fact(stream_export(spark, data_dir, TRANSACTIONS), warehouse).drain()
     return warehouse.table("gold_transactions").read()
 

@@ -1,6 +1,7 @@
 """The command line, run in the tests' own session."""
 
 from itertools import count
+from pathlib import Path
 
 import pytest
 
@@ -44,6 +45,14 @@ def test_building_and_inspecting_a_warehouse(root, result_of):
 def test_a_refused_table_shows_in_the_exit_status(root, tmp_path):
     write_file(tmp_path / "source/sales/more.csv", "salesid,sales_type", "S-1,Direct")
     assert main(["refresh", root, "--feeds", "sales"]) == EXIT_REFUSED
+    assert main(["run", "silver_sales", root]) == EXIT_REFUSED
+
+
+def test_a_job_takes_rules_from_the_command_line(root, result_of):
+    result_of("ingest", root, "transactions")
+    rules = ["--rule", "high", "transaction > 5", "--rule", "dated", "datetime IS NOT NULL"]
+    held = result_of("run", "rule_set_split", root, *rules)
+    assert_rows(held.select("sales_id", "broken_rules"), [(404, "dated,high")])
 
 
 def test_auditing_and_ingesting_source_files(root, tmp_path, result_of):
@@ -80,7 +89,7 @@ def test_watching_takes_each_file_once(root, tmp_path, warehouse):
 def test_mistakes_end_in_a_message(root):
     with pytest.raises(SystemExit, match="run refresh first"):
         main(["sql", root, "SELECT 1"])
-    with pytest.raises(SystemExit, match="keeps no table"):
+    with pytest.raises(SystemExit, match="takes no root"):
         main(["run", "sale_outcomes", root, "--root", root])
 
 
@@ -89,3 +98,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [line.split()[0] for line in lines] == list(JOBS)
     assert all(line.endswith(".") for line in lines)
+
+
+def test_the_guide_names_every_job():
+    guide = Path(__file__).parents[1].joinpath("README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"| `{name}` |" not in guide] == []

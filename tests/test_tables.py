@@ -42,6 +42,14 @@ def test_a_warehouse_remembers_its_database(spark, tmp_path):
         Warehouse(spark, str(tmp_path), "other")
 
 
+def test_scratch_tables_stay_out_of_a_lasting_catalog(spark, monkeypatch):
+    monkeypatch.setattr("bidhouse.sources.warehouse.has_metastore", lambda session: True)
+    databases = spark.sql("SHOW DATABASES").count()
+
+    assert_rows(Warehouse(spark).table("silver_things").replace(spark.range(1)), [[0]])
+    assert spark.sql("SHOW DATABASES").count() == databases
+
+
 def test_replacing_leaves_running_readers_their_rows(spark, warehouse):
     table = warehouse.table("silver_things")
     first = table.replace(spark.range(2))
