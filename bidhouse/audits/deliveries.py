@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from bidhouse.functions.fingerprints import fingerprint
 from bidhouse.operators.joins import skew_join
 from bidhouse.plans import silver
 from bidhouse.sources.scratch import materialize
@@ -32,9 +33,9 @@ def resent_records(export: DataFrame, deliveries: DataFrame) -> DataFrame:
     """Per delivery of one feed: the records that are new, and where the others first came.
 
     Records are the same if equal in every column of the export. The four counts add up to the
-    delivery's rows. While the deliveries are small, the export is scanned but not shuffled.
+    delivery's rows. Of the export, only fingerprints are ever shuffled.
     """
-    record = F.struct(*export.columns).alias("record")
+    record = fingerprint(export).alias("record")
     delivered = materialize(deliveries.groupBy(record, "delivered_on").count())
     exported = skew_join(export.select(record), delivered.select("record"), ["record"], "left_semi")
     first_day = F.min("delivered_on").over(Window.partitionBy("record"))

@@ -49,7 +49,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _refresh(options: Namespace) -> int:
     """Rebuild the bronze, quarantine, silver and gold tables from the CSV source folders."""
-    source = CsvSource(SOURCE_LAYER, DIALECTS[options.dialect], options.by_header)
+    files = CsvSource(SOURCE_LAYER, DIALECTS[options.dialect], options.by_header)
+    source = None if options.from_bronze else files
     report = refresh_warehouse(
         build_session(), options.root, source, options.resume, options.database, options.feeds
     )
@@ -85,6 +86,12 @@ def _cluster(options: Namespace) -> None:
     _deliver(recluster(_warehouse(options).table(options.table), options.columns), options)
 
 
+def _superseded(options: Namespace) -> None:
+    """List the old versions and unfinished writes, which may be removed while no job runs."""
+    for folder in _warehouse(options).superseded():
+        print(folder)
+
+
 def _quarantine(options: Namespace) -> None:
     """Count the stored quarantine rows that break each rule."""
     _deliver(quarantine_violations(_warehouse(options)), options)
@@ -156,6 +163,7 @@ def _parser() -> ArgumentParser:
 
     refresh = command("refresh", _refresh, csv)
     refresh.add_argument("--resume", action="store_true", help="finish a refresh that was stopped")
+    refresh.add_argument("--from-bronze", action="store_true", help="do not ingest again")
     refresh.add_argument("--feeds", nargs="+", choices=FEEDS, default=list(FEEDS))
     one_table = command("ingest", _ingest, csv)
     one_table.add_argument("subject", help="the folder's name, such as buyers")
@@ -169,6 +177,7 @@ def _parser() -> ArgumentParser:
     cluster = command("cluster", _cluster, warehouse)
     cluster.add_argument("table")
     cluster.add_argument("columns", nargs="+")
+    command("superseded", _superseded, located)
     command("quarantine", _quarantine, warehouse)
     command("audit-files", _audit_files, warehouse)
     command("sql", _sql, warehouse).add_argument("query")

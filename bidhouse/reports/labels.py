@@ -19,19 +19,24 @@ def with_label(rows: DataFrame, dimension: DataFrame, key: str, label: str) -> D
 
 def wide_fact(
     fact: DataFrame,
+    bridge: DataFrame,
     items: DataFrame,
     sales: DataFrame,
     sellers: DataFrame,
     buyers: DataFrame,
     calendar: DataFrame,
 ) -> DataFrame:
-    """The fact with a label from each of its five dimensions, for tools that cannot join."""
+    """The fact with a label from each of its five dimensions, for tools that cannot join.
+
+    Sale and seller are labelled on the bridge, which spares the far larger fact one shuffle.
+    """
     measures = ["sales_id", "item_id", "seller_id", "transactioner", "transaction", "datetime"]
     seller_names = sellers.select("seller_id", F.col("name").alias("seller_name"))
     buyer_names = buyers.select("username", "name").toDF("transactioner", "buyer_name")
-    wide = with_label(fact, items, "item_id", "item")
-    wide = with_label(wide, sales, "sales_id", "sales_type")
-    wide = with_label(wide, seller_names, "seller_id", "seller_name")
+    pairs = with_label(bridge, sales, "sales_id", "sales_type")
+    pairs = with_label(pairs, seller_names, "seller_id", "seller_name")
+    wide = skew_join(fact, pairs, ["sales_id", "seller_id"], "left", nulls_match=True)
+    wide = with_label(wide, items, "item_id", "item")
     wide = with_label(wide, buyer_names, "transactioner", "buyer_name")
     return with_calendar(wide, calendar, "date_int", "is_week_day", how="left").select(
         *measures, "item", "sales_type", "seller_name", "buyer_name", "date_int", "is_week_day"

@@ -21,6 +21,7 @@ def fact_wide_table(spark: SparkSession, data_dir: str, root: str | None = None)
     data = Datasets(spark, data_dir)
     wide = labels.wide_fact(
         data["gold_transactions"],
+        data["silver_sales_sellers"],
         data["gold_items"],
         data.or_empty("gold_sales"),
         data["gold_sellers"],

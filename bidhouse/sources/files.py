@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,9 +26,15 @@ class Files:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
-    def touch(self, path: str) -> None:
-        """Create an empty file, which must not exist yet."""
-        self._system.create(self._path(path), False).close()
+    def create(self, path: str, text: str = "") -> None:
+        """Write a small file, which must not exist yet."""
+        with closing(self._system.create(self._path(path), False)) as stream:
+            stream.write(text.encode())
+
+    def read(self, path: str) -> str:
+        """The text of a small file."""
+        with closing(self._system.open(self._path(path))) as stream:
+            return stream.readAllBytes().decode()
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken."""

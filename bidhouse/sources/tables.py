@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
@@ -30,6 +30,7 @@ log = logging.getLogger(__name__)
 
 LOAD_COLUMN = "_load"
 REWRITTEN = "rewritten"
+EARLIER_LABELS = "_labels"
 
 
 @dataclass(frozen=True)
@@ -68,19 +69,21 @@ class Table:
 
     def loads(self) -> list[Load]:
         """The loads that make up the table, oldest first."""
-        return next(self._versions(), [])
+        for version in reversed(self._versions()):
+            if markers := self._files.glob(f"{version}/*/_SUCCESS"):
+                return [Load.of_marker(marker) for marker in markers]
+        return []
 
     def exists(self) -> bool:
         return bool(self.loads())
 
     def labels(self) -> set[str]:
         """The labels of the loads whose rows are in the table, rewritten since or not."""
-        labels = set()
-        for loads in self._versions():
-            labels.update(load.label for load in loads)
-            if loads[0].label != REWRITTEN:
-                break
-        return labels
+        loads = self.loads()
+        labels = {load.label for load in loads}
+        if REWRITTEN in labels:
+            labels.update(self._files.read(f"{loads[0].version_folder}/{EARLIER_LABELS}").split())
+        return labels - {REWRITTEN}
 
     def has(self, label: str) -> bool:
         return label in self.labels()
@@ -99,20 +102,19 @@ class Table:
 
     def next_version(self, label: str) -> Load:
         """The load that would begin a new version, past any that a failed write left behind."""
-        begun = self._files.glob(f"{self.folder}/v[0-9]*")
+        begun = self._versions()
         version = int(begun[-1].rsplit("/v", 1)[1]) + 1 if begun else 1
         return Load(f"{self.folder}/v{version:08d}", 0, label)
 
     def replace(self, rows: DataFrame, label: str = "all") -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
-        load = self.next_version(label)
-        self._write(rows, load, load.folder)
-        self.register()
-        return self.read()
+        return self._begin(rows, self.next_version(label))
 
     def rewrite(self, rows: DataFrame) -> DataFrame:
         """Replace the table by its own rows in another layout. It keeps its labels."""
-        return self.replace(rows, REWRITTEN)
+        load = self.next_version(REWRITTEN)
+        self._files.create(f"{load.version_folder}/{EARLIER_LABELS}", "\n".join(self.labels()))
+        return self._begin(rows, load)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows, unless a load with this label is already there."""
@@ -141,11 +143,19 @@ class Table:
             self.entry.point_at(self.spark, *target)
             self._registered = target
 
-    def _versions(self) -> Iterator[list[Load]]:
-        """The complete loads of each version that has any, the newest version first."""
-        for version in reversed(self._files.glob(f"{self.folder}/v[0-9]*")):
-            if markers := self._files.glob(f"{version}/*/_SUCCESS"):
-                yield [Load.of_marker(marker) for marker in markers]
+    def superseded(self) -> list[str]:
+        """The folders that are no part of the table: other versions, and unfinished writes."""
+        current = {load.version_folder for load in self.loads()}
+        others = [version for version in self._versions() if version not in current]
+        return others + self._files.glob(f"{self.folder}/_unfinished-*")
+
+    def _versions(self) -> list[str]:
+        return self._files.glob(f"{self.folder}/v{'[0-9]' * 8}")
+
+    def _begin(self, rows: DataFrame, first: Load) -> DataFrame:
+        self._write(rows, first, first.folder)
+        self.register()
+        return self.read()
 
     def _loads_apart(self, label: str) -> list[Load]:
         """The table's loads, provided that no rewrite has mixed this label's rows with others."""

@@ -69,11 +69,17 @@ class Warehouse:
         )
         return KeyedTable(self.spark, self.folder(layer, subject), keys, entry)
 
+    def superseded(self) -> list[str]:
+        """The folders that no table needs. They may be removed at a time when no job runs."""
+        patterns = [self.folder(layer, "*") for layer in LAYERS if layer != SOURCE_LAYER]
+        folders = [folder for pattern in patterns for folder in self.files.glob(pattern)]
+        return [old for folder in folders for old in Table(self.spark, folder).superseded()]
+
     def _database(self, chosen: str | None) -> str:
         marker = f"{self.root}/_database-"
         remembered = [path.removeprefix(marker) for path in self.files.glob(f"{marker}*")]
         if chosen and not remembered:
-            self.files.touch(marker + chosen)
+            self.files.create(marker + chosen)
         elif chosen and chosen not in remembered:
             raise ValueError(f"{self.root} is published in the database {remembered[0]}")
         after_root = f"bidhouse_{hashlib.sha256(self.root.encode()).hexdigest():.12}"

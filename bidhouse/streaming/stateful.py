@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.functions.amounts import finite, finite_sum
+from bidhouse.functions.fingerprints import fingerprint
 from bidhouse.functions.times import utc_hour_start
 from bidhouse.reports.sales import best_offer, offers
 
@@ -17,7 +18,7 @@ def first_copies(rows: DataFrame) -> DataFrame:
     before the shuffle, so they are first dropped per input partition: a row that makes up much
     of a micro-batch then reaches the task that has the last word only a few times.
     """
-    marked = rows.withColumns({"_fingerprint": _fingerprint(rows), "_lane": F.spark_partition_id()})
+    marked = rows.withColumns({"_fingerprint": fingerprint(rows), "_lane": F.spark_partition_id()})
     thinned = marked.dropDuplicates(["_fingerprint", "_lane"])
     return thinned.dropDuplicates(["_fingerprint"]).select(rows.columns)
 
@@ -47,14 +48,3 @@ def sale_leaders(transactions: DataFrame) -> DataFrame:
             F.count("*").alias("offer_count"),
         )
     )
-
-
-def _fingerprint(rows: DataFrame) -> Column:
-    def exact(name: str, kind: str) -> Column:
-        # JSON would cut a timestamp to milliseconds and tell -0.0 from 0.0.
-        if kind == "timestamp":
-            return F.unix_micros(name)
-        return F.col(name) + 0.0 if kind == "double" else F.col(name)
-
-    values = F.struct(*(exact(name, kind).alias(name) for name, kind in rows.dtypes))
-    return F.unhex(F.sha2(F.to_json(values), 256))

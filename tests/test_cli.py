@@ -86,6 +86,22 @@ def test_watching_takes_each_file_once(root, tmp_path, warehouse):
     )
 
 
+def test_a_refresh_can_build_on_watched_bronze_and_leaves_it_alone(root, result_of, capsys):
+    for _ in range(2):
+        main(["watch", root, "buyers"])
+        report = result_of("refresh", root, "--from-bronze", "--feeds", "buyers")
+    rebuilt = ("quarantine", "silver", "gold")
+    assert_rows(
+        report.select("layer", "reused", "row_count"),
+        [("bronze", True, 2), *((layer, False, 1) for layer in rebuilt)],
+    )
+
+    main(["superseded", root])
+    assert capsys.readouterr().out.split() == [
+        f"file:{root}/{layer}/{layer}/buyers/v00000001" for layer in rebuilt
+    ]
+
+
 def test_mistakes_end_in_a_message(root):
     with pytest.raises(SystemExit, match="run refresh first"):
         main(["sql", root, "SELECT 1"])

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from itertools import pairwise
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -91,6 +92,17 @@ def test_a_label_is_appended_once_also_after_a_rewrite(spark, warehouse):
     assert not table.has("monday")
 
 
+def test_a_table_does_not_need_its_superseded_folders(spark, warehouse, tmp_path):
+    table = warehouse.table("silver_things")
+    table.append(spark.range(2), "monday")
+    table.rewrite(table.read())
+    (old,) = warehouse.superseded()
+    Path(urlparse(old).path).rename(tmp_path / "archived")
+
+    assert table.labels() == {"monday"}
+    assert_rows(in_catalog(table), [[0], [1]])
+
+
 def test_upserts_supersede_rows_before_and_after_compaction(spark, warehouse):
     table = warehouse.keyed_table("gold_things", ["key"])
     table.max_changes = 2
