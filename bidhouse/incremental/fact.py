@@ -114,7 +114,7 @@ class FactLoader:
 
     def _pairs_of_named_sales(self, arrived: DataFrame, listed: DataFrame, label: str) -> DataFrame:
         """All pairs of the sales that a step names. `paired_on` is null for those known before."""
-        named = arrived.select("sales_id").union(listed.select("sales_id")).distinct()
+        named = materialize(arrived.select("sales_id").union(listed.select("sales_id")).distinct())
         stored = self.bridge.read_without(label)
         known = skew_join(stored, named, ["sales_id"], "left_semi", nulls_match=True)
         is_new = F.count("delivered_on") == F.count("*")

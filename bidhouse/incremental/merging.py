@@ -1,7 +1,7 @@
 """Steps that the incremental jobs share.
 
-A stored table is always matched against a delivery by a semi join first. While deliveries are
-small, Spark can so scan the table without shuffling it.
+A stored table is first narrowed to a delivery's keys by a semi join. These keys are written out
+beforehand, so that Spark knows their size and, while they are few, does not shuffle the table.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.operators.frames import greatest_per_key
+from bidhouse.sources.scratch import materialize
 from bidhouse.sources.tables import KeyedTable, Table
 
 # The label of the load that holds the full export.
@@ -53,8 +54,8 @@ def merge_greatest(
     """
     changes = greatest_per_key(rows, table.keys, order)
     if table.exists():
-        rank = F.struct(*order)
-        stored = table.lookup(rows.select(table.keys)).select(*table.keys, rank.alias("_stored"))
+        changes, rank = materialize(changes), F.struct(*order)
+        stored = table.lookup(changes.select(table.keys)).select(*table.keys, rank.alias("_stored"))
         wins = F.col("_stored").isNull() | (rank > F.col("_stored"))
         changes = changes.join(stored, table.keys, "left").where(wins).select(rows.columns)
     table.upsert(changes, label)

@@ -11,6 +11,7 @@ from bidhouse.operators.rules import BrokenRule
 from bidhouse.plans import gold, silver
 from bidhouse.plans.datasets import DATASETS
 from bidhouse.plans.quality import SALE_RULES
+from bidhouse.sources.scratch import materialize
 from bidhouse.sources.tables import Table
 from bidhouse.sources.warehouse import Warehouse
 
@@ -37,6 +38,7 @@ class SalesTables:
         SALE_RULES.require(silver.typed_sales(batch))
         texts, write = silver.sale_texts(batch), Table.replace
         if self.gold.labels() & self.accepted.labels():
+            texts = materialize(texts)
             known = self.accepted.read().join(texts, texts.columns, "left_semi")
             texts, write = texts.join(known, texts.columns, "left_anti"), Table.append
         write(self.accepted, texts, label)

@@ -11,6 +11,7 @@ from bidhouse.operators.joins import skew_join
 from bidhouse.plans import silver
 from bidhouse.plans.silver import SELLER_DETAILS
 from bidhouse.sources.feeds import ARRIVAL_COLUMNS
+from bidhouse.sources.scratch import materialize
 from bidhouse.sources.warehouse import Warehouse
 
 SELLER_DAY = ("seller_id", "delivered_on")
@@ -65,7 +66,8 @@ class SellerHistory:
         """Apply one or more deliveries of raw sales, restating only the sellers they name."""
         delivered = daily_details(deliveries)
         merge_greatest(self.details, delivered, ["record_id"])
-        self.table.upsert(versions(self.details.lookup(delivered.select("seller_id"))), label)
+        named = materialize(delivered.select("seller_id").distinct())
+        self.table.upsert(versions(self.details.lookup(named)), label)
 
     def read(self) -> DataFrame:
         return self.table.read()

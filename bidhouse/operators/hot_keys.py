@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidhouse.functions.hints import fenced
+from bidhouse.session import shuffle_partitions
 from bidhouse.sources.scratch import materialize
 
 SAMPLES_PER_SLICE = 32
@@ -56,5 +57,4 @@ def with_slice(rows: DataFrame, key: str, position: Column) -> DataFrame:
 
 def _slice_count(rows: DataFrame) -> int:
     """Into how many equal slices the rows should divide: a few for each shuffle partition."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(max(4 * partitions, MIN_SLICES), MAX_SLICES)
+    return min(max(4 * shuffle_partitions(rows.sparkSession), MIN_SLICES), MAX_SLICES)

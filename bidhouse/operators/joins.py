@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.functions.hints import unpartitioned
+from bidhouse.session import splits_hot_keys
 
 
 def skew_join(
@@ -27,6 +29,8 @@ def skew_join(
 
     `how` is "inner", "left", "left_semi" or "left_anti". A `condition` further restricts matches.
     """
+    if not splits_hot_keys(rows.sparkSession):
+        warnings.warn("this session cannot split a hot key; see bidhouse.session.SETTINGS")
     twins = {key: f"_lookup_{key}" for key in keys}
     lookup = lookup.withColumns({twin: unpartitioned(key) for key, twin in twins.items()})
     matches = [

@@ -11,11 +11,18 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Beyond this many shuffle partitions, a task reports only the average size of its blocks. That
+# hides a hot key from adaptive execution, unless this setting has outsized blocks reported too.
+EXACTLY_SIZED_PARTITIONS = 2000
+OUTSIZED_BLOCK_SETTING = "spark.shuffle.accurateBlockSkewedFactor"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    OUTSIZED_BLOCK_SETTING: "5",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike the INT96 default, this type carries the min/max statistics that let scans skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression takes several calls into the JVM.
@@ -31,6 +38,21 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles, before adaptive execution merges any."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def splits_hot_keys(spark: SparkSession) -> bool:
+    """Whether the session's settings let Spark find and split a join's oversized partitions."""
+    switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled")
+    return all(spark.conf.get(switch).lower() == "true" for switch in switches) and (
+        shuffle_partitions(spark) <= EXACTLY_SIZED_PARTITIONS
+        or float(spark.conf.get(OUTSIZED_BLOCK_SETTING, "0")) > 0
+    )
+
+
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent jobs at once, so that small ones fill the cores a large one leaves idle.
 

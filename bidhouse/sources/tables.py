@@ -226,8 +226,8 @@ class KeyedTable(Table):
         return rows.drop(LOAD_COLUMN)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match a row of `wanted`, which has some or all key columns."""
-        rows = self._scan(self.loads()).join(wanted.distinct(), wanted.columns, "left_semi")
+        """The current rows that match `wanted`: distinct rows of some or all key columns."""
+        rows = self._scan(self.loads()).join(wanted, wanted.columns, "left_semi")
         return self._newest(rows).drop(LOAD_COLUMN)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:

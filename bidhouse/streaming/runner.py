@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from bidhouse.sources.feeds import Feed
+from bidhouse.sources.files import Files
 from bidhouse.sources.tables import Table
 from bidhouse.sources.warehouse import Warehouse
 
@@ -32,6 +33,8 @@ def stream_deliveries(spark: SparkSession, data_dir: str, feed: Feed) -> DataFra
 
 
 def _stream_table(spark: SparkSession, data_dir: str, table: str, schema: str) -> DataFrame:
+    if not Files(spark, data_dir).exists(f"{data_dir}/{table}.parquet"):
+        raise FileNotFoundError(f"there is no {table}.parquet in {data_dir}")
     # Given as a pattern, the table may be a single file as well as a folder that grows.
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(f"{data_dir}/{{{table}}}.parquet")

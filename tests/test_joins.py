@@ -4,12 +4,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidhouse.operators.joins import skew_join
+from bidhouse.session import EXACTLY_SIZED_PARTITIONS
 from tests.support import assert_rows, final_plan, frame, rows_of, settings
 
 # Makes a few thousand rows look to Spark as billions would.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
@@ -28,14 +29,27 @@ def test_nulls_match_on_request(spark):
     assert_rows(skew_join(rows, lookup, ["key"], nulls_match=True), [(None, "r")])
 
 
-def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).alias("key")
-    rows = spark.range(30_000, numPartitions=8).select(key, F.xxhash64("id").alias("payload"))
+def plan_of(spark, join):
+    """A join between two groupings by its key, with a third of the rows on one key."""
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(30_000, numPartitions=4).select(key, F.xxhash64("id").alias("payload"))
     lookup = spark.range(1000).groupBy((F.col("id") % 500).alias("key")).count()
+    joined = join(rows, lookup, ["key"])
+    return final_plan(joined.groupBy("key").agg(F.max("payload"), F.sum("count")))
 
-    def plan_of(joined):
-        return final_plan(joined.groupBy("key").agg(F.max("payload"), F.sum("count")))
 
+def test_a_hot_key_is_split_where_a_plain_join_leaves_it_whole(spark):
     with settings(spark, AS_IF_LARGE):
-        assert "skew=true" not in plan_of(rows.join(lookup, "key"))
-        assert "skew=true" in plan_of(skew_join(rows, lookup, ["key"]))
+        assert "skew=true" not in plan_of(spark, lambda rows, *others: rows.join(*others))
+        assert "skew=true" in plan_of(spark, skew_join)
+
+
+def test_a_hot_key_is_also_split_among_thousands_of_partitions(spark):
+    many = {"spark.sql.shuffle.partitions": str(EXACTLY_SIZED_PARTITIONS + 1)}
+    with settings(spark, AS_IF_LARGE | many):
+        assert "skew=true" in plan_of(spark, skew_join)
+
+
+def test_a_session_that_cannot_split_is_warned(spark):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.warns(match="hot key"):
+        skew_join(spark.range(1), spark.range(1), ["id"])
