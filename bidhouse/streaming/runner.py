@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from bidhouse.session import is_local
 from bidhouse.sources.feeds import Feed
 from bidhouse.sources.files import Files
 from bidhouse.sources.tables import Table
@@ -63,7 +64,7 @@ class StreamJob:
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
             .trigger(**trigger)
         )
-        with _state_on_disk(self.rows.sparkSession):
+        with _stream_defaults(self.rows.sparkSession):
             return writer.start()
 
     def drain(self) -> None:
@@ -99,13 +100,20 @@ def into_table(rows: DataFrame, table: Table, warehouse: Warehouse) -> StreamJob
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Unless the session chose a state store, streams started here keep state off the heap."""
-    if spark.conf.get(STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stream that is started here, where the session has not chosen its own.
+
+    State is kept off the heap. Every state partition commits its own files in every micro-batch,
+    so a local session gets one per core instead of 200.
+    """
+    defaults = {STATE_STORE_SETTING: ROCKSDB}
+    if is_local(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
-        spark.conf.unset(STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
