@@ -41,18 +41,20 @@ def with_slice(rows: DataFrame, key: str, position: Column) -> DataFrame:
 
     It is 2n for a row between its key's cuts n - 1 and n, and 2n + 1 for a row exactly on cut n.
     """
+    cuts = F.col("_cuts")
+
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) < position, passed + step).otherwise(passed)
+
+    def number(passed: Column) -> Column:
+        return 2 * passed + F.get(cuts, passed).eqNullSafe(position).cast("int")
+
+    # A binary search in one expression. With a column per step, planning takes exponential time.
+    halvings = [2**power for power in reversed(range(_slice_count(rows).bit_length()))]
+    found = F.when(cuts.isNotNull(), F.aggregate(F.lit(halvings), F.lit(0), advance, number))
     hot = hot_keys(rows, key, position).withColumnRenamed(key, "_hot_key")
-    searching = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-    cuts, passed = F.col("_cuts"), F.col("_passed")
-
-    # A binary search, written out step by step: as a lambda function it would be interpreted.
-    searching = searching.withColumn("_passed", F.when(cuts.isNotNull(), 0))
-    for power in reversed(range(_slice_count(rows).bit_length())):
-        further = passed + 2**power
-        step = F.when(F.get(cuts, further - 1) < position, further).otherwise(passed)
-        searching = searching.withColumn("_passed", fenced(step))
-    on_a_cut = F.get(cuts, passed).eqNullSafe(position)
-    return searching.select(*rows.columns, (2 * passed + on_a_cut.cast("int")).alias("_slice"))
+    with_cuts = rows.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
+    return with_cuts.select(*rows.columns, fenced(found).alias("_slice"))
 
 
 def _slice_count(rows: DataFrame) -> int:

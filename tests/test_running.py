@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from bidhouse.operators.days import with_trailing_sums
-from bidhouse.operators.hot_keys import hot_keys, with_slice
+from bidhouse.operators.hot_keys import MAX_SLICES, MIN_SLICES, hot_keys, with_slice
 from bidhouse.operators.quantiles import quantile, with_ranks
 from bidhouse.operators.running import max_before, sum_before, with_running
 from bidhouse.operators.sessions import sessions
@@ -59,7 +59,9 @@ def test_quantiles_are_exact_when_ties_lie_in_several_partitions(spark, hot_key)
 
 
 @pytest.mark.parametrize("hot_key", [7, None])
-def test_running_measures_see_exactly_the_earlier_rows(spark, hot_key):
+@pytest.mark.parametrize("slices", [MIN_SLICES, MAX_SLICES])
+def test_running_measures_see_exactly_the_earlier_rows(spark, monkeypatch, hot_key, slices):
+    monkeypatch.setattr("bidhouse.operators.hot_keys.MIN_SLICES", slices)
     rows = skewed_rows(hot_key)
     measures = {"earlier": sum_before(F.lit(1)), "best": max_before(F.col("value"))}
 
