@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.operators.joins import skew_join
-from bidhouse.sources.scratch import materialize
+from bidhouse.sources.scratch import materialize, supersede
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,7 +21,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(edges.select("a", "b"))
     while not merges or not edges.isEmpty():
         merges.append(materialize(_merge_targets(edges, step=len(merges))))
-        edges = materialize(_contracted(edges, merges[-1]))
+        edges = supersede(edges, _contracted(edges, merges[-1]))
 
     # Follow the merges from the last, smallest graph back to the first.
     labels = merges.pop()

@@ -26,10 +26,10 @@ class Files:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
-    def create(self, path: str, text: str = "") -> None:
+    def create(self, path: str, content: str | bytes = "") -> None:
         """Write a small file, which must not exist yet."""
         with closing(self._system.create(self._path(path), False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
 
     def read(self, path: str) -> str:
         """The text of a small file."""
@@ -49,3 +49,8 @@ class Files:
             raise FileExistsError(path)
         self._system.mkdirs(self._path(path))
         self._system.deleteOnExit(self._path(path))
+
+    def remove_temporary_folder(self, path: str) -> None:
+        """Remove early a temporary folder that this application made. Any other path is left."""
+        if self._system.cancelDeleteOnExit(self._path(path)):
+            self._system.delete(self._path(path), True)

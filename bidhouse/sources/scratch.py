@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from bidhouse.sources.files import Files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -40,6 +43,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     later joins only if it is under the session's broadcast threshold.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    folder = scratch_folder(spark)
+    frame.write.parquet(f"{folder}/rows")
+    stored = spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*stored: DataFrame) -> None:
+    """Free the space of frames that `materialize` returned, once nothing will read them again."""
+    for frame in stored:
+        folder = _folder_of.pop(frame)
+        Files(frame.sparkSession, folder).remove_temporary_folder(folder)
+
+
+def supersede(stored: DataFrame, successor: DataFrame) -> DataFrame:
+    """Materialize the next state of an iteration, and release the one that it was made from."""
+    successor = materialize(successor)
+    release(stored)
+    return successor
