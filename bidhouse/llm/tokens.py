@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +27,11 @@ REMEMBERED_WORDS = 800_000
 WORDS_PER_CALL = 256
 TEXT_BYTES_AT_ONCE = 4 << 20
 
-# Made-up text with every kind of ASCII white space between different kinds of characters.
-SPACING_PROBE = " It 's\tof the  1 2\n\n, .\r\nnew york\x0bÉ\x0c中 文 "
+PLAIN_WORD = re.compile("([A-Za-z]+)([-.,;:!?#$%&*]*)")
+# An added token of this form can neither span two words nor hide in a plain one.
+BRACKETED = re.compile(r"<\S+>|\[\S+\]")
+# Made-up text with each kind of ASCII white space, of letter case and of punctuation.
+PROBE = " It 's\tof THE  1 2\n\n, .\r\nnewYork,\x0bÉ\x0c中 文 ends. so-.,;:!?#$%&* unheardof!! "
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
@@ -49,16 +54,22 @@ def encoded(batches: Batches, tokenizer: Broadcast[str], end_id: int) -> Iterato
 class Encoder:
     """Gives the tokenizer's own ids, without special tokens, padding or truncation.
 
-    A tokenizer that drops white space encodes every word on its own. Each distinct word is then
-    put to it only once, which is several times faster.
+    Two shortcuts make it several times faster, and each is taken only if it gives the same ids for
+    a probe. A tokenizer that drops white space is asked for each distinct word only once. One that
+    lower-cases and splits off punctuation need not run these rules for a plain word.
     """
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._model = self._tokenizer.model
         self._known: dict[str, bytes] = {}
-        self.by_word = self._drops_white_space()
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self.by_word = self._skips_rules = all(map(BRACKETED.fullmatch, added))
+        self._skips_rules &= self._agrees_on_probe()
+        self.by_word &= self._agrees_on_probe()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and the bounds of each text's ids among them. Null has none."""
@@ -80,28 +91,41 @@ class Encoder:
             # The words met last are on the whole the rarest.
             while len(known) > REMEMBERED_WORDS * 3 // 4:
                 known.popitem()
-        new = [word for word in words if word not in known]
-        for start in range(0, len(new), WORDS_PER_CALL):
-            self._learn(new[start : start + WORDS_PER_CALL])
-        return [known[word] for word in words]
-
-    def _learn(self, words: list[str]) -> None:
+        spelled = [known.get(word) or self._learn_plain(word) for word in words]
+        unknown = [at for at, ids in enumerate(spelled) if ids is None]
+        for places in batched(unknown, WORDS_PER_CALL):
+            for at, ids in zip(places, self._spell([words[at] for at in places])):
+                spelled[at] = known[words[at]] = ids
+        return spelled
+
+    def _learn_plain(self, word: str) -> bytes | None:
+        """The ids of a plain word from the tokenizer's model alone, or None for any other."""
+        if not (parts := self._skips_rules and PLAIN_WORD.fullmatch(word)):
+            return None
+        letters, marks = parts.groups()
+        self._known[word] = ids = self._piece(letters.lower()) + self._piece(marks)
+        return ids
+
+    def _piece(self, piece: str) -> bytes:
+        ids = self._known.get(piece)
+        if ids is None:
+            numbers = [token.id for token in self._model.tokenize(piece)]
+            self._known[piece] = ids = struct.pack(f"<{len(numbers)}I", *numbers)
+        return ids
+
+    def _spell(self, words: list[str]) -> list[bytes]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         spelled = np.array(encoding.ids, ID_TYPE).tobytes()
         cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        self._known.update(zip(words, (spelled[a:z] for a, z in pairwise(cuts.tolist()))))
+        return [spelled[start:end] for start, end in pairwise(cuts.tolist())]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _drops_white_space(self) -> bool:
-        added = self._tokenizer.get_added_tokens_decoder().values()
-        by_word = [token for word in SPACING_PROBE.split() for token in self._ids(word)]
-        return (
-            self._tokenizer.pre_tokenizer is not None
-            and all(token.content.split() == [token.content] for token in added)
-            and self._ids(SPACING_PROBE) == by_word
-        )
+    def _agrees_on_probe(self) -> bool:
+        agrees = self.encode(pa.array([PROBE]))[0].tolist() == self._ids(PROBE)
+        self._known.clear()
+        return agrees
 
 
 @lru_cache(maxsize=1)
