@@ -54,7 +54,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, search: Search = Sea
     """Each query's nearest rows: `query_id`, `rank` from 1, `vec_id` and the exact `score`.
 
     Both frames have `vec_id` and `embedding`; other columns are ignored. A query never finds the
-    row of its own id, ties go to the smaller id, and with at most `k` candidates all are found.
+    row of its own id, ties go to the smaller id, and `k` are returned if there are as many.
     These take no part: rows without an id, and vectors that are null or zero, hold a null or
     non-finite number, or differ in length from most rows. Of rows that share an id, the greatest
     vector counts. Without rows or queries the result is empty.
@@ -81,7 +81,7 @@ def nearest_neighbours(rows: DataFrame, queries: DataFrame, search: Search = Sea
     visits = materialize(residents.union(visitors)).select("*", F.inline("cells")).drop("cells")
     score = partial(_score_tiles, dimensions, search.k)
     found = map_groups(_tiles(visits, search.block_rows), "tile", ["is_query"], score, SHORTLISTS)
-    return _ranked(found, search.k)
+    return _ranked(found.union(_reserves(rows, queries, dimensions, search.k)), search.k)
 
 
 def measure_recall(
@@ -161,7 +161,11 @@ def _vectors(rows: pa.RecordBatch, dimensions: int) -> tuple[np.ndarray, np.ndar
 
 
 def _sample(rows: DataFrame, size: int, dimensions: int, seed: int = 0) -> tuple:
-    chosen = sorted(rows.orderBy(F.xxhash64("vec_id", F.lit(seed))).take(size))
+    return _first(rows.orderBy(F.xxhash64("vec_id", F.lit(seed))), size, dimensions)
+
+
+def _first(rows: DataFrame, size: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    chosen = sorted(rows.take(size))
     vectors = np.array([row.embedding for row in chosen], np.float64).reshape(-1, dimensions)
     return np.array([row.vec_id for row in chosen], np.int64), vectors
 
@@ -176,6 +180,19 @@ def _brute_force(rows: DataFrame, query_ids: np.ndarray, queries: np.ndarray, k:
     return _ranked(map_batches(rows, scan, SHORTLISTS), k)
 
 
+def _reserves(rows: DataFrame, queries: DataFrame, dimensions: int, k: int) -> DataFrame:
+    """Every query's scores with the longest vectors, which fill its list if its buckets do not."""
+    longest = _first(rows.orderBy(F.desc(_norm()), "vec_id"), k + 1, dimensions)
+
+    def score(batches: Batches) -> Outputs:
+        for block in _in_blocks(batches):
+            best = _Best(k)
+            best.compare(_vectors(block, dimensions), longest, np.full(len(block), -np.inf))
+            yield best.shortlists()
+
+    return map_batches(queries, score, SHORTLISTS)
+
+
 def _true_neighbours(rows: DataFrame, ids: np.ndarray, queries: np.ndarray, k: int) -> np.ndarray:
     """The vectors of the sampled queries' `k` nearest rows, by query and rank."""
     nearest = rows.join(F.broadcast(materialize(_brute_force(rows, ids, queries, k))), "vec_id")
