@@ -52,11 +52,13 @@ class Boosting:
         counts = F.count("*").alias("rows"), F.count_if(label).alias("yes")
         cells = materialize(examples.withColumns(bins).groupBy(*bins).agg(*counts))
 
-        terms = [_number(math.log((yes + 1) / (total - yes + 1)))]
-        while len(terms) <= self.n_trees and (tree := self._grow(cells, [*bins], " + ".join(terms))):
-            terms.append(tree)
+        margin = _number(math.log((yes + 1) / (total - yes + 1)))
+        for _ in range(self.n_trees):
+            if not (tree := self._grow(cells, list(bins), margin)):
+                break
+            margin += f" + {tree}"
         release(cells)
-        return BoostedTrees(bins, " + ".join(terms))
+        return BoostedTrees(bins, margin)
 
     def _bin(self, name: str, low: float | None, high: float | None) -> Column:
         if low == high:

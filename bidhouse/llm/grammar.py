@@ -110,7 +110,7 @@ class Shard:
         while len(symbols):
             is_wanted = (places < len(ids)) & (places + self._lengths[symbols] > 0)
             is_rule = symbols >= self._terminals
-            leaves, inner = np.flatnonzero(is_wanted & ~is_rule), np.flatnonzero(is_wanted & is_rule)
+            leaves, inner = (np.flatnonzero(is_wanted & kind) for kind in (~is_rule, is_rule))
             ids[places[leaves]] = symbols[leaves]
             rules, places = symbols[inner] - self._terminals, places[inner]
             left = self._left[rules]
@@ -143,8 +143,8 @@ def _strongest(places: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.nd
     Equally frequent pairs rank in a random order, so that a long repeat shrinks all along its
     length. In a run of one symbol, the even places win.
     """
-    ranks = np.empty(len(counts), np.int32)
-    ranks[np.argsort(counts + np.random.default_rng(0).random(len(counts)))] = np.arange(len(counts))
+    ranks, lots = np.empty(len(counts), np.int32), np.random.default_rng(0).random(len(counts))
+    ranks[np.argsort(counts + lots)] = np.arange(len(counts))
     own = np.repeat(2 * ranks + 2, counts) - (places & 1).astype(np.int32)
     strength = np.zeros(size + 2, np.int32)
     strength[1:][places] = own

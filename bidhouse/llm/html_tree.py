@@ -148,10 +148,17 @@ class Page:
         return candidates[min(candidates)] if candidates else set()
 
     def _menus(self) -> set[Element]:
-        """The links that make up a block by themselves."""
+        """The elements whose only text is in blocks of nothing but links and separators."""
         links = self.within({element for element in self.elements if element.tag == "a"})
-        prose = {n for element, n, text in self._runs if element not in links and text.strip(" |·\n")}
-        return {element for element, n, _ in self._runs if element in links and n not in prose}
+        linked, worded = set(), set()
+        for element, block, text in self._runs:
+            if element in links:
+                linked.add(block)
+            elif any(map(str.isalnum, unescape(text))):
+                worded.add(block)
+        menus = linked - worded
+        others = {element for element, n, text in self._runs if n not in menus and text.strip()}
+        return {element for element, n, _ in self._runs if n in menus} - others
 
     def _add_text(self, text: str) -> None:
         if text:

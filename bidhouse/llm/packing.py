@@ -70,9 +70,10 @@ def document_pieces(
 def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:
     """Give each of the `document_pieces` a `sequence_id` and its gapless `offset` in that.
 
-    Equal pieces are each placed, and no pieces give no rows.
+    Equal pieces are each placed, other columns pass through, and no pieces give no rows.
     """
-    stored = materialize(pieces.withColumn("item", F.monotonically_increasing_id()))
+    whole, item = F.struct(pieces["*"]).alias("whole"), F.monotonically_increasing_id()
+    stored = materialize(pieces.select(whole, "length", item.alias("item")))
     n_pools = math.ceil(stored.count() / evolution.pool_size) or 1
     pooled = stored.withColumn("pool", F.pmod(F.xxhash64("item"), n_pools))
     longest_first = Window.partitionBy("pool").orderBy(F.desc("length"), "item")
@@ -81,17 +82,21 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     best = _best_packings(pooled, capacity, evolution)
     bins = best.select("pool", F.posexplode("packing").alias("rank", "bin"))
     in_sequence = Window.partitionBy("pool", "bin").orderBy("rank")
-    return ranked.join(bins, ["pool", "rank"]).select(
-        *pieces.columns,
-        (F.col("bin").cast("long") * n_pools + F.col("pool")).alias("sequence_id"),
-        (F.sum("length").over(in_sequence) - F.col("length")).alias("offset"),
+    placed = (
+        F.col("whole")
+        .withField("sequence_id", F.col("bin").cast("long") * n_pools + F.col("pool"))
+        .withField("offset", F.sum("length").over(in_sequence) - F.col("length"))
     )
+    # Spark sizes `bins` as it was before it was exploded, and must not broadcast it by that.
+    joined = ranked.join(bins.hint("merge"), ["pool", "rank"])
+    return joined.select(placed.alias("placed")).select("placed.*")
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:
-    """Per `sequence_id` of pieces that kept their ids: all `ids`, and each piece's place in them."""
+    """Per `sequence_id` of pieces that kept their ids: all `ids`, and each piece's place."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
-    return packed.groupBy("sequence_id").agg(pieces).select(
+    sequences = packed.groupBy("sequence_id").agg(pieces)
+    return sequences.select(
         "sequence_id",
         F.aggregate("pieces.ids", F.lit(b""), lambda head, ids: F.concat(head, ids)).alias("ids"),
         F.col("pieces.offset").alias("offsets"),
@@ -103,7 +108,8 @@ def _best_packings(pooled: DataFrame, capacity: int, evolution: Evolution) -> Da
     """Per `pool`, the bins of its pieces from the longest to the shortest, as `packing`."""
     sizes = F.sort_array(F.collect_list(F.col("length").cast("int")), asc=False).alias("sizes")
     first_island = F.col("pool") * evolution.islands
-    individuals = pooled.groupBy("pool").agg(sizes).select(
+    pools = pooled.groupBy("pool").agg(sizes)
+    individuals = pools.select(
         "pool",
         F.explode(F.sequence(first_island, first_island + evolution.islands - 1)).alias("island"),
         "sizes",
@@ -117,7 +123,9 @@ def _best_packings(pooled: DataFrame, capacity: int, evolution: Evolution) -> Da
     return individuals.groupBy("pool").agg(best.alias("packing"))
 
 
-def _live_an_epoch(epoch: int, capacity: int, evolution: Evolution, rows: pa.RecordBatch) -> Outputs:
+def _live_an_epoch(
+    epoch: int, capacity: int, evolution: Evolution, rows: pa.RecordBatch
+) -> Outputs:
     for natives in each_group(rows, "island"):
         pool, number = natives["pool"][0].as_py(), natives["island"][0].as_py()
         sizes = natives["sizes"][0].values.to_numpy()

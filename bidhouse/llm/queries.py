@@ -83,7 +83,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each document is benchmark text, and say where and from which items."""
+    """Measure how much of each document is benchmark text, and from which items."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return contamination(docs, benchmark).select(
         "doc_id",
@@ -92,14 +92,12 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
-        F.to_json("spans").alias("spans"),
     )
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove from every document the runs of three or more lines that occurred before."""
-    cleaned = deduplicated_lines(read_table(spark, data_dir, "documents"))
-    return cleaned.withColumn("removed", F.to_json("removed"))
+    return deduplicated_lines(read_table(spark, data_dir, "documents")).drop("removed")
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,8 @@ def site_templates(pages: DataFrame, recurrence: Recurrence = Recurrence()) -> D
         & (F.col("recurring") >= recurrence.share * F.greatest("filled", host_pages))
     )
     parts = skew_join(frequent, hosts, ["host"]).where(is_fixed | rotates)
-    return supersede(distinct, parts.groupBy("host").agg(F.collect_set("subtree").alias("template")))
+    templates = parts.groupBy("host").agg(F.collect_set("subtree").alias("template"))
+    return supersede(distinct, templates)
 
 
 def main_text(
