@@ -85,7 +85,7 @@ def read_token_store(
                 yield shard.doc_ids[low:high], start.as_py() + bounds[:-1], ids
 
     wanted = shards.where((F.col("last_doc_id") >= first) & (F.col("first_doc_id") <= last))
-    located = wanted.join(parts, "part").select(F.col("part_start") + F.col("start_in_part"), "data")
+    located = wanted.join(parts, "part").selectExpr("part_start + start_in_part", "data")
     return map_batches(located, read, "doc_id long, start long, ids binary")
 
 

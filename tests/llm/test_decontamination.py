@@ -67,7 +67,7 @@ def test_findings_equal_a_plain_search_with_one_automaton_or_several(spark, max_
 
 
 def test_spans_point_into_the_original_text_for_questions_and_answers(spark):
-    quiz = frame(spark, "item_id string, question string, answer string", [("q", "née who?", "Bo")])
+    quiz = frame(spark, "item_id int, question string, answer string", [(1, "née who?", "Bo")])
     text = "📦 Ünï:  Née,\nWHO was it? (bo)"
     rule = ContaminationRule(fields=("question", "answer"))
 
