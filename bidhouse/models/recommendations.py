@@ -1,18 +1,19 @@
 """Recommending items that a buyer has not made an offer for.
 
 Scoring every item for every buyer would be a cross join. Instead, buyers are put into a few taste
-groups by their factors from implicit-feedback ALS (Hu, Koren and Volinsky, 2008), and each group
-ranks all items by how many of its members want them. A buyer who knows n items is sure to find
-k new ones among the group's first n + k, so no more than these are looked at.
+groups, and each group ranks all items by how many of its members want them. A buyer who knows n
+items is sure to find k new ones among the group's first n + k, so no more than these are looked at.
+
+Tastes come from reflective random indexing (Cohen, Schvaneveldt and Widdows, 2010): items start
+with random vectors, and buyers and items then take on each other's averages in turn. Each step is
+a sum by the real key, which combines a hot buyer or item before the shuffle.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,13 +21,11 @@ from bidhouse.models.clustering import with_cluster
 from bidhouse.operators.frames import top_per_group
 from bidhouse.operators.joins import skew_join
 from bidhouse.operators.running import sum_before, with_running
-from bidhouse.sources.scratch import materialize
+from bidhouse.sources.scratch import materialize, supersede
 
 TASTE_GROUPS = 24
-FACTORS = 12
-# ALS solves for one buyer or item in one task. Any with more pairs than this is split into parts.
-PAIRS_PER_PART = 1_000_000
-PAIRS_PER_BLOCK = 2_000_000
+DIMENSIONS = 16
+REFLECTIONS = 2
 # A member counts as this many buyers of the whole market, whose demand orders a group's tail.
 MEMBER_WEIGHT = 2 * TASTE_GROUPS
 RANKS_PER_TASK = 10_000
@@ -38,12 +37,10 @@ def recommend_items(
     """For each buyer seen before `cutoff`, the best `size` items that are new to that buyer."""
     known = transactions.where(F.col("item_id").isNotNull() & (F.col("date_transaction") < cutoff))
     pairs = materialize(known.select("transactioner", "item_id").distinct())
-    pair_count = pairs.count()
-    if not pair_count:
+    if pairs.isEmpty():
         return pairs.select("transactioner", F.lit(1).alias("place"), "item_id")
-    buyers = pairs.groupBy("transactioner").agg(F.count("*").alias("known_items"))
     items = pairs.groupBy("item_id").agg(F.count("*").alias("all_buyers"))
-    buyers = materialize(_with_taste(buyers, items, pairs, pair_count, seed))
+    buyers = _buyers_with_taste(pairs, seed)
 
     depth = F.col("known_items") + size
     last_rank = F.least(F.col("first_rank") + RANKS_PER_TASK, depth) - 1
@@ -63,36 +60,32 @@ def _ranks(first: Column | str, last: Column, step: int = 1) -> Column:
     return F.sequence(first, last, F.lit(step))
 
 
-def _with_taste(
-    buyers: DataFrame, items: DataFrame, pairs: DataFrame, pair_count: int, seed: int
-) -> DataFrame:
-    """The buyers with their `taste` group.
-
-    ALS takes 32-bit ids, so they are hashes; two buyers whose hashes collide just share a taste.
-    """
-
-    def part_of(own: str, other: str, pairs_held: str) -> Column:
-        parts = F.ceil(F.col(pairs_held) / PAIRS_PER_PART)
-        return F.hash(own, F.pmod(F.xxhash64(other), parts))
-
-    sized = skew_join(skew_join(pairs, buyers, ["transactioner"]), items, ["item_id"])
-    ratings = sized.select(
-        part_of("transactioner", "item_id", "known_items").alias("user"),
-        part_of("item_id", "transactioner", "all_buyers").alias("item"),
-        F.lit(1.0).alias("rating"),
+def _buyers_with_taste(pairs: DataFrame, seed: int) -> DataFrame:
+    """Each buyer's number of `known_items` and `taste` group."""
+    axes = [f"axis_{number}" for number in range(DIMENSIONS)]
+    at_random = {axis: F.xxhash64("item_id", F.lit(axis), F.lit(seed)) / 2.0**63 for axis in axes}
+    buyers = materialize(_directions(pairs.withColumns(at_random), axes))
+    for _ in range(REFLECTIONS):
+        # What all buyers have in common is taken out, or it would soon be all that is left.
+        weight = F.col("known_items")
+        common = buyers.agg(*(F.sum(weight * F.col(axis)) / F.sum(weight) for axis in axes)).first()
+        centred = ((F.avg(axis) - mean).alias(axis) for axis, mean in zip(axes, common))
+        items = skew_join(pairs, buyers, ["transactioner"]).groupBy("item_id").agg(*centred)
+        buyers = supersede(buyers, _directions(skew_join(pairs, items, ["item_id"]), axes))
+
+    points = buyers.withColumn("features", array_to_vector(F.array(*axes))).drop(*axes)
+    tastes = with_cluster(points, "taste", TASTE_GROUPS, seed, steps=10, tolerance=0.02)
+    return supersede(buyers, tastes)
+
+
+def _directions(pairs: DataFrame, axes: list[str]) -> DataFrame:
+    """The sum of each buyer's item vectors, at length 1: a longer one only means more activity."""
+    sums = pairs.groupBy("transactioner").agg(
+        F.count("*").alias("known_items"), *(F.sum(axis).alias(axis) for axis in axes)
     )
-    cores = pairs.sparkSession.sparkContext.defaultParallelism
-    blocks = max(pair_count // PAIRS_PER_BLOCK, min(cores, 1 + pair_count // 50_000))
-    als = ALS(rank=FACTORS, implicitPrefs=True, alpha=10.0, regParam=0.3, maxIter=6, seed=seed)
-    factors = als.setNumBlocks(blocks).fit(ratings).userFactors
-
-    # A factor's length tells how active a buyer is; only its direction is taste.
-    vectors = factors.select("id", array_to_vector("features").alias("factors"))
-    scaled = Normalizer(inputCol="factors", outputCol="features").transform(vectors)
-    directions = scaled.select("id", "features")
-    tastes = with_cluster(directions, "taste", TASTE_GROUPS, seed, steps=10, tolerance=0.02)
-    first_part = F.hash("transactioner", F.lit(0).cast("bigint"))
-    return buyers.withColumn("id", first_part).join(tastes, "id", "left").drop("id").fillna(0)
+    length = F.greatest(F.sqrt(sum(F.col(axis) * F.col(axis) for axis in axes)), F.lit(1e-12))
+    scaled = {axis: F.col(axis) / F.col("length") for axis in axes}
+    return sums.withColumn("length", length).withColumns(scaled).drop("length")
 
 
 def _rankings(buyers: DataFrame, items: DataFrame, pairs: DataFrame) -> DataFrame:
