@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bidhouse.functions.conversions import to_amount, to_int, to_long, to_moment
 from bidhouse.operators.frames import union_labelled
-from bidhouse.sources.csv_files import read_lines
+from bidhouse.sources.csv_files import is_filled, read_lines
 from bidhouse.sources.feeds import FEEDS, Feed
 from bidhouse.sources.warehouse import SOURCE_LAYER, Warehouse
 
@@ -81,7 +81,7 @@ def file_audit(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     unquoted = F.when(text.contains('"'), F.regexp_replace(text, QUOTED_FIELD_PATTERN, ""))
     commas = F.octet_length("unquoted") - F.octet_length(F.replace(F.col("unquoted"), F.lit(",")))
-    filled = F.trim(text) != ""
+    filled = is_filled(text)
     measured = (
         lines.where(F.col("feed").isin(*FEEDS))
         .withColumn("unquoted", unquoted.otherwise(text))

@@ -14,7 +14,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
-def union_labelled(column: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+def union_labelled(column: str, frames: Mapping[str | int, DataFrame]) -> DataFrame:
     """The rows of all frames, with each frame's label in a first column."""
     return union_all(
         frame.select(F.lit(label).alias(column), "*") for label, frame in frames.items()

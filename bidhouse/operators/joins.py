@@ -41,3 +41,14 @@ def skew_join(
         matches.append(condition)
     joined = rows.join(lookup.drop(*keys), matches, how).drop(*twins.values())
     return joined.withColumns({key: unpartitioned(key) for key in keys})
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's estimate of a frame's size. For a stored table it is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the frame is under the size up to which the session broadcasts by itself."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()

@@ -14,6 +14,7 @@ from bidhouse.plans.bronze import bronze_table
 from bidhouse.plans.calendar import CALENDAR_TABLE, calendar, calendar_table
 from bidhouse.plans.quality import BUYER_RULES, TRANSACTION_RULES
 from bidhouse.sources.feeds import EXPORT_DATE, FEEDS, read_export
+from bidhouse.sources.scratch import materialize
 from bidhouse.sources.tables import Table
 from bidhouse.sources.warehouse import Warehouse, split_name
 
@@ -104,18 +105,37 @@ class Datasets:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
         self._warehouse = Warehouse(spark, location)
+        self._kept: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._kept:
+            return self._kept[name]
         table = self._warehouse.table(name)
         return table.read() if table.exists() else self.derive(name)
 
+    def is_stored(self, name: str) -> bool:
+        return self._warehouse.table(name).exists()
+
+    def transactions_once(self, *columns: str) -> DataFrame:
+        """Some columns of the silver transactions, for a job that reads them several times.
+
+        Unless they are stored, the export is parsed once into scratch space. Whatever is derived
+        from them afterwards is then derived from that, and has only these columns to go on.
+        """
+        name = "silver_transactions"
+        if not self.is_stored(name):
+            self._kept[name] = materialize(self.derive(name).select(*columns))
+        return self[name].select(*columns)
+
     def derive(self, name: str) -> DataFrame:
         """Compute a dataset from its inputs, even if it is stored."""
         layer, subject = split_name(name)
         if layer == "bronze":
             return read_export(self._spark, self._warehouse.root, FEEDS[subject])
         if name == CALENDAR_TABLE:
-            return calendar(self._spark, EXPORT_DATE)
+            # A folder of exports stands still at their date, while a warehouse goes on.
+            is_live = self.is_stored("bronze_transactions")
+            return calendar(self._spark, None if is_live else EXPORT_DATE)
         dataset = DATASETS[name]
         return dataset.build(*(self[source] for source in dataset.inputs))
 

@@ -19,6 +19,7 @@ FACT_COLUMNS = (
     "datetime",
     "date_transaction",
 )
+TRANSACTION_COLUMNS = [column for column in FACT_COLUMNS if column != "seller_id"]
 
 
 def fact(transactions: DataFrame, bridge: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

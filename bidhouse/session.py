@@ -34,9 +34,16 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session with the recommended settings. Without `master`, spark-submit chooses it."""
+    """A session with the recommended settings. Without `master`, spark-submit chooses it.
+
+    Unless told otherwise, a local session shuffles into one partition per core instead of 200.
+    Each partition of a stream's state commits its own files in every micro-batch.
+    """
     builder = SparkSession.builder.appName("bidhouse").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +21,28 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+@dataclass(frozen=True)
+class Buckets:
+    """Files dealt by a hash of `column`, so that a join or window on it needs no shuffle.
+
+    Spark writes and recognises buckets only through its catalog. A folder is therefore entered
+    there for a moment, under a name of its own; dropping such an entry leaves the files.
+    """
+
+    column: str
+    count: int
+
+    def write(self, rows: DataFrame, folder: str, **options: bool) -> None:
+        dealt = rows.repartition(self.count, self.column).write.bucketBy(self.count, self.column)
+        with _passing_name(rows.sparkSession) as name:
+            dealt.sortBy(self.column).saveAsTable(name, "parquet", path=folder, **options)
+
+    def read(self, spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+        with _passing_name(spark) as name:
+            spark.sql(_external(name, location, schema, self))
+            return spark.table(name)
+
+
 @dataclass(frozen=True)
 class CatalogEntry:
     """A table's name in the catalog, its comment, and the layer shown as its `quality` property."""
@@ -37,13 +62,16 @@ class CatalogEntry:
         comment, quality = _literal(self.comment), _literal(self.quality)
         return f"COMMENT {comment} TBLPROPERTIES (quality = {quality})"
 
-    def point_at(self, spark: SparkSession, location: str, schema: StructType) -> None:
+    def point_at(
+        self, spark: SparkSession, location: str, schema: StructType, buckets: Buckets | None = None
+    ) -> None:
         """Make the entry an external table over the Parquet files below `location`."""
         if spark.catalog.tableExists(self.identifier):
             # Dropping a managed table would delete its files, which are not this library's.
             if spark.catalog.getTable(self.identifier).tableType != "EXTERNAL":
                 raise ValueError(f"{self.identifier} exists and is not an external table")
-            if spark.table(self.identifier).schema.simpleString() == schema.simpleString():
+            columns = spark.table(self.identifier).schema
+            if columns.simpleString() == schema.simpleString() and not buckets:
                 spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION ?", [location])
                 return
             spark.sql(f"DROP TABLE {self.identifier}")
@@ -51,13 +79,7 @@ class CatalogEntry:
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION ?",
             [self.database_folder],
         )
-        spark.sql(
-            f"""
-            CREATE TABLE {self.identifier} ({schema.toDDL()})
-            USING parquet OPTIONS (recursiveFileLookup = true)
-            LOCATION {_literal(location)} {self._description}
-            """
-        )
+        spark.sql(f"{_external(self.identifier, location, schema, buckets)} {self._description}")
 
     def refresh(self, spark: SparkSession) -> None:
         """Make the session notice files that were added to the location."""
@@ -76,8 +98,10 @@ class NewestRowsEntry(CatalogEntry):
         name = f"{self.name}_changes"
         return CatalogEntry(self.database, self.database_folder, name, self.comment, self.quality)
 
-    def point_at(self, spark: SparkSession, location: str, schema: StructType) -> None:
-        self.changes.point_at(spark, location, schema)
+    def point_at(
+        self, spark: SparkSession, location: str, schema: StructType, buckets: Buckets | None = None
+    ) -> None:
+        self.changes.point_at(spark, location, schema, buckets)
         columns = ", ".join(quoted(name) for name in schema.names if name != self.order)
         keys = ", ".join(map(quoted, self.keys))
         spark.sql(
@@ -96,6 +120,24 @@ class NewestRowsEntry(CatalogEntry):
         self.changes.refresh(spark)
 
 
+def _external(name: str, location: str, schema: StructType, buckets: Buckets | None) -> str:
+    layout = buckets and f"CLUSTERED BY ({quoted(buckets.column)}) INTO {buckets.count} BUCKETS"
+    return f"""
+        CREATE TABLE {name} ({schema.toDDL()})
+        USING parquet OPTIONS (recursiveFileLookup = true)
+        {layout or ""} LOCATION {_literal(location)}
+    """
+
+
+@contextmanager
+def _passing_name(spark: SparkSession) -> Iterator[str]:
+    name = f"bidhouse_buckets_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 def _literal(text: str) -> str:
     """Text as a SQL literal. CREATE VIEW takes no parameters."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from contextlib import closing
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -11,6 +13,7 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self._java = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -26,6 +29,12 @@ class Files:
         matches = self._system.globStatus(self._path(pattern)) or []
         return sorted(match.getPath().toString() for match in matches)
 
+    def glob_below(self, folder: str, pattern: str) -> list[str]:
+        """The paths at any depth below a folder whose last part matches a pattern."""
+        if not self._system.globStatus(self._path(f"{folder}/*")):
+            return []
+        return self.glob(f"{folder}/{pattern}") + self.glob_below(f"{folder}/*", pattern)
+
     def create(self, path: str, content: str | bytes = "") -> None:
         """Write a small file, which must not exist yet."""
         with closing(self._system.create(self._path(path), False)) as stream:
@@ -36,6 +45,15 @@ class Files:
         with closing(self._system.open(self._path(path))) as stream:
             return stream.readAllBytes().decode()
 
+    def lines(self, path: str) -> Iterator[str]:
+        """The lines of a plain or compressed text file, read only as far as they are asked for."""
+        stream = self._system.open(self._path(path))
+        if codec := self._codecs.getCodec(self._path(path)):
+            stream = codec.createInputStream(stream)
+        text = getattr(self._java, "java.io.InputStreamReader")(stream, "UTF-8")
+        with closing(getattr(self._java, "java.io.BufferedReader")(text)) as reader:
+            yield from (line.removeprefix("\ufeff") for line in iter(reader.readLine, None))
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a name that is not taken."""
         if self.exists(target):
@@ -43,6 +61,11 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
+    def remove(self, folder: str) -> None:
+        """Remove a folder with all in it. The caller answers for having made it in this run."""
+        if not self._system.delete(self._path(folder), True):
+            raise OSError(f"could not remove {folder}")
+
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that lasts until the application ends."""
         if self.exists(path):
@@ -53,4 +76,9 @@ class Files:
     def remove_temporary_folder(self, path: str) -> None:
         """Remove early a temporary folder that this application made. Any other path is left."""
         if self._system.cancelDeleteOnExit(self._path(path)):
-            self._system.delete(self._path(path), True)
+            self.remove(path)
+
+    @cached_property
+    def _codecs(self):
+        factory = getattr(self._java, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        return factory(self._system.getConf())

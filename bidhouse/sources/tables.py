@@ -6,13 +6,14 @@ Every write is a *load*: a new folder, complete once Spark has put `_SUCCESS` in
     <table folder>/v00000002/00000001-2024-06-08/   a load appended to it
 
 A table is the complete loads of its newest version, and its catalog entry points at that version.
-Nothing is overwritten or deleted, so a failed write leaves the table as it was and a running
+A write overwrites and deletes nothing, so a failed one leaves the table as it was and a running
 query keeps its files. A load carries the label of the run, delivery or micro-batch that made it,
 which is how a restarted job knows what it has done. One job at a time may write to a table.
 """
 
 from __future__ import annotations
 
+import json
 import logging
 import re
 from collections.abc import Sequence
@@ -23,7 +24,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bidhouse.sources.catalog import CatalogEntry
+from bidhouse.operators.joins import estimated_bytes
+from bidhouse.session import shuffle_partitions
+from bidhouse.sources.catalog import Buckets, CatalogEntry
 from bidhouse.sources.files import Files
 
 log = logging.getLogger(__name__)
@@ -31,6 +34,12 @@ log = logging.getLogger(__name__)
 LOAD_COLUMN = "_load"
 REWRITTEN = "rewritten"
 EARLIER_LABELS = "_labels"
+BUCKET_COUNT = "_buckets-"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+BYTES_PER_BUCKET = 64 << 20
+
+# The version folders that this application has created, which alone it may remove.
+_own_versions: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -92,6 +101,12 @@ class Table:
         """The table as it is now. Later writes do not change the returned frame."""
         return self._scan(self.loads())
 
+    def size(self) -> DataFrame:
+        """The present `row_count` as one row, which is null if the table does not exist."""
+        if self.exists():
+            return self.read().agg(F.count("*").alias("row_count"))
+        return self.spark.sql("SELECT CAST(NULL AS bigint) AS row_count")
+
     def read_load(self, label: str) -> DataFrame:
         """The rows that were written under one label."""
         return self._scan([load for load in self._loads_apart(label) if load.label == label])
@@ -140,7 +155,7 @@ class Table:
         if target == self._registered:
             self.entry.refresh(self.spark)
         else:
-            self.entry.point_at(self.spark, *target)
+            self.entry.point_at(self.spark, *target, self._buckets(newest))
             self._registered = target
 
     def superseded(self) -> list[str]:
@@ -149,10 +164,16 @@ class Table:
         others = [version for version in self._versions() if version not in current]
         return others + self._files.glob(f"{self.folder}/_unfinished-*")
 
+    def discard_own_versions(self) -> None:
+        """Remove those superseded versions that this application wrote itself. Others stay."""
+        for version in _own_versions.intersection(self.superseded()):
+            self._files.remove(version)
+
     def _versions(self) -> list[str]:
         return self._files.glob(f"{self.folder}/v{'[0-9]' * 8}")
 
     def _begin(self, rows: DataFrame, first: Load) -> DataFrame:
+        _own_versions.add(first.version_folder)
         self._write(rows, first, first.folder)
         self.register()
         return self.read()
@@ -166,9 +187,15 @@ class Table:
 
     def _write(self, rows: DataFrame, load: Load, folder: str) -> None:
         log.info("writing %s", load.folder)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        if buckets := self._buckets(load):
+            buckets.write(rows, folder, **MARK_SUCCESS)
+        else:
+            rows.write.options(**MARK_SUCCESS).parquet(folder)
         self._known_schema = (load, rows.schema.toNullable())
 
+    def _buckets(self, load: Load) -> Buckets | None:
+        return None
+
     def _schema(self, load: Load) -> StructType:
         if not self._known_schema or self._known_schema[0] != load:
             self._known_schema = (load, self.spark.read.parquet(load.folder).schema)
@@ -202,6 +229,9 @@ class KeyedTable(Table):
 
     An upsert therefore writes only what changed. After `max_changes` of them the current rows are
     written out whole, which keeps reading cheap. Keys must not be null.
+
+    All loads of a version are bucketed alike on the first key, so neither reading the table nor
+    looking up keys shuffles it. Each version chooses its number of buckets by its size.
     """
 
     def __init__(
@@ -218,16 +248,12 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         loads = self.loads()
-        rows = self._scan(loads[:1])
-        if loads[1:]:
-            changes = self._scan(loads[1:])
-            unchanged = rows.join(changes, self.keys, "left_anti")
-            rows = self._newest(changes).unionByName(unchanged)
-        return rows.drop(LOAD_COLUMN)
+        rows = self._changes(loads)
+        return (self._newest(rows) if loads[1:] else rows).drop(LOAD_COLUMN)
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows that match `wanted`: distinct rows of some or all key columns."""
-        rows = self._scan(self.loads()).join(wanted, wanted.columns, "left_semi")
+        """The current rows whose first key occurs in `wanted`."""
+        rows = self._changes(self.loads()).join(wanted, self.keys[0], "left_semi")
         return self._newest(rows).drop(LOAD_COLUMN)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
@@ -242,5 +268,30 @@ class KeyedTable(Table):
         newest = F.max(LOAD_COLUMN).over(Window.partitionBy(*self.keys)) == F.col(LOAD_COLUMN)
         return rows.withColumn("_newest", newest).where("_newest").drop("_newest")
 
+    def _changes(self, loads: Sequence[Load]) -> DataFrame:
+        """The rows of all loads, in their buckets."""
+        if not (buckets := loads and self._buckets(loads[-1])):
+            return self._scan(loads)
+        return buckets.read(self.spark, loads[-1].version_folder, self._schema(loads[-1]))
+
+    def _buckets(self, load: Load) -> Buckets | None:
+        markers = self._files.glob(f"{load.version_folder}/{BUCKET_COUNT}*")
+        return Buckets(self.keys[0], int(markers[0].rpartition("-")[2])) if markers else None
+
+    def _schema(self, load: Load) -> StructType:
+        """The columns as the version's marker has them, since an empty bucket has no file."""
+        if not (buckets := self._buckets(load)):
+            return super()._schema(load)
+        marker = f"{load.version_folder}/{BUCKET_COUNT}{buckets.count}"
+        return StructType.fromJson(json.loads(self._files.read(marker)))
+
+    def _begin(self, rows: DataFrame, first: Load) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        wanted = max(cores, estimated_bytes(rows) // BYTES_PER_BUCKET)
+        count = min(wanted, shuffle_partitions(self.spark))
+        schema = rows.withColumn(LOAD_COLUMN, F.lit(0)).schema.toNullable()
+        self._files.create(f"{first.version_folder}/{BUCKET_COUNT}{count}", schema.json())
+        return super()._begin(rows, first)
+
     def _write(self, rows: DataFrame, load: Load, folder: str) -> None:
         super()._write(rows.withColumn(LOAD_COLUMN, F.lit(load.number)), load, folder)

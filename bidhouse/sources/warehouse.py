@@ -15,13 +15,16 @@ from bidhouse.sources.tables import LOAD_COLUMN, KeyedTable, SparseTable, Table
 SOURCE_LAYER = "source"
 LAYERS = (SOURCE_LAYER, "bronze", "quarantine", "silver", "gold")
 
-# Tables are named <layer>_<subject>, but for the generated dimensions, which are gold.
-DIMENSION_PREFIX = "dim"
+# Tables are named <layer>_<subject>, but for the generated dimensions, which are gold, and the
+# users' own checked datasets, which lie in silver under their whole name.
+DIMENSION_PREFIX, CHECKED_PREFIX = "dim", "checked"
 
 
 def split_name(name: str) -> tuple[str, str]:
     """The layer and the subject of a table name: `silver_buyers` gives silver and buyers."""
     prefix, _, subject = name.partition("_")
+    if prefix == CHECKED_PREFIX:
+        return "silver", name
     return ("gold" if prefix == DIMENSION_PREFIX else prefix), subject
 
 

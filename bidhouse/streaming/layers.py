@@ -9,18 +9,19 @@ from pyspark.sql import DataFrame
 from bidhouse.plans import gold, silver
 from bidhouse.plans.bronze import bronze_table
 from bidhouse.plans.datasets import DATASETS
+from bidhouse.plans.layout import around
 from bidhouse.plans.quality import TRANSACTION_RULES
 from bidhouse.session import side_by_side
 from bidhouse.sources.csv_files import stream_csv
 from bidhouse.sources.feeds import ARRIVAL_COLUMNS, Feed
 from bidhouse.sources.warehouse import SOURCE_LAYER, Warehouse
-from bidhouse.streaming.runner import BATCH_BYTES, StreamJob, into_table
+from bidhouse.streaming.runner import StreamJob, file_stream, into_table
 
 
 def pick_up_files(feed: Feed, warehouse: Warehouse) -> StreamJob:
     """Append each CSV file that appears in the feed's source folder to its bronze table, once."""
     folder = warehouse.folder(SOURCE_LAYER, feed.name)
-    records = stream_csv(warehouse.spark, folder, feed.columns, BATCH_BYTES)
+    records = stream_csv(warehouse.spark, folder, feed.columns, file_stream(warehouse.spark))
     return into_table(records, bronze_table(warehouse, feed.name), warehouse)
 
 
@@ -42,13 +43,14 @@ def validate_transactions(deliveries: DataFrame, warehouse: Warehouse) -> Stream
 def feed_fact(raw: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Append raw transactions to the fact, with their sellers from the stored bridge.
 
-    The join runs inside each micro-batch, where Spark sizes it and splits a hot sale.
+    The join runs inside each micro-batch, where Spark sizes it and splits a hot sale. Of a bridge
+    that is clustered on `sales_id`, only the parts around the batch's sales are read.
     """
     bridge = DATASETS["silver_sales_sellers"].table(warehouse)
     fact = DATASETS["gold_transactions"].table(warehouse)
 
     def store(batch: DataFrame, label: str) -> None:
-        fact.append(gold.fact(batch, bridge.read()), label)
+        fact.append(gold.fact(batch, around(bridge.read(), "sales_id", batch)), label)
 
     transactions = silver.transactions(raw).drop("item", "item_description")
     return StreamJob(transactions, store, fact, warehouse)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bidhouse.plans import silver
-from bidhouse.plans.datasets import publish
+from bidhouse.plans.datasets import DATASETS, Datasets
+from bidhouse.plans.layout import by_sale
 from bidhouse.sources.feeds import SALES, TRANSACTIONS
 from bidhouse.sources.warehouse import Warehouse
 from bidhouse.streaming import layers, stateful
@@ -45,8 +46,9 @@ def stream_gold_transactions(
     A transaction whose sale is not in the bridge when it arrives gives no row.
     """
     warehouse = Warehouse(spark, root)
-    if not warehouse.table("silver_sales_sellers").exists():
-        publish(warehouse, data_dir, "silver_sales_sellers")
+    bridge = DATASETS["silver_sales_sellers"].table(warehouse)
+    if not bridge.exists():
+        bridge.replace(by_sale(Datasets(spark, data_dir)["silver_sales_sellers"]))
     layers.feed_fact(stream_export(spark, data_dir, TRANSACTIONS), warehouse).drain()
     return warehouse.table("gold_transactions").read()
 

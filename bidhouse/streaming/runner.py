@@ -7,9 +7,8 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from bidhouse.session import is_local
 from bidhouse.sources.feeds import Feed
 from bidhouse.sources.files import Files
 from bidhouse.sources.tables import Table
@@ -22,6 +21,11 @@ STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would ignore one that is over a week old."""
+    return spark.readStream.options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
+
+
 def stream_export(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     """The files of the feed's export as a stream."""
     return feed.with_nulls(_stream_table(spark, data_dir, feed.export_table, feed.schema))
@@ -37,8 +41,7 @@ def _stream_table(spark: SparkSession, data_dir: str, table: str, schema: str) -
     if not Files(spark, data_dir).exists(f"{data_dir}/{table}.parquet"):
         raise FileNotFoundError(f"there is no {table}.parquet in {data_dir}")
     # Given as a pattern, the table may be a single file as well as a folder that grows.
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES)
-    return reader.parquet(f"{data_dir}/{{{table}}}.parquet")
+    return file_stream(spark).schema(schema).parquet(f"{data_dir}/{{{table}}}.parquet")
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,7 @@ class StreamJob:
             .foreachBatch(lambda batch, number: self.store(batch, f"batch-{number}"))
             .trigger(**trigger)
         )
-        with _stream_defaults(self.rows.sparkSession):
+        with _state_off_the_heap(self.rows.sparkSession):
             return writer.start()
 
     def drain(self) -> None:
@@ -100,20 +103,13 @@ def into_table(rows: DataFrame, table: Table, warehouse: Warehouse) -> StreamJob
 
 
 @contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a stream that is started here, where the session has not chosen its own.
-
-    State is kept off the heap. Every state partition commits its own files in every micro-batch,
-    so a local session gets one per core instead of 200.
-    """
-    defaults = {STATE_STORE_SETTING: ROCKSDB}
-    if is_local(spark):
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+def _state_off_the_heap(spark: SparkSession) -> Iterator[None]:
+    """Let a stream that is started here use RocksDB, unless the session has chosen a store."""
+    if spark.conf.get(STATE_STORE_SETTING, None):
+        yield
+        return
+    spark.conf.set(STATE_STORE_SETTING, ROCKSDB)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        spark.conf.unset(STATE_STORE_SETTING)

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from pathlib import Path
 from random import Random
 
 from bidhouse.sources.feeds import FEEDS, SOURCE_LINES_SCHEMA, Feed
-from tests.support import arrow_table, land
+from tests.support import ORDERS_SCHEMA, arrow_table, land
 
 MISSING = [None, ""]
 NAMES = [*MISSING, " ", "ann", "ANN", "ann ", "bob", "Zoë", "Zoë", "ｚ", "📦", "NULL"]
@@ -45,6 +46,7 @@ VALUES = {
 # The gaps between these days include exactly 28 and 29 days.
 DELIVERY_DAYS = [date(2024, 6, 8), date(2024, 6, 9), date(2024, 7, 7), date(2024, 7, 8)]
 DELIVERY_DAYS += [date(2024, 9, 1)]
+ORDER_DAYS = [None, date(1995, 1, 1)]
 
 
 def write_awkward_data(folder: Path, size: int, seed: int = 0) -> str:
@@ -65,6 +67,9 @@ def write_awkward_data(folder: Path, size: int, seed: int = 0) -> str:
     numbered = [(3 * at - 50, *line) for at, line in enumerate(lines)]
     random.shuffle(numbered)
     land(folder, "source_lines", arrow_table(SOURCE_LINES_SCHEMA, numbered))
+    choices = [None, 1], [*MISSING, "O", "F", "o", "F "], [None, 0.1, math.nan], ORDER_DAYS
+    orders = [(key, *map(random.choice, choices)) for key in range(size // 10)]
+    land(folder, "orders", arrow_table(ORDERS_SCHEMA, orders))
     return str(folder)
 
 

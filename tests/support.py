@@ -25,10 +25,15 @@ Result = DataFrame | pa.Table
 
 DEFINITIONS = load_definitions()
 
+ORDERS_SCHEMA = (
+    "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double, "
+    "o_orderdate date"
+)
 FEED_TABLES = {
     **{feed.export_table: feed.schema for feed in FEEDS.values()},
     **{feed.deliveries_table: feed.deliveries_schema for feed in FEEDS.values()},
     "source_lines": SOURCE_LINES_SCHEMA,
+    "orders": ORDERS_SCHEMA,
 }
 
 # All people, addresses and sales in the tests are made up.
@@ -93,6 +98,8 @@ class Stopped(Exception):
 
 def sample_data(scale: str) -> str:
     """The folder of the generated sample data at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError(f"set TEST_DATA_DIR to the folder that holds the sample data {scale}")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
