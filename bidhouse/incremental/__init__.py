@@ -1,5 +1,6 @@
 """Jobs that bring stored tables up to date with the feeds' deliveries instead of rebuilding them.
 
 Each can be stopped at any point and run again, and a delivery applied twice changes nothing.
-A delivery is all of a feed's records with one `delivered_on`, and is expected to arrive whole.
+A delivery is all of a feed's records with one `delivered_on`. It may arrive in parts: a job
+remembers how many of its records it has seen, and takes it up again when there are more.
 """

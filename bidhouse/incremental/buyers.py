@@ -14,6 +14,7 @@ from bidhouse.plans.datasets import DATASETS
 from bidhouse.plans.quality import BUYER_RULES
 from bidhouse.session import side_by_side
 from bidhouse.sources.feeds import BUYERS
+from bidhouse.sources.scratch import materialize
 from bidhouse.sources.warehouse import Warehouse
 
 
@@ -52,26 +53,44 @@ class CurrentBuyers:
 
 
 class BuyerQuarantine:
-    """The buyer quarantine, which a row leaves once a valid record with its id is delivered."""
+    """The buyer quarantine, which a row leaves once a valid record with its id is delivered.
+
+    The days on which its ids were mended are kept apart from the released rows, so that a delivery
+    which comes out of order can still bring a release forward.
+    """
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.held = DATASETS["quarantine_buyers"].table(warehouse)
         self.released = warehouse.table(
             "quarantine_buyers_released", "Quarantined buyers that the source has since mended"
         )
+        self.mendings = warehouse.table(
+            "quarantine_buyer_mendings", "Days on which a quarantined id was delivered valid"
+        )
 
     def start(self, quarantined: DataFrame) -> None:
         """Begin with these rows held and none released."""
-        none_yet = quarantined.limit(0).withColumn("released_on", F.lit(None).cast("date"))
-        self.released.replace(none_yet, EXPORT)
+        none_yet = self.released.replace(quarantined.limit(0), EXPORT)
+        never = F.lit(None).cast("date").alias("released_on")
+        self.mendings.replace(none_yet.select("id", never), EXPORT)
         self.held.replace(quarantined, EXPORT)
 
-    def release(self, deliveries: DataFrame) -> None:
-        """Move the rows that one or more deliveries mend out of the stored quarantine."""
-        mended = BUYER_RULES.passing(deliveries).groupBy("id")
-        first_mended = mended.agg(F.min("delivered_on").alias("released_on"))
-        self.released.append(skew_join(self._still_held(), first_mended, ["id"]))
-        self.held.rewrite(self._still_held())
+    def release(self, deliveries: DataFrame, label: str | None = None) -> None:
+        """Move the rows that one or more deliveries mend out of the stored quarantine.
+
+        If they mend nothing new, no more is written than that their `label` is done.
+        """
+        mended = materialize(_first_mended(BUYER_RULES.passing(deliveries), "delivered_on"))
+        if not _having(self.held.read(), mended).isEmpty():
+            self.released.append(_having(self._still_held(), mended))
+            self.held.rewrite(self._still_held())
+
+        known = _having(self.mendings.read(), mended).withColumnRenamed("released_on", "known_on")
+        is_no_sooner = F.col("released_on") >= F.col("known_on")
+        relevant = _having(mended, self.released.read().select("id").distinct())
+        sooner = skew_join(relevant, known, ["id"], "left_anti", is_no_sooner)
+        if label or not sooner.isEmpty():
+            self.mendings.append(sooner, label)
 
     def read(self) -> DataFrame:
         """Every row that was ever held, with its `status` and the day of its release."""
@@ -80,11 +99,20 @@ class BuyerQuarantine:
             .when(F.col("released_on").isNull(), "waiting")
             .otherwise("released")
         )
-        held = self._still_held()
-        rows = held.unionByName(self.released.read(), allowMissingColumns=True)
+        held, days = self._still_held(), _first_mended(self.mendings.read(), "released_on")
+        released = skew_join(self.released.read(), days, ["id"], "left")
+        rows = held.unionByName(released, allowMissingColumns=True)
         return rows.select(*held.columns, status.alias("status"), "released_on")
 
     def _still_held(self) -> DataFrame:
         """The held rows, less those that a stop between the two writes left in both tables."""
         released = self.released.read().select("id").distinct()
         return skew_join(self.held.read(), released, ["id"], "left_anti")
+
+
+def _first_mended(rows: DataFrame, day: str) -> DataFrame:
+    return rows.groupBy("id").agg(F.min(day).alias("released_on"))
+
+
+def _having(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return skew_join(rows, ids, ["id"], "left_semi")

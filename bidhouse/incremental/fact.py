@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidhouse.incremental.merging import EXPORT, delivered_on, delivery_days
-from bidhouse.operators.frames import union_labelled
+from bidhouse.incremental.merging import EXPORT, delivered_on, delivery_marks
 from bidhouse.operators.joins import skew_join
 from bidhouse.plans import gold, silver
 from bidhouse.plans.datasets import DATASETS
+from bidhouse.plans.gold import TRANSACTION_COLUMNS
+from bidhouse.plans.layout import around, by_sale
 from bidhouse.plans.quality import TRANSACTION_RULES
 from bidhouse.session import side_by_side
-from bidhouse.sources.scratch import materialize
+from bidhouse.sources.feeds import ARRIVAL_COLUMNS, SALES, TRANSACTIONS, Feed
+from bidhouse.sources.scratch import materialize, release
 from bidhouse.sources.warehouse import Warehouse
 
-TRANSACTION_COLUMNS = [column for column in gold.FACT_COLUMNS if column != "seller_id"]
 PAIR = ["seller_id", "sales_id"]
 
 
@@ -28,9 +30,10 @@ class FactLoader:
     A delivery adds its transactions for all sellers known by then, and the earlier transactions
     of a sale for each seller it newly names. A transaction whose sale is unknown waits for it.
 
-    Deliveries are applied in steps. A step first enters its deliveries in a ledger and writes the
+    Deliveries are applied in steps. A step first copies its new records to a ledger and writes the
     fact last, all under one label. It reads the tables as they were before that label, so after
-    a stop it is simply done again.
+    a stop it is simply done again. The fact, the bridge and the waiting transactions are stored
+    clustered on `sales_id`, and a step reads only their parts around the sales that it names.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -43,33 +46,36 @@ class FactLoader:
         self.quarantine = warehouse.table(
             "quarantine_transaction_deliveries", "Delivered transactions that break a rule"
         )
-        self.ledger = warehouse.table("bronze_fact_deliveries", "The deliveries in the fact")
+        self.ledger = warehouse.table("bronze_fact_deliveries", "The records in the fact")
 
     def start(self, transactions: DataFrame, bridge: DataFrame) -> None:
         """Begin, or begin again, with the silver transactions and the bridge of a full export."""
         for table in (self.ledger, self.quarantine):
             if table.exists():
                 table.replace(table.read().limit(0), EXPORT)
-        bridge = self.bridge.replace(bridge, EXPORT)
-        self.early.replace(_without_sale(transactions, bridge), EXPORT)
+        transactions = materialize(transactions.select(TRANSACTION_COLUMNS))
+        bridge = self.bridge.replace(by_sale(bridge), EXPORT)
+        self.early.replace(by_sale(_without_sale(transactions, bridge)), EXPORT)
         rows = gold.fact(transactions, bridge).withColumn("loaded_on", F.lit(None).cast("date"))
-        self.fact.replace(rows, EXPORT)
+        self.fact.replace(by_sale(rows), EXPORT)
+        release(transactions)
 
     def catch_up(self, transactions: DataFrame, sales: DataFrame, days_per_step: int = 4) -> None:
-        """Apply, in order, those deliveries of the two raw feeds that are not in the fact yet.
+        """Apply, in order, those records of the two raw feeds that are not in the fact yet.
 
-        A step may have to scan the stored fact, so a backlog is taken several days at a time.
+        A backlog is taken several days at a time.
         """
-        feeds = {"transactions": transactions, "sales": sales}
-        days = {name: rows.select("delivered_on") for name, rows in feeds.items()}
-        pending = union_labelled("feed", days).distinct()
+        feeds = {TRANSACTIONS: transactions, SALES: sales}
         if self.ledger.exists():
-            self._finish_step(feeds)
-            pending = pending.subtract(self.ledger.read())
-        pending = materialize(pending)
-        for step in batched(delivery_days(pending), days_per_step):
-            self.ledger.append(delivered_on(pending, *step))
-            self._finish_step(feeds)
+            self._finish_step()
+        pending = {feed: self._pending_days(feed, records) for feed, records in feeds.items()}
+        for step in batched(sorted(set().union(*pending.values())), days_per_step):
+            offers, listings = (
+                self._unseen(feed, records, pending[feed].intersection(step))
+                for feed, records in feeds.items()
+            )
+            self.ledger.append(offers.unionByName(listings, allowMissingColumns=True))
+            self._finish_step()
 
     def read(self) -> DataFrame:
         """The fact. `loaded_on` is the delivery that completed a row; null for the export."""
@@ -79,17 +85,22 @@ class FactLoader:
         """The transactions whose sale has still not arrived."""
         return gold.without_sale(self.early.read(), self.bridge.read())
 
-    def _finish_step(self, feeds: dict[str, DataFrame]) -> None:
-        label = self.ledger.loads()[-1].label
-        if self.fact.has(label):
-            return
-        entered = self.ledger.read_load(label).collect()
+    def _pending_days(self, feed: Feed, records: DataFrame) -> set[date]:
+        entered = delivery_marks(_of_feed(self.ledger.read(), feed)) if self.ledger.exists() else {}
+        return {day for day, _ in delivery_marks(records).items() - entered.items()}
 
-        def due(feed: str) -> DataFrame:
-            days = [entry.delivered_on for entry in entered if entry.feed == feed]
-            return delivered_on(feeds[feed], *days)
+    def _unseen(self, feed: Feed, records: DataFrame, days: set[date]) -> DataFrame:
+        records = delivered_on(records, *days)
+        if self.ledger.exists():
+            entered = delivered_on(_of_feed(self.ledger.read(), feed), *days)
+            records = records.join(entered, "record_id", "left_anti")
+        return records.withColumn("feed", F.lit(feed.name))
 
-        self._apply(due("transactions"), due("sales"), label)
+    def _finish_step(self) -> None:
+        label = self.ledger.loads()[-1].label
+        if not self.fact.has(label):
+            entered = self.ledger.read_load(label)
+            self._apply(_of_feed(entered, TRANSACTIONS), _of_feed(entered, SALES), label)
 
     def _apply(self, transactions: DataFrame, sales: DataFrame, label: str) -> None:
         arrived = silver.transactions(transactions, keep=["delivered_on"])
@@ -107,15 +118,15 @@ class FactLoader:
         jobs = [
             new_rows,
             partial(self.quarantine.append, TRANSACTION_RULES.failing(transactions), label),
-            partial(self.bridge.append, new_pairs.select(PAIR), label),
+            partial(self.bridge.append, by_sale(new_pairs.select(PAIR)), label),
             partial(self.early.append, _without_sale(arrived, pairs), label),
         ]
-        self.fact.append(side_by_side(self.spark, jobs)[0], label)
+        self.fact.append(by_sale(side_by_side(self.spark, jobs)[0]), label)
 
     def _pairs_of_named_sales(self, arrived: DataFrame, listed: DataFrame, label: str) -> DataFrame:
         """All pairs of the sales that a step names. `paired_on` is null for those known before."""
         named = materialize(arrived.select("sales_id").union(listed.select("sales_id")).distinct())
-        stored = self.bridge.read_without(label)
+        stored = around(self.bridge.read_without(label), "sales_id", named)
         known = skew_join(stored, named, ["sales_id"], "left_semi", nulls_match=True)
         is_new = F.count("delivered_on") == F.count("*")
         return (
@@ -141,14 +152,20 @@ class FactLoader:
             .where("gains")
         )
         new_sales, known_sales = gaining.where("NOT known"), materialize(gaining.where("known"))
-        waited = skew_join(self.early.read_without(label), new_sales, ["sales_id"], "left_semi")
+        early = around(self.early.read_without(label), "sales_id", new_sales)
+        waited = skew_join(early, new_sales, ["sales_id"], "left_semi")
         if known_sales.isEmpty():
             return waited
         of_one_seller = F.col("seller_id").eqNullSafe(F.col("old_seller"))
-        loaded = skew_join(self.fact.read(), known_sales, ["sales_id"], "left_semi", of_one_seller)
+        stored = around(self.fact.read(), "sales_id", known_sales)
+        loaded = skew_join(stored, known_sales, ["sales_id"], "left_semi", of_one_seller)
         return waited.unionByName(loaded.select(TRANSACTION_COLUMNS))
 
 
+def _of_feed(ledger: DataFrame, feed: Feed) -> DataFrame:
+    return ledger.where(F.col("feed") == feed.name).select(*ARRIVAL_COLUMNS, *feed.columns)
+
+
 def _without_sale(transactions: DataFrame, bridge: DataFrame) -> DataFrame:
     identified = transactions.where(F.col("sales_id").isNotNull()).select(TRANSACTION_COLUMNS)
     return gold.without_sale(identified, bridge)

@@ -1,8 +1,4 @@
-"""Steps that the incremental jobs share.
-
-A stored table is first narrowed to a delivery's keys by a semi join. These keys are written out
-beforehand, so that Spark knows their size and, while they are few, does not shuffle the table.
-"""
+"""Steps that the incremental jobs share."""
 
 from __future__ import annotations
 
@@ -19,14 +15,17 @@ from bidhouse.sources.tables import KeyedTable, Table
 
 # The label of the load that holds the full export.
 EXPORT = "export"
-# The label of any other load lists the days of its deliveries, and has to fit a folder name.
-DAYS_PER_LOAD = 16
+# The label of any other load lists the marks of its deliveries, and has to fit a folder name.
+DAYS_PER_LOAD = 9
+
 
+def delivery_marks(deliveries: DataFrame) -> dict[date, str]:
+    """The days of the deliveries in order, each with a mark that changes when the delivery grows.
 
-def delivery_days(deliveries: DataFrame) -> list[date]:
-    """The days of the deliveries, in order."""
-    days = deliveries.select("delivered_on").distinct()
-    return sorted(row.delivered_on for row in days.collect())
+    Records are only ever added to a feed, so the day and its number of records will do.
+    """
+    sizes = deliveries.groupBy("delivered_on").count().collect()
+    return {day: f"{day}.{records}" for day, records in sorted(sizes)}
 
 
 def delivered_on(deliveries: DataFrame, *days: date) -> DataFrame:
@@ -35,14 +34,20 @@ def delivered_on(deliveries: DataFrame, *days: date) -> DataFrame:
 
 
 def new_deliveries(deliveries: DataFrame, *tables: Table) -> Iterator[tuple[DataFrame, str]]:
-    """The deliveries that one of the tables lacks, in portions, each with its load's label.
+    """The deliveries that one of the tables lacks, or of which it lacks a part.
 
-    If there are none, there is one empty portion, so that a first run creates the tables.
+    They come whole, in portions, each with its load's label. If there are none, there is one empty
+    portion where that is needed to create the tables.
     """
-    held = [{day for label in table.labels() for day in label.split("_")} for table in tables]
-    days = [day for day in delivery_days(deliveries) if str(day) not in set.intersection(*held)]
-    for portion in list(batched(days, DAYS_PER_LOAD)) or [()]:
-        yield delivered_on(deliveries, *portion), "_".join(["delivered", *map(str, portion)])
+    held = set.intersection(
+        *({mark for label in table.labels() for mark in label.split("_")} for table in tables)
+    )
+    marks = {day: mark for day, mark in delivery_marks(deliveries).items() if mark not in held}
+    portions = list(batched(marks, DAYS_PER_LOAD))
+    if not (portions or all(table.exists() for table in tables)):
+        portions = [()]
+    for days in portions:
+        yield delivered_on(deliveries, *days), "_".join(["delivered", *map(marks.get, days)])
 
 
 def merge_greatest(
@@ -55,7 +60,7 @@ def merge_greatest(
     changes = greatest_per_key(rows, table.keys, order)
     if table.exists():
         changes, rank = materialize(changes), F.struct(*order)
-        stored = table.lookup(changes.select(table.keys)).select(*table.keys, rank.alias("_stored"))
+        stored = table.lookup(changes).select(*table.keys, rank.alias("_stored"))
         wins = F.col("_stored").isNull() | (rank > F.col("_stored"))
         changes = changes.join(stored, table.keys, "left").where(wins).select(rows.columns)
     table.upsert(changes, label)

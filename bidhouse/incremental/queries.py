@@ -60,7 +60,9 @@ def quarantine_buyers_release(
     quarantine = BuyerQuarantine(Warehouse(spark, root))
     if not quarantine.held.has(EXPORT):
         quarantine.start(Datasets(spark, data_dir)["quarantine_buyers"])
-    quarantine.release(read_deliveries(spark, data_dir, BUYERS))
+    deliveries = read_deliveries(spark, data_dir, BUYERS)
+    for records, label in new_deliveries(deliveries, quarantine.mendings):
+        quarantine.release(records, label)
     return quarantine.read()
 
 

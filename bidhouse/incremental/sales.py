@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from bidhouse.incremental.merging import EXPORT, delivered_on, delivery_days
+from bidhouse.incremental.merging import EXPORT, delivered_on, delivery_marks
+from bidhouse.operators.frames import union_all
 from bidhouse.operators.rules import BrokenRule
 from bidhouse.plans import gold, silver
 from bidhouse.plans.datasets import DATASETS
@@ -22,6 +25,8 @@ class SalesTables:
     """`silver_sales` and `gold_sales` over all batches that passed the sales rules.
 
     The first accepted batch replaces both tables. A later one can only add sales, and appends them.
+    If a further part of an accepted delivery breaks a rule, the whole delivery is withdrawn, which
+    alone takes a rebuild.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -41,18 +46,34 @@ class SalesTables:
             texts = materialize(texts)
             known = self.accepted.read().join(texts, texts.columns, "left_semi")
             texts, write = texts.join(known, texts.columns, "left_anti"), Table.append
-        write(self.accepted, texts, label)
-        write(self.silver, silver.typed_sales(self.accepted.read_load(label)), label)
-        write(self.gold, gold.dimension(self.silver.read_load(label)), label)
+        self._publish(write, texts, label)
 
     def catch_up(self, export: DataFrame, deliveries: DataFrame) -> dict[str, str]:
         """Refresh from the export and then each delivery. Returns each refused batch's rule."""
-        batches = {str(day): delivered_on(deliveries, day) for day in delivery_days(deliveries)}
+        marks = delivery_marks(deliveries)
+        batches = {EXPORT: export} | {marks[day]: delivered_on(deliveries, day) for day in marks}
         refusals = {}
-        for label, batch in {EXPORT: export, **batches}.items():
+        for label, batch in batches.items():
             try:
                 self.refresh(batch, label)
             except BrokenRule as refusal:
-                log.warning("the sales batch %s is refused: %s", label, refusal)
-                refusals[label] = refusal.rule_name
+                log.warning("the sales batch %s is refused: %s", _batch_of(label), refusal)
+                refusals[_batch_of(label)] = refusal.rule_name
+
+        # A batch that grew after a stop between the three writes leaves the tables out of step too.
+        labels = self.gold.labels()
+        if self.accepted.labels() - labels or refusals.keys() & set(map(_batch_of, labels)):
+            sound = (batch for label, batch in batches.items() if _batch_of(label) not in refusals)
+            texts = union_all(map(silver.sale_texts, [export.limit(0), *sound])).distinct()
+            self._publish(Table.replace, texts, f"rebuilt-{uuid4().hex}")
         return refusals
+
+    def _publish(self, write: Callable, texts: DataFrame, label: str) -> None:
+        write(self.accepted, texts, label)
+        write(self.silver, silver.typed_sales(self.accepted.read_load(label)), label)
+        write(self.gold, gold.dimension(self.silver.read_load(label)), label)
+
+
+def _batch_of(label: str) -> str:
+    """The export or the day that a load's label names, whatever size the batch had then."""
+    return label.partition(".")[0]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.functions.amounts import finite_sum
@@ -15,8 +15,9 @@ DAY = "date_transaction"
 class DailyTotals:
     """The count and amount of each day's transactions, and the deliveries that revised them.
 
-    A day's row lists the deliveries it already includes. So one atomic write both restates the
-    day and records why, and a delivery that comes again is recognised.
+    A day's row lists what the export and each delivery have contributed. So one atomic write both
+    restates the day and records why, and a delivery that comes again or has grown replaces its
+    own earlier contribution.
     """
 
     def __init__(self, warehouse: Warehouse) -> None:
@@ -26,44 +27,48 @@ class DailyTotals:
 
     def start(self, transactions: DataFrame) -> None:
         """Begin with the silver transactions of the full export."""
-        never_revised = F.array().cast("array<date>")
-        self.table.replace(_totals(transactions).withColumn("revised_on", never_revised), EXPORT)
+        undelivered = transactions.withColumn("delivered_on", F.lit(None).cast("date"))
+        self.table.replace(_contributions(undelivered).groupBy(DAY).agg(*_day_columns()), EXPORT)
 
     def restate(self, transactions: DataFrame, label: str | None = None) -> None:
-        """Add whole deliveries of silver transactions, writing only the days that they touch."""
-        delivered = _totals(transactions, "delivered_on")
+        """Apply all silver transactions so far of some deliveries, writing only changed days."""
         # One row per day, so the whole table is small beside any delivery.
-        stored = self.table.read().withColumnsRenamed(
-            {"transaction_count": "stored_count", "amount": "stored_amount"}
-        )
-        included = F.array_contains("revised_on", F.col("delivered_on")).eqNullSafe(True)
-        earlier = F.coalesce(F.first("revised_on"), F.array())
+        stored = self.table.read().select(DAY, F.inline("contributions"), F.lit(1).alias("stored"))
+        fullest = F.max(F.struct("transaction_count", "stored", "amount")).alias("fullest")
         restated = (
-            delivered.join(stored, DAY, "left")
-            .where(~included)
-            .fillna(0, ["stored_count", "stored_amount"])
+            _contributions(transactions)
+            .unionByName(stored, allowMissingColumns=True)
+            .groupBy(DAY, "delivered_on")
+            .agg(fullest)
+            .select(DAY, "delivered_on", "fullest.*")
             .groupBy(DAY)
-            .agg(
-                (F.first("stored_count") + F.sum("transaction_count")).alias("transaction_count"),
-                (F.first("stored_amount") + F.sum("amount")).alias("amount"),
-                F.sort_array(F.concat(earlier, F.collect_list("delivered_on"))).alias("revised_on"),
-            )
+            .agg(*_day_columns(), (F.count("stored") < F.count("*")).alias("changed"))
         )
-        self.table.upsert(restated, label)
+        self.table.upsert(restated.where("changed").drop("changed"), label)
 
     def read(self) -> DataFrame:
+        revised_on = F.array_compact("contributions.delivered_on")
         return self.table.read().select(
             DAY,
             "transaction_count",
             "amount",
-            F.size("revised_on").cast("bigint").alias("revision_count"),
-            F.array_max("revised_on").alias("last_revised_on"),
+            F.size(revised_on).cast("bigint").alias("revision_count"),
+            F.array_max(revised_on).alias("last_revised_on"),
         )
 
 
-def _totals(transactions: DataFrame, *keys: str) -> DataFrame:
+def _contributions(transactions: DataFrame) -> DataFrame:
     return (
         transactions.where(F.col(DAY).isNotNull())
-        .groupBy(DAY, *keys)
+        .groupBy(DAY, "delivered_on")
         .agg(F.count("*").alias("transaction_count"), finite_sum("transaction").alias("amount"))
     )
+
+
+def _day_columns() -> list[Column]:
+    contribution = F.struct("delivered_on", "transaction_count", "amount")
+    return [
+        F.sum("transaction_count").alias("transaction_count"),
+        F.sum("amount").alias("amount"),
+        F.sort_array(F.collect_list(contribution)).alias("contributions"),
+    ]

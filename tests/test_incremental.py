@@ -49,6 +49,28 @@ def test_released_buyers_leave_the_stored_quarantine(spark, warehouse):
     assert_rows(warehouse.table("quarantine_buyers").read().select("id"), [["2"], [None]])
 
 
+def test_a_release_keeps_its_earliest_day_and_a_repeat_writes_nothing(spark, warehouse, tmp_path):
+    quarantine = BuyerQuarantine(warehouse)
+    quarantine.start(raw(spark, BUYERS, {"email": None}))
+    for day in (SECOND, FIRST):
+        quarantine.release(delivery(spark, BUYERS, day, {}))
+    stored = set(tmp_path.rglob("*"))
+    for day in (FIRST, THIRD):
+        quarantine.release(delivery(spark, BUYERS, day, {}))
+
+    assert set(tmp_path.rglob("*")) == stored
+    assert_rows(quarantine.read().select("status", "released_on"), [("released", FIRST)])
+
+
+def test_a_further_part_extends_a_sales_batch_or_withdraws_it_whole(spark, warehouse):
+    tables, export = SalesTables(warehouse), raw(spark, SALES, {})
+    other = delivery(spark, SALES, SECOND, {"salesid": "2"})
+    for arrived, published in [("2", [1, 2]), ("23", [1, 2, 3]), ("23x", [1, 2]), ("23x4", [1, 2])]:
+        so_far = delivery(spark, SALES, FIRST, *({"salesid": sale} for sale in arrived))
+        tables.catch_up(export, so_far.union(other))
+        assert_rows(tables.gold.read().select("sales_id"), zip(published))
+
+
 def test_a_bad_sales_batch_is_named_and_takes_no_part_later(spark, warehouse):
     tables = SalesTables(warehouse)
     bad = delivery(spark, SALES, FIRST, {"salesid": "2"}, {"salesid": "S-3"})
