@@ -193,6 +193,7 @@ def star_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Per dimension, the fact rows that an inner join would lose, keep once or multiply.
     """
     data = Datasets(spark, data_dir)
+    data.transactions_once("*")
     dimensions = {name: data.or_empty(name) for name in star.FACT_LINKS}
     return star.key_resolution(data["gold_transactions"], dimensions)
 

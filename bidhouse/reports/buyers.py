@@ -7,25 +7,25 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bidhouse.functions.times import month_number, month_start
+from bidhouse.functions.times import month_number, month_start, utc_date
 from bidhouse.operators.sessions import sessions
 from bidhouse.plans.calendar import with_calendar
+from bidhouse.reports.sales import bids, outcomes
 from bidhouse.sources.scratch import materialize
 
 SESSION_GAP = timedelta(minutes=30)
 
 
-def value_summary(
-    buyers: DataFrame, transactions: DataFrame, sale_outcomes: DataFrame
-) -> DataFrame:
+def value_summary(buyers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Per registered username, its offers, wins and spending; zeros if it never made an offer."""
-    activity = transactions.groupBy(F.col("transactioner").alias("username")).agg(
-        F.count("*").alias("offer_count"),
+    all_bids = bids(transactions)
+    activity = all_bids.groupBy(F.col("transactioner").alias("username")).agg(
+        F.sum("offer_count").alias("offer_count"),
         F.count_distinct("sales_id").alias("sales_entered"),
-        F.min("date_transaction").alias("first_date"),
-        F.max("date_transaction").alias("last_date"),
+        F.min(utc_date("datetime")).alias("first_date"),
+        F.max(utc_date("last_at")).alias("last_date"),
     )
-    wins = sale_outcomes.groupBy(F.col("winner").alias("username")).agg(
+    wins = outcomes(all_bids).groupBy(F.col("winner").alias("username")).agg(
         F.count("*").alias("sales_won"), F.sum("winning_amount").alias("amount_won")
     )
     figures = ["offer_count", "sales_entered", "sales_won", "amount_won"]

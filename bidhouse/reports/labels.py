@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from bidhouse.operators.joins import skew_join
 from bidhouse.plans.calendar import with_calendar
 
+PAIR_LABELS = ("sales_type", "seller_name")
+
 
 def with_label(rows: DataFrame, dimension: DataFrame, key: str, label: str) -> DataFrame:
     """Add the dimension's `label` for each row's `key`, losing and multiplying no row.
@@ -17,27 +19,26 @@ def with_label(rows: DataFrame, dimension: DataFrame, key: str, label: str) -> D
     return skew_join(rows, dimension.groupBy(key).agg(F.min(label).alias(label)), [key], "left")
 
 
+def labelled_bridge(bridge: DataFrame, sales: DataFrame, sellers: DataFrame) -> DataFrame:
+    """The bridge with its `PAIR_LABELS`. Labelling it spares the far larger fact two shuffles."""
+    seller_names = sellers.select("seller_id", F.col("name").alias("seller_name"))
+    pairs = with_label(bridge, sales, "sales_id", "sales_type")
+    return with_label(pairs, seller_names, "seller_id", "seller_name")
+
+
+def with_pair_labels(fact: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Give a stored fact the labels of the `labelled_bridge`."""
+    return skew_join(fact, pairs, ["sales_id", "seller_id"], "left", nulls_match=True)
+
+
 def wide_fact(
-    fact: DataFrame,
-    bridge: DataFrame,
-    items: DataFrame,
-    sales: DataFrame,
-    sellers: DataFrame,
-    buyers: DataFrame,
-    calendar: DataFrame,
+    fact: DataFrame, items: DataFrame, buyers: DataFrame, calendar: DataFrame
 ) -> DataFrame:
-    """The fact with a label from each of its five dimensions, for tools that cannot join.
-
-    Sale and seller are labelled on the bridge, which spares the far larger fact one shuffle.
-    """
+    """A fact that has its `PAIR_LABELS`, with those of the other three dimensions too."""
     measures = ["sales_id", "item_id", "seller_id", "transactioner", "transaction", "datetime"]
-    seller_names = sellers.select("seller_id", F.col("name").alias("seller_name"))
     buyer_names = buyers.select("username", "name").toDF("transactioner", "buyer_name")
-    pairs = with_label(bridge, sales, "sales_id", "sales_type")
-    pairs = with_label(pairs, seller_names, "seller_id", "seller_name")
-    wide = skew_join(fact, pairs, ["sales_id", "seller_id"], "left", nulls_match=True)
-    wide = with_label(wide, items, "item_id", "item")
+    wide = with_label(fact, items, "item_id", "item")
     wide = with_label(wide, buyer_names, "transactioner", "buyer_name")
     return with_calendar(wide, calendar, "date_int", "is_week_day", how="left").select(
-        *measures, "item", "sales_type", "seller_name", "buyer_name", "date_int", "is_week_day"
+        *measures, "item", *PAIR_LABELS, "buyer_name", "date_int", "is_week_day"
     )

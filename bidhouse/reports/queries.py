@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bidhouse.plans import gold
 from bidhouse.plans.calendar import publish_calendar
 from bidhouse.plans.datasets import Datasets
 from bidhouse.reports import activity, buyers, estimates, items, labels, sales, sellers, traders
@@ -16,18 +17,19 @@ from bidhouse.sources.warehouse import Warehouse
 def fact_wide_table(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish the fact with labels from all five dimensions as one reporting table.
 
-    It has exactly the fact's rows: of several labels for one key, the smallest is taken.
+    It has exactly the fact's rows: of several labels for one key, the smallest is taken. A fact
+    that is not stored yet is built from the labelled bridge, so that the two are joined only once.
     """
     data = Datasets(spark, data_dir)
-    wide = labels.wide_fact(
-        data["gold_transactions"],
-        data["silver_sales_sellers"],
-        data["gold_items"],
-        data.or_empty("gold_sales"),
-        data["gold_sellers"],
-        data["gold_buyers"],
-        data["dim_calendar"],
+    pairs = labels.labelled_bridge(
+        data["silver_sales_sellers"], data.or_empty("gold_sales"), data["gold_sellers"]
     )
+    if data.is_stored("gold_transactions"):
+        fact, named = labels.with_pair_labels(data["gold_transactions"], pairs), data["gold_items"]
+    else:
+        named = data.transactions_once(*gold.TRANSACTION_COLUMNS, "item")
+        fact = gold.fact(named, pairs, keep=labels.PAIR_LABELS)
+    wide = labels.wide_fact(fact, named, data["gold_buyers"], data["dim_calendar"])
     table = Warehouse(spark, root).table("gold_transactions_wide", "The fact with its labels")
     return table.replace(wide)
 
@@ -81,7 +83,7 @@ def sale_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The highest finite offer wins; of equal ones the earliest. Revenue is reported from this.
     """
-    return sales.outcomes(Datasets(spark, data_dir)["silver_transactions"])
+    return sales.outcomes(sales.bids(Datasets(spark, data_dir)["silver_transactions"]))
 
 
 def sale_price_progression(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +100,7 @@ def sale_length_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     Per length: how many sell, their mean number of offers and the exact median winning amount.
     """
     data = Datasets(spark, data_dir)
-    outcomes = sales.outcomes(data["silver_transactions"])
+    outcomes = sales.outcomes(sales.bids(data["silver_transactions"]))
     return sales.performance_by_length(data.or_empty("gold_sales"), outcomes)
 
 
@@ -108,7 +110,7 @@ def seller_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     A sale's winning amount counts in the month of its last offer, in full for each seller.
     """
     data = Datasets(spark, data_dir)
-    outcomes = sales.outcomes(data["silver_transactions"])
+    outcomes = sales.outcomes(sales.bids(data["silver_transactions"]))
     return sellers.monthly_revenue(outcomes, data["silver_sales_sellers"])
 
 
@@ -127,8 +129,11 @@ def top_items_per_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
     Distinct buyers count, not offers, so that one eager bidder cannot lift an item.
     """
     data = Datasets(spark, data_dir)
-    fact = data["gold_transactions"]
-    return items.top_per_quarter(fact, data["gold_items"], data["dim_calendar"])
+    if data.is_stored("gold_items"):
+        named = data["gold_items"]
+    else:
+        named = data.transactions_once(*gold.TRANSACTION_COLUMNS, "item")
+    return items.top_per_quarter(data["gold_transactions"], named, data["dim_calendar"])
 
 
 def item_price_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +150,7 @@ def buyer_value_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per username of the buyer dimension, with zeros for one that never made an offer.
     """
     data = Datasets(spark, data_dir)
-    transactions = data["silver_transactions"]
-    return buyers.value_summary(data["gold_buyers"], transactions, sales.outcomes(transactions))
+    return buyers.value_summary(data["gold_buyers"], data["silver_transactions"])
 
 
 def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

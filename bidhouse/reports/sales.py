@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.functions.amounts import is_finite
+from bidhouse.operators.joins import skew_join
 from bidhouse.operators.quantiles import quantile, with_ranks
 from bidhouse.operators.running import max_before, sum_before, with_running
 from bidhouse.sources.scratch import materialize
@@ -26,22 +27,37 @@ def best_offer() -> Column:
     return F.min(ranking)
 
 
-def outcomes(transactions: DataFrame) -> DataFrame:
-    """One row per sale with offers: how many and from how many bidders, who won, and when."""
-    return (
-        offers(transactions)
-        .groupBy("sales_id")
-        .agg(
+def bids(transactions: DataFrame) -> DataFrame:
+    """Per sale, bidder and amount: the `offer_count`, first `datetime` and `last_at`. Stored."""
+    return materialize(
+        transactions.groupBy("sales_id", "transactioner", "transaction").agg(
             F.count("*").alias("offer_count"),
-            F.count_distinct("transactioner").alias("bidder_count"),
-            best_offer()["transactioner"].alias("winner"),
-            F.max("transaction").alias("winning_amount"),
-            F.min("datetime").alias("first_at"),
+            F.min("datetime").alias("datetime"),
             F.max("datetime").alias("last_at"),
         )
     )
 
 
+def outcomes(all_bids: DataFrame) -> DataFrame:
+    """One row per sale with offers: how many and from how many bidders, who won, and when.
+
+    The figures are hash aggregates of the `bids`. Only a sale's highest bids are sorted.
+    """
+    per_sale = offers(all_bids).groupBy("sales_id")
+    figures = per_sale.agg(
+        F.sum("offer_count").alias("offer_count"),
+        F.count_distinct("transactioner").alias("bidder_count"),
+        F.max("transaction").alias("winning_amount"),
+        F.min("datetime").alias("first_at"),
+        F.max("last_at").alias("last_at"),
+    )
+    amount = F.col("transaction").alias("winning_amount")
+    contenders = all_bids.select("sales_id", amount, "transactioner", "transaction", "datetime")
+    highest = skew_join(contenders, figures.hint("shuffle_hash"), ["sales_id", "winning_amount"])
+    decided = highest.groupBy(figures.columns).agg(best_offer()["transactioner"].alias("winner"))
+    return decided.select(*figures.columns[:3], "winner", *figures.columns[3:])
+
+
 def price_progression(transactions: DataFrame) -> DataFrame:
     """Every dated offer with the best amount and the number of offers strictly before it."""
     dated = offers(transactions).where(F.col("datetime").isNotNull())
