@@ -7,18 +7,23 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from bidhouse.audits.rejections import quarantine_violations
 from bidhouse.audits.source_data import source_folder_audit
+from bidhouse.incremental.update import update_warehouse
 from bidhouse.jobs import JOBS
 from bidhouse.operators.rules import BrokenRule, RuleSet
 from bidhouse.plans.bronze import CsvSource, export_csv, ingest
 from bidhouse.plans.calendar import publish_calendar
 from bidhouse.plans.datasets import DATASETS, attach
+from bidhouse.plans.erasure import erase_buyers
 from bidhouse.plans.layout import recluster
+from bidhouse.plans.onboarding import FeedDeclaration, onboard
 from bidhouse.plans.refresh import refresh_warehouse
+from bidhouse.plans.screening import publish_checked
 from bidhouse.session import build_session
 from bidhouse.sources.csv_files import LOSSLESS_DIALECT, SOURCE_DIALECT
 from bidhouse.sources.feeds import FEEDS
@@ -30,7 +35,7 @@ log = logging.getLogger("bidhouse")
 DIALECTS = {"source": SOURCE_DIALECT, "lossless": LOSSLESS_DIALECT}
 JOB_OPTIONS = ("root", "as_of", "cutoff", "seed", "rules")
 PREVIEW_ROWS = 40
-EXIT_REFUSED = 3
+EXIT_REFUSED, EXIT_OLD_VERSIONS = 3, 4
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -48,16 +53,51 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _refresh(options: Namespace) -> int:
-    """Rebuild the bronze, quarantine, silver and gold tables from the CSV source folders."""
+    """Rebuild all layers from the CSV source folders, and renew the calendar."""
     files = CsvSource(SOURCE_LAYER, DIALECTS[options.dialect], options.by_header)
     source = None if options.from_bronze else files
     report = refresh_warehouse(
-        build_session(), options.root, source, options.resume, options.database, options.feeds
+        build_session(),
+        options.root,
+        source,
+        options.resume,
+        options.database,
+        options.feeds,
+        options.as_of,
     )
     _deliver(report, options)
     return 0 if report.where("NOT published").isEmpty() else EXIT_REFUSED
 
 
+def _update(options: Namespace) -> int:
+    """Extend all layers with the source files that have landed since the last refresh or update."""
+    source = CsvSource(SOURCE_LAYER, DIALECTS[options.dialect], options.by_header)
+    report = update_warehouse(build_session(), options.root, source)
+    _deliver(report, options)
+    return 0 if report.where("NOT up_to_date").isEmpty() else EXIT_REFUSED
+
+
+def _onboard(options: Namespace) -> None:
+    """Build the bronze, quarantine and silver tables of a further feed from its declaration."""
+    feed = FeedDeclaration.from_json(options.declaration.read_text(encoding="utf-8"))
+    passing, _ = onboard(_warehouse(options), feed, CsvSource(dialect=DIALECTS[options.dialect]))
+    _deliver(passing, options)
+
+
+def _publish(options: Namespace) -> None:
+    """Publish a copy of a table, but only if all its rows keep the given rules."""
+    warehouse, rules = _warehouse(options), RuleSet(dict(options.rules))
+    rows = warehouse.table(options.table).read()
+    _deliver(publish_checked(warehouse, options.name, rows, rules), options)
+
+
+def _erase(options: Namespace) -> int:
+    """Erase the buyers whose last transaction was before a day from all layers."""
+    report = erase_buyers(build_session(), options.root, options.cutoff)
+    _deliver(report, options)
+    return 0 if report.where("old_versions > 0").isEmpty() else EXIT_OLD_VERSIONS
+
+
 def _ingest(options: Namespace) -> None:
     """Replace one bronze table with the CSV files in a layer's folder."""
     source = CsvSource(options.layer, DIALECTS[options.dialect], options.by_header)
@@ -165,6 +205,15 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--resume", action="store_true", help="finish a refresh that was stopped")
     refresh.add_argument("--from-bronze", action="store_true", help="do not ingest again")
     refresh.add_argument("--feeds", nargs="+", choices=FEEDS, default=list(FEEDS))
+    refresh.add_argument("--as-of", type=date.fromisoformat, help="the calendar's today")
+    command("update", _update, csv)
+    command("onboard", _onboard, csv).add_argument("declaration", type=Path, help="a JSON file")
+    rule = {"dest": "rules", "action": "append", "nargs": 2, "metavar": ("NAME", "SQL")}
+    publish = command("publish", _publish, warehouse)
+    publish.add_argument("table", help="the stored table to check")
+    publish.add_argument("name", help="the table to replace, such as checked_offers")
+    publish.add_argument("--rule", required=True, **rule)
+    command("erase", _erase, warehouse).add_argument("cutoff", type=date.fromisoformat)
     one_table = command("ingest", _ingest, csv)
     one_table.add_argument("subject", help="the folder's name, such as buyers")
     one_table.add_argument("--layer", choices=LAYERS, default=SOURCE_LAYER)
@@ -188,6 +237,6 @@ def _parser() -> ArgumentParser:
     run.add_argument("--as-of", type=date.fromisoformat, help="the day that counts as today")
     run.add_argument("--cutoff", type=date.fromisoformat, help="a model learns from earlier days")
     run.add_argument("--seed", type=int, help="decides which sample is drawn")
-    run.add_argument("--rule", dest="rules", action="append", nargs=2, metavar=("NAME", "SQL"))
+    run.add_argument("--rule", **rule)
     command("jobs", _jobs)
     return parser

@@ -11,11 +11,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bidhouse.operators.frames import union_labelled
 from bidhouse.operators.rules import BrokenRule, RuleSet
-from bidhouse.plans import cleansing
+from bidhouse.plans import cleansing, silver
 from bidhouse.plans.datasets import DATASETS, Datasets, publish
 from bidhouse.plans.layout import recluster
-from bidhouse.plans.screening import offer_rules, screen
+from bidhouse.plans.screening import offer_rules, publish_checked, screen
+from bidhouse.sources.feeds import TRANSACTIONS, read_deliveries
 from bidhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -126,13 +128,35 @@ def rule_set_split(
     Passing and quarantined rows go to two tables, and `broken_rules` says why a row was held. By
     default an offer must be positive and lie between the opening amount and the price.
     """
-    offers = Datasets(spark, data_dir)["silver_transactions"].select(
+    offers = Datasets(spark, data_dir).transactions_once(
         "sales_id", "transactioner", "transaction", "open_transaction", "price", "datetime"
     )
     _, quarantined = screen(Warehouse(spark, root), "offers", offers, rules or offer_rules())
     return quarantined
 
 
+def rule_set_fail_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish offers and sellers only if every row keeps its rules, and report on each build.
+
+    `checked_offers` is built from the export and then again with the deliveries, under a further
+    rule; `checked_sellers` follows. A refused build is logged and changes nothing. One row per
+    build and rule, with the rows checked and failed, and the rows that the table holds afterwards.
+    """
+    data, warehouse = Datasets(spark, data_dir), Warehouse(spark, root)
+    offers = data.transactions_once("*")
+    delivered = silver.transactions(read_deliveries(spark, data_dir, TRANSACTIONS))
+    id_rule = {"id_positive": "sales_id IS NULL OR sales_id > 0"}
+    date_rule = {"date_plausible": "date_transaction >= DATE '2022-01-01'"}
+    seller_rules = {"has_id": "seller_id IS NOT NULL", "email_shape": "contains(email, '@')"}
+    builds = [
+        ("checked_offers", offers, RuleSet(id_rule)),
+        ("checked_offers", offers.unionByName(delivered), RuleSet(id_rule | date_rule)),
+        ("checked_sellers", data["silver_sellers"], RuleSet(seller_rules)),
+    ]
+    reports = {number: _try_build(warehouse, *build) for number, build in enumerate(builds, 1)}
+    return union_labelled("build_number", reports)
+
+
 def transactions_amount_repair(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
@@ -176,6 +200,17 @@ def fact_cluster_by_date(spark: SparkSession, data_dir: str, root: str | None =
     )
 
 
+def _try_build(warehouse: Warehouse, name: str, rows: DataFrame, rules: RuleSet) -> DataFrame:
+    published = True
+    try:
+        publish_checked(warehouse, name, rows, rules)
+    except BrokenRule as refusal:
+        log.warning("%s is refused: %s", name, refusal)
+        published = False
+    stored = warehouse.table(name).size().scalar()
+    return rules.tally(rows).withColumns({"published": F.lit(published), "stored_rows": stored})
+
+
 def _publish_sales(warehouse: Warehouse, data_dir: str, name: str, strict: bool) -> DataFrame:
     try:
         return publish(warehouse, data_dir, name)

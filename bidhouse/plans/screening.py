@@ -1,4 +1,4 @@
-"""Screening any dataset by rules of the user's own."""
+"""Screening any dataset by the user's own rules, to quarantine some rows or to refuse all."""
 
 from __future__ import annotations
 
@@ -37,3 +37,12 @@ def screen(
     writes = [partial(passed.replace, rules.passing(rows)), partial(held.replace, tagged)]
     passing, quarantined = side_by_side(warehouse.spark, writes)
     return passing, quarantined
+
+
+def publish_checked(warehouse: Warehouse, name: str, rows: DataFrame, rules: RuleSet) -> DataFrame:
+    """Replace the named table by the rows, unchanged, but only if all of them keep every rule.
+
+    Otherwise `BrokenRule` is raised before anything is written, and readers keep the earlier table.
+    """
+    table = warehouse.table(name, "Rows that were published only because all keep their rules")
+    return table.replace(rules.require(rows))
