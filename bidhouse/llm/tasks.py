@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -95,9 +94,15 @@ def batch_function(
 
 
 def text_slices(texts: pa.Array, size: int = 1 << 20) -> Iterator[slice]:
-    """Consecutive rows with about `size` bytes of text. A longer text stays whole."""
+    """Consecutive rows with about `size` bytes of text. A longer text stays whole.
+
+    Arrow would keep several times the memory that the work on a slice has freed. It is given back
+    in between, since a worker lives on beside the executor's heap.
+    """
     weights = pc.binary_length(texts).fill_null(0).to_numpy()
-    return (slice(start, end) for start, end in pairwise(weighted_cuts(weights, size)))
+    for start, end in pairwise(weighted_cuts(weights, size)):
+        yield slice(start, end)
+        pa.default_memory_pool().release_unused()
 
 
 def _cut_between_groups(batches: Batches, key: str) -> Batches:
