@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.operators.joins import skew_join
-from bidhouse.sources.scratch import materialize
+from bidhouse.sources.scratch import materialize, supersede
 
 # Steps between two written states: what is repeated, at most, after losing executors.
 STEPS_PER_WRITE = 5
@@ -26,11 +26,12 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
     edges = materialize(edges.select("source", "target", "weight"))
     nodes = materialize(_nodes(edges))
     equal_share = 1 / (nodes.count() or 1)
-    flows = materialize(_flows(edges, nodes, equal_share))
+    flows = supersede(edges, _flows(edges, nodes, equal_share))
 
     is_base = F.col("node").isNull()
     base_node = F.lit(None).cast(nodes.schema["node"].dataType).alias("node")
     state = nodes.limit(1).select(base_node, F.lit(equal_share).alias("value"))
+    stored = None
     for step in range(1, iterations + 1):
         arriving = skew_join(
             flows, state.withColumnRenamed("node", "source"), ["source"], nulls_match=True
@@ -40,7 +41,7 @@ def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> D
             (received + F.when(is_base, equal_share).otherwise(0.0)).alias("value")
         )
         if step % STEPS_PER_WRITE == 0 or step == iterations:
-            state = materialize(state)
+            state = stored = materialize(state) if stored is None else supersede(stored, state)
 
     base = state.where(is_base).select("value").scalar()
     scored = nodes.join(state.withColumnRenamed("value", "inflow"), "node", "left")
