@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
@@ -11,27 +12,31 @@ from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from bidhouse.llm.arrays import bounds_of, ranges
+from bidhouse.llm.arrays import bounds_of
 from bidhouse.llm.tasks import Batches, text_slices
 from bidhouse.llm.words import split_words
 from bidhouse.sources.files import Files
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of at most this many words, in about 150 bytes each.
+# A worker remembers the ids of at most this many words, in about 40 bytes each.
 REMEMBERED_WORDS = 800_000
+NO_WORDS = pa.record_batch([[], []], schema=pa.schema({"word": pa.string(), "ids": pa.binary()}))
 WORDS_PER_CALL = 256
 TEXT_BYTES_AT_ONCE = 4 << 20
 
-PLAIN_WORD = re.compile("([A-Za-z]+)([-.,;:!?#$%&*]*)")
+# A plain word is letters of ASCII and Latin-1, and then perhaps some of these marks.
+LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+MARKS = "-.,;:!?#$%&*"
 # An added token of this form can neither span two words nor hide in a plain one.
 BRACKETED = re.compile(r"<\S+>|\[\S+\]")
-# Made-up text with each kind of ASCII white space, of letter case and of punctuation.
-PROBE = " It 's\tof THE  1 2\n\n, .\r\nnewYork,\x0bÉ\x0c中 文 ends. so-.,;:!?#$%&* unheardof!! "
+# Made-up text with each kind of ASCII white space, of letter and of punctuation.
+PROBE = f" It 's\tof THE  1 2\n\n, .\r\nnewYork,\x0bÉ\x0c中 文 ends. so{MARKS} {LETTERS}!! "
 
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
@@ -64,7 +69,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._model = self._tokenizer.model
-        self._known: dict[str, bytes] = {}
+        self._model_spelling = {ord(each): self._apply_rules(each) for each in LETTERS + MARKS}
+        self._known = NO_WORDS
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.by_word = self._skips_rules = all(map(BRACKETED.fullmatch, added))
@@ -78,40 +84,46 @@ class Encoder:
             return np.concatenate(ids), bounds_of([len(part) for part in ids])
 
         words, word_bounds = split_words(texts)
-        spelled = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, spelled), np.int64, len(spelled)) // ID_TYPE.itemsize
-        entries = words.indices.to_numpy()
-        places = ranges(bounds_of(sizes)[entries], sizes[entries])
-        ids = np.frombuffer(b"".join(spelled), ID_TYPE)[places]
-        return ids, bounds_of(sizes[entries])[word_bounds]
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        if len(known) > REMEMBERED_WORDS:
-            # The words met last are on the whole the rarest.
-            while len(known) > REMEMBERED_WORDS * 3 // 4:
-                known.popitem()
-        spelled = [known.get(word) or self._learn_plain(word) for word in words]
-        unknown = [at for at, ids in enumerate(spelled) if ids is None]
-        for places in batched(unknown, WORDS_PER_CALL):
-            for at, ids in zip(places, self._spell([words[at] for at in places])):
-                spelled[at] = known[words[at]] = ids
-        return spelled
-
-    def _learn_plain(self, word: str) -> bytes | None:
-        """The ids of a plain word from the tokenizer's model alone, or None for any other."""
-        if not (parts := self._skips_rules and PLAIN_WORD.fullmatch(word)):
-            return None
-        letters, marks = parts.groups()
-        self._known[word] = ids = self._piece(letters.lower()) + self._piece(marks)
-        return ids
-
-    def _piece(self, piece: str) -> bytes:
-        ids = self._known.get(piece)
-        if ids is None:
-            numbers = [token.id for token in self._model.tokenize(piece)]
-            self._known[piece] = ids = struct.pack(f"<{len(numbers)}I", *numbers)
-        return ids
+        distinct, is_plain = words.dictionary, self._is_plain(words.dictionary)
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, MARKS)), distinct)
+        endings = pc.if_else(is_plain, pc.utf8_ltrim(distinct, LETTERS), "")
+        parts = pa.concat_arrays([stems, endings]).dictionary_encode()
+        halves = self._look_up(parts.dictionary).take(parts.indices)
+        spelled = pc.binary_join_element_wise(halves[: len(stems)], halves[len(stems) :], b"")
+
+        in_order = spelled.take(words.indices)
+        bounds = bounds_of(pc.binary_length(in_order).to_numpy())[word_bounds] // ID_TYPE.itemsize
+        return np.frombuffer(in_order.buffers()[2], ID_TYPE, bounds[-1]), bounds
+
+    def _is_plain(self, words: pa.Array) -> pa.Array:
+        fits = pc.match_substring_regex(words, f"^[{LETTERS}]+[{MARKS}]*$")
+        return pc.and_(fits, self._skips_rules)
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of these distinct words, as bytes."""
+        places = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
+        rows, met_again = np.full(len(words), -1), np.flatnonzero(places >= 0)
+        rows[places[met_again]] = met_again
+
+        new = np.flatnonzero(rows < 0)
+        rows[new] = len(self._known) + np.arange(len(new))
+        known = pa.concat_batches([self._known, self._learn(words.take(new))])
+        # The words met last are on the whole the rarest, and are the ones to be forgotten.
+        is_full = len(known) > REMEMBERED_WORDS
+        self._known = known[: REMEMBERED_WORDS * 7 // 8] if is_full else known
+        return known["ids"].take(rows)
+
+    def _learn(self, words: pa.Array) -> pa.RecordBatch:
+        texts, is_plain = np.asarray(words), np.asarray(self._is_plain(words))
+        ids = [self._spell_plain(text) if plain else None for text, plain in zip(texts, is_plain)]
+        for places in batched(np.flatnonzero(~is_plain), WORDS_PER_CALL):
+            for at, spelled in zip(places, self._spell([texts[at] for at in places])):
+                ids[at] = spelled
+        return pa.record_batch([words, ids], schema=NO_WORDS.schema)
+
+    def _spell_plain(self, stem: str) -> bytes:
+        ids = [token.id for token in self._model.tokenize(stem.translate(self._model_spelling))]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _spell(self, words: list[str]) -> list[bytes]:
         encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
@@ -122,9 +134,16 @@ class Encoder:
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _apply_rules(self, text: str) -> str:
+        """A text as the tokenizer would hand it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = text if normalizer is None else normalizer.normalize_str(text)
+        pieces = [(text, None)] if splitter is None else splitter.pre_tokenize_str(text)
+        return "".join(piece for piece, _ in pieces)
+
     def _agrees_on_probe(self) -> bool:
         agrees = self.encode(pa.array([PROBE]))[0].tolist() == self._ids(PROBE)
-        self._known.clear()
+        self._known = NO_WORDS
         return agrees
 
 

@@ -17,7 +17,7 @@ from bidhouse.llm.tokens import Encoder
 from tests.llm.support import ODD_TEXTS, documents, prose, token_ids
 from tests.support import assert_rows
 
-FRAGMENTS = [*"aZs'.,!-<|> \t\n\x1c\u00a0\u0301\u030cJΣİ7", "<|endoftext|>", "The", "'ll"]
+FRAGMENTS = [*"aZs'.,!-<|> \t\n\x1c\u00a0\u0301\u030cJΣİÉßÿ7", "<|endoftext|>", "The", "'ll"]
 TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS)).map("".join), st.none())
 
 
