@@ -80,7 +80,9 @@ class KernelRidge:
 
         examples = examples.coalesce(count // ROWS_PER_SUM + 1)
         gram, moments = _normal_equations(examples, features, size)
-        inverse = np.linalg.inv(gram + np.diag([self.penalty] * (size - 1) + [1e-6]))
+        penalties = np.diag([self.penalty] * (size - 1) + [1e-6])
+        # Not `inv`: threaded OpenBLAS can hang in it after a fork, as when Spark is started.
+        inverse = np.linalg.pinv(gram + penalties, hermitian=True)
         weights = inverse @ moments
         steps = _left_out_scores(examples, features, inverse, weights)
         return KernelClassifier(features, weights, isotonic_curve(steps or [(0.0, 1, 1)]))

@@ -10,7 +10,7 @@ WITH RECURSIVE worded AS (
         ) AS words
     FROM documents
 ),
-sets AS (
+sets AS MATERIALIZED (
     SELECT
         doc_id,
         list_distinct([
@@ -20,7 +20,7 @@ sets AS (
     FROM worded
 ),
 members AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
-links AS (
+links AS MATERIALIZED (
     SELECT a.doc_id AS a, b.doc_id AS b
     FROM members AS a
     JOIN members AS b USING (shingle)

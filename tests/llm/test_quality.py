@@ -79,7 +79,7 @@ def test_summed_equations_give_the_ridge_solution_and_calibrated_chances(spark,
 
     mapped = fitted.features(points)
     penalties = np.diag([ridge.penalty] * ridge.n_features + [0])
-    direct = np.linalg.solve(mapped.T @ mapped + penalties, mapped.T @ marks)
+    direct = np.linalg.lstsq(mapped.T @ mapped + penalties, mapped.T @ marks)[0]
     assert fitted.weights == pytest.approx(direct, abs=1e-4)
     chances = fitted.probabilities(np.array([[0.1, 0.2], [0.8, -0.7]]))
     assert chances == pytest.approx([0.9, 0.2], abs=0.06)
