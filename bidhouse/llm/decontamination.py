@@ -12,7 +12,7 @@ import math
 import string
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import lru_cache, partial
+from functools import cached_property
 
 import ahocorasick
 import numpy as np
@@ -90,7 +90,7 @@ def _with_findings(
     docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, name: str
 ) -> DataFrame:
     def findings(items: Items, earlier: Column = F.lit(None).cast(FINDINGS)) -> Column:
-        scan = batch_function(docs.sparkSession, partial(_scan, items, rule.window), FINDINGS)
+        scan = batch_function(docs.sparkSession, _Scanner(items, rule.window), FINDINGS)
         # Declared thus, the scan is not repeated for each filter on its result.
         return scan.asNondeterministic()(F.col("text").cast("binary"), earlier)
 
@@ -127,19 +127,28 @@ def _words_in(spans: Column) -> Column:
     return F.aggregate(spans, none, lambda n, span: n + span["end_word"] - span["start_word"])
 
 
-def _scan(items: Items, window: int, texts: pa.Array, earlier: pa.Array) -> list[tuple]:
-    automaton = _automaton(items, window)
-    results = []
-    for text, before in zip(texts, earlier.to_pylist()):
-        n_words, item_ids, spans = _find(automaton, text.as_py() or b"")
-        if before:
-            item_ids.update(before["item_ids"])
-            spans.extend(tuple(span.values()) for span in before["spans"])
-        results.append((n_words, sorted(item_ids - {None}), _merged(spans)))
-    return results
+@dataclass(frozen=True)
+class _Scanner:
+    """Gives the findings for batches of texts. Its automaton lasts as long as the task."""
+
+    items: Items
+    window: int
+
+    @cached_property
+    def automaton(self) -> ahocorasick.Automaton:
+        return _automaton(self.items, self.window)
+
+    def __call__(self, texts: pa.Array, earlier: pa.Array) -> list[tuple]:
+        results = []
+        for text, before in zip(texts, earlier.to_pylist()):
+            n_words, item_ids, spans = _find(self.automaton, text.as_py() or b"")
+            if before:
+                item_ids.update(before["item_ids"])
+                spans.extend(tuple(span.values()) for span in before["spans"])
+            results.append((n_words, sorted(item_ids - {None}), _merged(spans)))
+        return results
 
 
-@lru_cache(maxsize=1)
 def _automaton(items: Items, window: int) -> ahocorasick.Automaton:
     """Every window, with its number of words and the ids of the items that have it."""
     automaton = ahocorasick.Automaton()

@@ -28,10 +28,20 @@ Outputs = Iterator[Sequence]
 PACKAGE = Path(__file__).parents[1]
 PACKAGE_ARCHIVE = f"{PACKAGE.name}-code.zip"
 
+# A batch exists several times outside the heap, in the JVM and in Python. Spark's default is 64 MB.
+BATCH_SIZE_SETTING, BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
 _shipping = threading.Lock()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Choose small batches, unless the session has its own size, and send the library's code."""
+    if spark.conf.get(BATCH_SIZE_SETTING, None) is None:
+        spark.conf.set(BATCH_SIZE_SETTING, BATCH_SIZE)
+    _ship_package(spark)
+
+
+def _ship_package(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per application."""
     context = spark.sparkContext
     with _shipping:
@@ -49,7 +59,7 @@ def ship_package(spark: SparkSession) -> None:
 
 def map_batches(rows: DataFrame, work: Callable[[Batches], Outputs], schema: str) -> DataFrame:
     """Pass the batches of each partition through `work`."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     arrow_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def run(batches: Batches) -> Batches:
@@ -88,7 +98,7 @@ def batch_function(
     spark: SparkSession, work: Callable[..., Sequence], result: str
 ) -> Callable[..., Column]:
     """A column function that `work` computes from Arrow arrays, as values of type `result`."""
-    ship_package(spark)
+    prepare_workers(spark)
     arrow_type = to_arrow_type(DataType.fromDDL(result))
     return F.arrow_udf(lambda *arrays: pa.array(work(*arrays), arrow_type), result)
 
