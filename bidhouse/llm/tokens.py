@@ -5,39 +5,37 @@ from __future__ import annotations
 import os
 import re
 import string
-import struct
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import batched
+from weakref import WeakKeyDictionary
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from bidhouse.llm.arrays import bounds_of
 from bidhouse.llm.tasks import Batches, text_slices
-from bidhouse.llm.words import split_words
+from bidhouse.llm.word_table import WordTable
 from bidhouse.sources.files import Files
 
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of at most this many words, in about 40 bytes each.
-REMEMBERED_WORDS = 800_000
-NO_WORDS = pa.record_batch([[], []], schema=pa.schema({"word": pa.string(), "ids": pa.binary()}))
 WORDS_PER_CALL = 256
-TEXT_BYTES_AT_ONCE = 4 << 20
 
-# A plain word is letters of ASCII and Latin-1, and then perhaps some of these marks.
+# A plain word has only letters of ASCII and Latin-1. These marks are cut off a preceding letter.
 LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 MARKS = "-.,;:!?#$%&*"
+PLAIN_WORD = re.compile(f"[{LETTERS}]+")
 # An added token of this form can neither span two words nor hide in a plain one.
-BRACKETED = re.compile(r"<\S+>|\[\S+\]")
+BRACKETED = re.compile(r"<[\w|/]+>|\[\w+\]")
 # Made-up text with each kind of ASCII white space, of letter and of punctuation.
 PROBE = f" It 's\tof THE  1 2\n\n, .\r\nnewYork,\x0bÉ\x0c中 文 ends. so{MARKS} {LETTERS}!! "
 
+# A worker keeps its encoder from task to task, until other work makes it drop the broadcast.
+_encoders: WeakKeyDictionary[Broadcast, Encoder] = WeakKeyDictionary()
+
 
 def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
     """Send a tokenizer file to the executors. A path without a scheme is on this machine."""
@@ -47,9 +45,11 @@ def broadcast_tokenizer(spark: SparkSession, path: str) -> Broadcast[str]:
 
 def encoded(batches: Batches, tokenizer: Broadcast[str], end_id: int) -> Iterator[tuple]:
     """Each row's `doc_id`, and the ids of its whole `text` followed by `end_id`."""
-    encoder = _encoder(tokenizer.value)
+    if tokenizer not in _encoders:
+        _encoders[tokenizer] = Encoder(tokenizer.value)
+    encoder = _encoders[tokenizer]
     for batch in batches:
-        for rows in (batch[part] for part in text_slices(batch["text"], TEXT_BYTES_AT_ONCE)):
+        for rows in (batch[part] for part in text_slices(batch["text"])):
             ids, bounds = encoder.encode(rows["text"])
             ended = np.insert(ids, bounds[1:], end_id)
             ends = bounds[1:] + np.arange(1, len(bounds))
@@ -60,7 +60,7 @@ class Encoder:
     """Gives the tokenizer's own ids, without special tokens, padding or truncation.
 
     Two shortcuts make it several times faster, and each is taken only if it gives the same ids for
-    a probe. A tokenizer that drops white space is asked for each distinct word only once. One that
+    a probe. A tokenizer that drops white space need not be asked twice for one word. One that
     lower-cases and splits off punctuation need not run these rules for a plain word.
     """
 
@@ -69,8 +69,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._model = self._tokenizer.model
-        self._model_spelling = {ord(each): self._apply_rules(each) for each in LETTERS + MARKS}
-        self._known = NO_WORDS
+        self._model_spelling = {ord(each): self._apply_rules(each) for each in LETTERS}
+        self._table = WordTable()
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.by_word = self._skips_rules = all(map(BRACKETED.fullmatch, added))
@@ -83,53 +83,40 @@ class Encoder:
             ids = [np.array(self._ids(text or ""), ID_TYPE) for text in texts.to_pylist()]
             return np.concatenate(ids), bounds_of([len(part) for part in ids])
 
-        words, word_bounds = split_words(texts)
-        distinct, is_plain = words.dictionary, self._is_plain(words.dictionary)
-        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(distinct, MARKS)), distinct)
-        endings = pc.if_else(is_plain, pc.utf8_ltrim(distinct, LETTERS), "")
-        parts = pa.concat_arrays([stems, endings]).dictionary_encode()
-        halves = self._look_up(parts.dictionary).take(parts.indices)
-        spelled = pc.binary_join_element_wise(halves[: len(stems)], halves[len(stems) :], b"")
-
-        in_order = spelled.take(words.indices)
-        bounds = bounds_of(pc.binary_length(in_order).to_numpy())[word_bounds] // ID_TYPE.itemsize
-        return np.frombuffer(in_order.buffers()[2], ID_TYPE, bounds[-1]), bounds
-
-    def _is_plain(self, words: pa.Array) -> pa.Array:
-        fits = pc.match_substring_regex(words, f"^[{LETTERS}]+[{MARKS}]*$")
-        return pc.and_(fits, self._skips_rules)
-
-    def _look_up(self, words: pa.Array) -> pa.Array:
-        """The ids of each of these distinct words, as bytes."""
-        places = pc.index_in(self._known["word"], words).fill_null(-1).to_numpy()
-        rows, met_again = np.full(len(words), -1), np.flatnonzero(places >= 0)
-        rows[places[met_again]] = met_again
-
-        new = np.flatnonzero(rows < 0)
-        rows[new] = len(self._known) + np.arange(len(new))
-        known = pa.concat_batches([self._known, self._learn(words.take(new))])
-        # The words met last are on the whole the rarest, and are the ones to be forgotten.
-        is_full = len(known) > REMEMBERED_WORDS
-        self._known = known[: REMEMBERED_WORDS * 7 // 8] if is_full else known
-        return known["ids"].take(rows)
-
-    def _learn(self, words: pa.Array) -> pa.RecordBatch:
-        texts, is_plain = np.asarray(words), np.asarray(self._is_plain(words))
-        ids = [self._spell_plain(text) if plain else None for text, plain in zip(texts, is_plain)]
-        for places in batched(np.flatnonzero(~is_plain), WORDS_PER_CALL):
-            for at, spelled in zip(places, self._spell([texts[at] for at in places])):
-                ids[at] = spelled
-        return pa.record_batch([words, ids], schema=NO_WORDS.schema)
-
-    def _spell_plain(self, stem: str) -> bytes:
-        ids = [token.id for token in self._model.tokenize(stem.translate(self._model_spelling))]
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _spell(self, words: list[str]) -> list[bytes]:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        spelled = np.array(encoding.ids, ID_TYPE).tobytes()
-        cuts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * ID_TYPE.itemsize
-        return [spelled[start:end] for start, end in pairwise(cuts.tolist())]
+        spaced = [text or b"" for text in np.asarray(texts.cast(pa.binary()))]
+        text, starts, ends = self._cut(b" " + b" ".join(spaced) + b" ")
+        ids, counts = self._table.ids(text, starts, ends, self._spell)
+        first_words = starts.searchsorted(bounds_of([len(each) + 1 for each in spaced]))
+        return ids, bounds_of(counts)[first_words]
+
+    def _cut(self, text: bytes) -> tuple[bytes, np.ndarray, np.ndarray]:
+        """An equivalent text, and where the words start and end that can be encoded apart."""
+        is_word = ~_is_among(text, string.whitespace)
+        opens, closes = is_word[1:] & ~is_word[:-1], is_word[:-1] & ~is_word[1:]
+        if self._skips_rules:
+            codes = np.frombuffer(text, np.uint8).copy()
+            # A capital may combine with what follows it otherwise than its small letter does.
+            lowered = opens[:-1] & _is_among(text, string.ascii_uppercase)[1:-1] & (codes[2:] < 128)
+            codes[1:-1] |= lowered.view(np.uint8) << 5
+            cuts = _is_among(text, string.ascii_letters)[:-1] & _is_among(text, MARKS)[1:]
+            text, opens, closes = codes.tobytes(), opens | cuts, closes | cuts
+        return text, np.flatnonzero(opens) + 1, np.flatnonzero(closes) + 1
+
+    def _spell(self, encoded_words: list[bytes]) -> list[list[int]]:
+        words = [word.decode(errors="replace") for word in encoded_words]
+        spelled = [self._spell_plain(word) for word in words]
+        for places in batched([at for at, ids in enumerate(spelled) if not ids], WORDS_PER_CALL):
+            some = [words[at] for at in places]
+            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            for word, token in zip(encoding.word_ids, encoding.ids):
+                spelled[places[word]].append(token)
+        return spelled
+
+    def _spell_plain(self, word: str) -> list[int]:
+        """The ids of a plain word from the tokenizer's model alone, and none for any other."""
+        if not (self._skips_rules and PLAIN_WORD.fullmatch(word)):
+            return []
+        return [token.id for token in self._model.tokenize(word.translate(self._model_spelling))]
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -143,11 +130,10 @@ class Encoder:
 
     def _agrees_on_probe(self) -> bool:
         agrees = self.encode(pa.array([PROBE]))[0].tolist() == self._ids(PROBE)
-        self._known = NO_WORDS
+        self._table.clear()
         return agrees
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """One encoder per worker process, so that later tasks find the words of earlier ones."""
-    return Encoder(definition)
+def _is_among(text: bytes, characters: str) -> np.ndarray:
+    table = bytes(chr(code) in characters for code in range(256))
+    return np.frombuffer(text.translate(table), bool)

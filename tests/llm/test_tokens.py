@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from bidhouse.llm import tokens
+from bidhouse.llm import word_table
 from bidhouse.llm.grammar import Shard, compress, write_shard
 from bidhouse.llm.queries import tokenizer_file
 from bidhouse.llm.token_store import read_token_store, write_token_store
@@ -23,7 +23,7 @@ TEXTS = st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS)).map("".join),
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k", True), ("byte_bpe_50k", False)])
 def test_shortcuts_never_change_the_ids(name, by_word, monkeypatch):
-    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
+    monkeypatch.setattr(word_table, "SLOT_BITS", 7)
     path = f"{os.environ['TOKENIZER_DIR']}/{name}.json"
     encoder = Encoder(Path(path).read_text(encoding="utf-8"))
     assert encoder.by_word == by_word
