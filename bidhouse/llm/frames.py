@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The size of a sieve in 64-bit words, and so the most rows that it ever broadcasts.
 SIEVE_WORDS = 1 << 19
+BROADCAST_BYTES = 32 << 20
+ROW_OVERHEAD_BYTES = 96
 
 
 def identified_texts(docs: DataFrame) -> DataFrame:
@@ -22,6 +24,16 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     return stem
 
 
+def broadcast_if_small(stored: DataFrame, varying_bytes: Column | int = 0) -> DataFrame:
+    """A lookup table, marked for broadcast if it measures at most `BROADCAST_BYTES` in memory.
+
+    Spark's own threshold goes by compressed files, and does not know that the alternative is to
+    shuffle a corpus's whole text. A larger table is left to that shuffle.
+    """
+    size = stored.agg(F.sum(F.lit(varying_bytes) + ROW_OVERHEAD_BYTES)).first()[0] or 0
+    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+
+
 def sieved(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
     """All rows whose `key` occurs in `wanted`, and some others, without shuffling any.
 

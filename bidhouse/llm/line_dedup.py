@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.functions.hints import fenced
-from bidhouse.llm.frames import unused_name
+from bidhouse.llm.frames import broadcast_if_small, unused_name
 from bidhouse.operators.joins import skew_join
 from bidhouse.sources.scratch import materialize, release
 
@@ -72,7 +72,7 @@ def _repeats(texts: DataFrame, window: int) -> DataFrame:
     spans = _merged(F.col("starts"), window).alias("spans")
     repeats = materialize(starts.select("document", spans))
     release(windows, recurring)
-    return repeats
+    return broadcast_if_small(repeats, 32 * F.size("spans"))
 
 
 def _lines() -> Column:

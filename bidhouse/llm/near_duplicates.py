@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from bidhouse.llm.arrays import as_lists, bounds_of, ranges, run_bounds, weighted_cuts
-from bidhouse.llm.frames import identified_texts, sieved, unused_name
+from bidhouse.llm.frames import broadcast_if_small, identified_texts, sieved, unused_name
 from bidhouse.llm.minhash import MinHash
 from bidhouse.llm.tasks import Batches, Outputs, map_batches, map_groups, text_slices
 from bidhouse.operators.components import connected_components
@@ -82,7 +82,7 @@ def without_near_duplicates(docs: DataFrame, scheme: MinHash = MinHash()) -> Dat
         return skew_join(docs.withColumn(key, own), rows.select(theirs.alias(key)), [key], how)
 
     doc_id = F.col("doc_id").cast("long")
-    single = matching(affected, doc_id, doc_id, "left_anti").drop(key)
+    single = matching(broadcast_if_small(affected), doc_id, doc_id, "left_anti").drop(key)
     repeated = affected.where("kept")
     if repeated.isEmpty():
         return single

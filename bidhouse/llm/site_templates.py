@@ -18,14 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bidhouse.llm.frames import broadcast_if_small
 from bidhouse.llm.html_tree import PROSE, Page
 from bidhouse.llm.tasks import Batches, Outputs, map_batches, text_slices
 from bidhouse.operators.joins import skew_join
 from bidhouse.sources.scratch import materialize, supersede
 
-# Templates up to this size are broadcast. Larger ones are joined by shuffling the pages.
-BROADCAST_BYTES = 32 << 20
-
 
 @dataclass(frozen=True)
 class Recurrence:
@@ -84,11 +82,8 @@ def main_text(
     once, and a marked article is spared if nothing of it would be left. Null and repeated ids pass
     through, other columns are ignored, and no rows give no rows.
     """
-    templates = site_templates(pages, recurrence)
-    size = F.sum(8 * F.size("template") + F.octet_length("host") + 64)
-    if (templates.agg(size).first()[0] or 0) <= BROADCAST_BYTES:
-        templates = F.broadcast(templates)
-
+    size = 8 * F.size("template") + F.octet_length("host")
+    templates = broadcast_if_small(site_templates(pages, recurrence), size)
     hosted = pages.select(F.col("page_id").cast("long"), "url", "html", _host())
     schema = "page_id long, url string, text string, n_chars long"
     return map_batches(

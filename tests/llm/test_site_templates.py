@@ -4,7 +4,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from bidhouse.llm import site_templates
+from bidhouse.llm import frames
 from bidhouse.llm.html_tree import Page
 from bidhouse.llm.site_templates import main_text
 from tests.llm.support import prose, with_clashes
@@ -58,9 +58,9 @@ def test_any_text_can_be_parsed(fragments):
     assert all(block == block.strip() != "" for block in page.blocks(page.outside_article()))
 
 
-@pytest.mark.parametrize("broadcast_bytes", [site_templates.BROADCAST_BYTES, -1])
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, -1])
 def test_recurrence_alone_removes_fixed_and_rotating_parts(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(site_templates, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     rows = [(at, f"http://News.example/{at}", unmarked_page(at)[0]) for at in range(30)]
     elsewhere = (99, "http://other.example/", unmarked_page(1)[0])
     whole = f"Welcome\nAll our news\nOffer 1\n{unmarked_page(1)[1]}\nTell a friend"
