@@ -54,6 +54,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+# A class such as `has-comments` or `tag-social` tells what an element holds, not what it is.
+DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -205,7 +207,7 @@ def _meaning(tag: str, attributes: str) -> tuple[str, Sign, int]:
     """A start tag's label in paths, its sign, and 2 for an article or 1 for the main part."""
     values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
     role = values.get("role", "").lower()
-    classes = NAME_WORD.findall(values.get("class", ""))
+    classes = NAME_WORD.findall(DESCRIPTIVE_CLASS.sub("", values.get("class", "")))
     # The id of a heading or paragraph tends to repeat its text, and says nothing of its purpose.
     names = classes if tag in PROSE else classes + NAME_WORD.findall(values.get("id", ""))
     words = {name.lower() for name in names}

@@ -27,6 +27,7 @@ BY_MARKUP = {
     f"{FURNITURE}<div>x</div><article><header><h1>T</h1></header>a<p><a>b</a></article>": "T\na\nb",
     "<main>x<article>a<div class=ad>b</div>c<div id=comments>d</div></article></main>": "a\nc",
     "<form><div class=has-sidebar><main><h2 id=related-work>a</h2></main>b</div></form>": "a",
+    "<article class='post has-comments'><div class=tag-social>a</div></article>b": "a",
     FURNITURE: "",
     "<div>" * 20_000 + "deep" + "</b><a x='" * 20_000: "deep",
 }
