@@ -98,7 +98,8 @@ def test_a_refresh_can_build_on_watched_bronze_and_leaves_it_alone(root, result_
 
     main(["superseded", root])
     assert capsys.readouterr().out.split() == [
-        f"file:{root}/{layer}/{layer}/buyers/v00000001" for layer in rebuilt
+        *(f"file:{root}/{layer}/{layer}/buyers/v00000001" for layer in rebuilt),
+        f"file:{root}/gold/gold/calendar/v00000001",
     ]
 
 
