@@ -14,14 +14,18 @@ from pyspark.sql import functions as F
 from bidhouse.operators.joins import skew_join
 from bidhouse.sources.scratch import materialize, supersede
 
+EDGES_PER_TASK = 50_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """From undirected edges (`a`, `b`), one row per `node` with a member naming its `component`."""
     merges = []
     edges = materialize(edges.select("a", "b"))
-    while not merges or not edges.isEmpty():
-        merges.append(materialize(_merge_targets(edges, step=len(merges))))
-        edges = supersede(edges, _contracted(edges, merges[-1]))
+    while (remaining := edges.count()) or not merges:
+        # The work shrinks with the graph, or the last steps would be nothing but tiny files.
+        tasks = remaining // EDGES_PER_TASK + 1
+        merges.append(materialize(_merge_targets(edges, step=len(merges)).coalesce(tasks)))
+        edges = supersede(edges, _contracted(edges, merges[-1]).coalesce(tasks))
 
     # Follow the merges from the last, smallest graph back to the first.
     labels = merges.pop()
