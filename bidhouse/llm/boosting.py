@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from bidhouse.sources.scratch import materialize, release
 
 ROOT = 1
+# The merged rows are scanned for every level of every tree, so they should not lie in tiny files.
+ROWS_PER_FILE = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,8 @@ class Boosting:
         total, yes, *limits = examples.agg(F.count("*"), F.count_if(label), *extremes).first()
         bins = {f"_bin_{name}": self._bin(name, *ends) for name, ends in zip(features, limits)}
         counts = F.count("*").alias("rows"), F.count_if(label).alias("yes")
-        cells = materialize(examples.withColumns(bins).groupBy(*bins).agg(*counts))
+        cells = examples.withColumns(bins).groupBy(*bins).agg(*counts)
+        cells = materialize(cells.repartition(total // ROWS_PER_FILE + 1))
 
         margin = _number(math.log((yes + 1) / (total - yes + 1)))
         for _ in range(self.n_trees):
