@@ -12,13 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.operators.joins import skew_join
-from bidhouse.sources.scratch import materialize, supersede
+from bidhouse.sources.scratch import materialize, release, supersede
 
 EDGES_PER_TASK = 50_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """From undirected edges (`a`, `b`), one row per `node` with a member naming its `component`."""
+    """From undirected edges (`a`, `b`), one row per `node` with a member naming its `component`.
+
+    The result is stored, and the caller may `release` it.
+    """
     merges = []
     edges = materialize(edges.select("a", "b"))
     while (remaining := edges.count()) or not merges:
@@ -26,14 +29,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
         tasks = remaining // EDGES_PER_TASK + 1
         merges.append(materialize(_merge_targets(edges, step=len(merges)).coalesce(tasks)))
         edges = supersede(edges, _contracted(edges, merges[-1]).coalesce(tasks))
+    release(edges)
 
-    # Follow the merges from the last, smallest graph back to the first.
+    # Follow the merges from the last, smallest graph back to the first. Each step is stored, so
+    # that the next one knows its size and shuffles only if it is large.
     labels = merges.pop()
     for earlier in reversed(merges):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("_final"))
-        labels = skew_join(earlier, later, ["component"], "left").select(
+        followed = skew_join(earlier, later, ["component"], "left").select(
             "node", F.coalesce("_final", "component").alias("component")
         )
+        labels = supersede(labels, followed)
+        release(earlier)
     return labels
 
 

@@ -80,7 +80,7 @@ def identity_groups(buyers: DataFrame, sellers: DataFrame) -> DataFrame:
     links = skew_join(claims, hubs, ["kind", "identifier"]).where(F.col("account") != F.col("hub"))
     components = connected_components(links.select("account", "hub").distinct().toDF("a", "b"))
 
-    members = materialize(components.withColumnRenamed("node", "account"))
+    members = components.withColumnRenamed("node", "account")
     groups = members.groupBy("component").agg(
         F.min("account").alias("group_id"), F.count("*").alias("group_size")
     )
