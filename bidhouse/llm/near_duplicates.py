@@ -11,7 +11,7 @@ that is not within its largest group so far, so no link that could change a grou
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -49,15 +49,21 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash()) -> DataF
     """
     texts = identified_texts(docs).withColumn("text_hash", F.xxhash64("text"))
     documents = materialize(_sketches(texts, scheme))
+    first = F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature"))
     originals = materialize(
         documents.where("n_shingles > 0")
         .groupBy("set_hash")
-        .agg(F.min(F.struct("doc_id", "text_hash", "n_shingles", "signature")).alias("first"))
-        .select("set_hash", "first.*")
+        .agg(first.alias("first"), F.count("*").alias("n_copies"))
+        .select("set_hash", "n_copies", "first.*")
     )
-    groups = _groups(originals, texts, scheme)
+    passes = _passes(originals, texts, scheme)
+
+    # Only the sets that some document has to look up, which in most corpora are few.
+    labelled = reduce(_labelled, passes, originals.withColumn("label", F.col("doc_id")))
+    shared = labelled.where("n_copies > 1 OR label != doc_id")
+    labels = materialize(shared.select("set_hash", "label"))
+    release(originals, *passes)
 
-    labels = _labelled(originals.select("set_hash", F.col("doc_id").alias("label")), groups)
     component = F.coalesce("label", "doc_id")
     return skew_join(documents, labels, ["set_hash"], "left").select(
         "doc_id",
@@ -112,19 +118,21 @@ def _sketches(texts: DataFrame, scheme: MinHash) -> DataFrame:
     return per_id.select("doc_id", "n_rows", "fullest.*")
 
 
-def _groups(originals: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
-    """Each linked document, as `label`, with the `smallest` id that it is connected to."""
+def _passes(originals: DataFrame, texts: DataFrame, scheme: MinHash) -> list[DataFrame]:
+    """For each pass in turn, every `label` that it links with the `smallest` one it reaches."""
 
     def connect(tiles: DataFrame) -> DataFrame:
         survivors = materialize(_survivors(tiles, originals, scheme))
-        return supersede(survivors, _smallest_connected(_links(survivors, texts, scheme)))
+        groups = _smallest_connected(_links(survivors, texts, scheme))
+        release(survivors)
+        return groups
 
     members = _bucket_members(originals, scheme)
     groups = connect(_random_tiles(members))
     crowded = supersede(members, _labelled(members.where(F.col("size") > SMALL_BUCKET), groups))
     merged = connect(_remaining_tiles(crowded))
     release(crowded)
-    return merged.union(_labelled(groups.toDF("member", "label"), merged)).distinct()
+    return [groups, merged]
 
 
 def _bucket_members(originals: DataFrame, scheme: MinHash) -> DataFrame:
@@ -232,10 +240,10 @@ def _verify(scheme: MinHash, tiles: pa.RecordBatch) -> Outputs:
 
 
 def _smallest_connected(links: DataFrame) -> DataFrame:
-    nodes = materialize(connected_components(links))
+    nodes = connected_components(links)
     smallest = nodes.groupBy("component").agg(F.min("node").alias("smallest"))
     named = skew_join(nodes, smallest, ["component"])
-    return named.select(F.col("node").alias("label"), "smallest")
+    return supersede(nodes, named.select(F.col("node").alias("label"), "smallest"))
 
 
 def _labelled(rows: DataFrame, groups: DataFrame) -> DataFrame:
