@@ -11,6 +11,7 @@ that is not within its largest group so far, so no link that could change a grou
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -38,6 +39,8 @@ PAIRS_AT_ONCE = 1 << 16
 # A document's side in a tile. LEFT is compared with RIGHT, and BOTH with BOTH.
 LEFT, BOTH, RIGHT = -1, 0, 1
 
+TEXT_KEY = ["doc_id", "text_hash"]
+
 
 def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash()) -> DataFrame:
     """Per `doc_id`: `n_shingles`, the smallest id in its group as `component_id`, and `kept`.
@@ -56,7 +59,8 @@ def near_duplicate_groups(docs: DataFrame, scheme: MinHash = MinHash()) -> DataF
         .agg(first.alias("first"), F.count("*").alias("n_copies"))
         .select("set_hash", "n_copies", "first.*")
     )
-    passes = _passes(originals, texts, scheme)
+    ids_repeat = not documents.where("n_rows > 1").isEmpty()
+    passes = _passes(originals, partial(_with_text, texts, ids_repeat), scheme)
 
     # Only the sets that some document has to look up, which in most corpora are few.
     labelled = reduce(_labelled, passes, originals.withColumn("label", F.col("doc_id")))
@@ -118,12 +122,12 @@ def _sketches(texts: DataFrame, scheme: MinHash) -> DataFrame:
     return per_id.select("doc_id", "n_rows", "fullest.*")
 
 
-def _passes(originals: DataFrame, texts: DataFrame, scheme: MinHash) -> list[DataFrame]:
+def _passes(originals: DataFrame, with_text: Callable, scheme: MinHash) -> list[DataFrame]:
     """For each pass in turn, every `label` that it links with the `smallest` one it reaches."""
 
     def connect(tiles: DataFrame) -> DataFrame:
         survivors = materialize(_survivors(tiles, originals, scheme))
-        groups = _smallest_connected(_links(survivors, texts, scheme))
+        groups = _smallest_connected(_links(with_text(survivors), scheme))
         release(survivors)
         return groups
 
@@ -210,12 +214,15 @@ def _prune(scheme: MinHash, tiles: pa.RecordBatch) -> Outputs:
     yield *documents.columns, as_lists(tiles["doc_id"].take(right), partner_bounds)
 
 
-def _links(survivors: DataFrame, texts: DataFrame, scheme: MinHash) -> DataFrame:
+def _with_text(texts: DataFrame, ids_repeat: bool, survivors: DataFrame) -> DataFrame:
+    """Each survivor once with its text. Texts are sorted to drop repeats only if there are any."""
+    needed = sieved(texts, "doc_id", survivors)
+    return survivors.join(needed.dropDuplicates(TEXT_KEY) if ids_repeat else needed, TEXT_KEY)
+
+
+def _links(survivors: DataFrame, scheme: MinHash) -> DataFrame:
     """Edges between labels that connect whatever the truly similar survivors connect."""
-    keys = ["doc_id", "text_hash"]
-    needed = sieved(texts, "doc_id", survivors).dropDuplicates(keys)
-    verify = partial(_verify, scheme)
-    return map_groups(survivors.join(needed, keys), "tile", ["doc_id"], verify, "a long, b long")
+    return map_groups(survivors, "tile", ["doc_id"], partial(_verify, scheme), "a long, b long")
 
 
 def _verify(scheme: MinHash, tiles: pa.RecordBatch) -> Outputs:
