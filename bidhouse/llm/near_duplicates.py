@@ -184,7 +184,10 @@ def _block(blocks: Column) -> Column:
 
 
 def _survivors(tiles: DataFrame, originals: DataFrame, scheme: MinHash) -> DataFrame:
-    """The documents of each tile that are in a pair which the Bayesian test lets through."""
+    """The documents of each tile that are in a pair which the Bayesian test lets through.
+
+    A pair with equal labels is connected already, so it is not tested and needs no texts.
+    """
     signatures = originals.select("doc_id", "text_hash", "signature")
     rows = tiles.select("tile", "side", "band", "doc_id", "label").join(signatures, "doc_id")
     schema = "tile long, doc_id long, text_hash long, label long, partners array<long>"
@@ -192,7 +195,7 @@ def _survivors(tiles: DataFrame, originals: DataFrame, scheme: MinHash) -> DataF
 
 
 def _prune(scheme: MinHash, tiles: pa.RecordBatch) -> Outputs:
-    side, band = tiles["side"].to_numpy(), tiles["band"].to_numpy()
+    side, band, label = (tiles[name].to_numpy() for name in ("side", "band", "label"))
     signatures = b"".join(tiles["signature"].to_numpy(zero_copy_only=False))
     signatures = np.frombuffer(signatures, np.uint8)
 
@@ -204,8 +207,9 @@ def _prune(scheme: MinHash, tiles: pa.RecordBatch) -> Outputs:
 
     found = []
     for part in (slice(*cut) for cut in pairwise(weighted_cuts(counts, PAIRS_AT_ONCE))):
-        pairs = np.repeat(row[part], counts[part]), ranges((end - counts)[part], counts[part])
-        found.append(scheme.survivors(signatures, band, *pairs))
+        left, right = np.repeat(row[part], counts[part]), ranges((end - counts)[part], counts[part])
+        apart = label[left] != label[right]
+        found.append(scheme.survivors(signatures, band, left[apart], right[apart]))
     left, right = map(np.concatenate, zip(*found))
 
     involved = np.flatnonzero(np.bincount(np.concatenate([left, right])))
