@@ -2,8 +2,9 @@
 
 The pieces are dealt at random into pools of bounded size, which wastes less than one sequence per
 pool. Each pool is solved by several islands of the grouping genetic algorithm in separate tasks.
-Between epochs, a shuffle takes each island's best packing to the next island in a ring. Only
-lengths are shuffled, and all randomness is seeded, so a repeated task gives the same result.
+Between epochs, a shuffle takes each island's best packing to the next island in a ring. The search
+shuffles only lengths, and the pieces themselves are shuffled once. All randomness is seeded, so a
+repeated task gives the same result.
 """
 
 from __future__ import annotations
@@ -76,20 +77,15 @@ def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -
     stored = materialize(pieces.select(whole, "length", item.alias("item")))
     n_pools = math.ceil(stored.count() / evolution.pool_size) or 1
     pooled = stored.withColumn("pool", F.pmod(F.xxhash64("item"), n_pools))
-    longest_first = Window.partitionBy("pool").orderBy(F.desc("length"), "item")
-    ranked = pooled.withColumn("rank", F.row_number().over(longest_first) - 1)
+    binned = _with_bins(pooled, _best_packings(pooled, capacity, evolution))
 
-    best = _best_packings(pooled, capacity, evolution)
-    bins = best.select("pool", F.posexplode("packing").alias("rank", "bin"))
     in_sequence = Window.partitionBy("pool", "bin").orderBy("rank")
     placed = (
         F.col("whole")
         .withField("sequence_id", F.col("bin").cast("long") * n_pools + F.col("pool"))
         .withField("offset", F.sum("length").over(in_sequence) - F.col("length"))
     )
-    # Spark sizes `bins` as it was before it was exploded, and must not broadcast it by that.
-    joined = ranked.join(bins.hint("merge"), ["pool", "rank"])
-    return joined.select(placed.alias("placed")).select("placed.*")
+    return binned.select(placed.alias("placed")).select("placed.*")
 
 
 def training_sequences(packed: DataFrame) -> DataFrame:
@@ -104,6 +100,21 @@ def training_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _with_bins(pooled: DataFrame, packings: DataFrame) -> DataFrame:
+    """Add each piece's `rank` by length in its pool, and the `bin` that the packing gives it.
+
+    Pieces and bins meet in windows, which share one shuffle by pool. A join would need its own.
+    """
+    bins = packings.select("pool", F.posexplode("packing").alias("rank", "bin"))
+    longest_first = Window.partitionBy("pool").orderBy(F.desc_nulls_last("length"), "item")
+    return (
+        pooled.unionByName(bins, allowMissingColumns=True)
+        .withColumn("rank", F.coalesce("rank", F.row_number().over(longest_first) - 1))
+        .withColumn("bin", F.max("bin").over(Window.partitionBy("pool", "rank")))
+        .dropna(subset="item")
+    )
+
+
 def _best_packings(pooled: DataFrame, capacity: int, evolution: Evolution) -> DataFrame:
     """Per `pool`, the bins of its pieces from the longest to the shortest, as `packing`."""
     sizes = F.sort_array(F.collect_list(F.col("length").cast("int")), asc=False).alias("sizes")
