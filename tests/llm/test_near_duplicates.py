@@ -78,6 +78,19 @@ def test_null_and_repeated_ids(spark):
     assert_rows(kept.select("doc_id", "text"), [(None, text), (1, text), (3, other)])
 
 
+@pytest.mark.parametrize(
+    "labels, partners", [([1, 1, 3], {1: [3], 2: [3], 3: []}), ([1, 1, 1], {})]
+)
+def test_pairs_that_are_connected_already_need_no_texts(labels, partners):
+    scheme = MinHash()
+    (signature,) = scheme.signatures(scheme.shingle_sets(pa.array([prose(0, 50)])))
+    alike = {"tile": 0, "side": 0, "band": 0, "text_hash": 0, "signature": signature.tobytes()}
+    rows = [{**alike, "doc_id": at, "label": label} for at, label in enumerate(labels, 1)]
+    ((_, doc_ids, _, _, found),) = near_duplicates._prune(scheme, pa.RecordBatch.from_pylist(rows))
+
+    assert dict(zip(doc_ids.to_pylist(), found.to_pylist())) == partners
+
+
 def test_the_bayesian_test_spares_similar_pairs_and_prunes_others():
     scheme, pairs = MinHash(), np.arange(300)
 

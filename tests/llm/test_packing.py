@@ -16,6 +16,7 @@ from bidhouse.llm.genetic import Island
 from bidhouse.llm.packing import Evolution, document_pieces, pack, training_sequences
 from bidhouse.llm.queries import tokenizer_file
 from tests.llm.support import ODD_TEXTS, documents, prose, token_ids, with_clashes
+from tests.plan_metrics import measuring
 from tests.support import assert_rows, frame
 
 
@@ -70,6 +71,14 @@ def test_islands_beat_best_fit_decreasing(spark):
     assert_rows(packed.select("item", "pool", "rank").distinct(), [["other"] * 3])
 
 
+def test_the_pieces_are_shuffled_once(spark):
+    pieces = frame(spark, "length long", [[5]] * 2000)
+    with measuring(spark) as work:
+        assert count_sequences(pack(pieces, 10), 10) == 1000
+
+    assert sum(rows >= 2000 for rows in work.rows_of("Exchange")) == 1
+
+
 def test_an_islands_best_packing_migrates_to_the_next():
     sizes = sorted(triplets(9), reverse=True)
     last_island = pa.record_batch({"pool": [1], "island": [7], "sizes": [sizes]})
