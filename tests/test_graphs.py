@@ -2,12 +2,14 @@
 
 from collections import defaultdict
 from itertools import pairwise
+from pathlib import Path
 from random import Random
 
 import numpy as np
 
 from bidhouse.operators.components import connected_components
 from bidhouse.operators.pagerank import pagerank
+from bidhouse.sources.scratch import release, shared_folder
 from tests.support import assert_rows, frame, rows_of
 
 
@@ -29,6 +31,16 @@ def test_components_of_a_long_chain_a_star_and_scattered_edges(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
+def test_components_leave_only_their_result_in_scratch_space(spark):
+    shared = Path(shared_folder(spark))
+    before = set(shared.iterdir())
+    components = connected_components(frame(spark, "a int, b int", pairwise(range(6))))
+
+    assert len({component for _, component in rows_of(components)}) == 1
+    release(components)
+    assert set(shared.iterdir()) == before
+
+
 def test_pagerank_with_repeated_edges_dead_ends_and_nodes_without_inflow(spark):
     random = Random(0)
     edges = [(random.randrange(30), random.randint(20, 34), 1 + at % 5) for at in range(200)]
