@@ -6,6 +6,8 @@ and one more scan. The sample decides only how work is spread over tasks, never
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,14 +18,16 @@ from bidhouse.sources.scratch import materialize
 SAMPLES_PER_SLICE = 32
 # This bounds the sample, the cuts and the number of hot keys, however large the data is.
 MIN_SLICES, MAX_SLICES = 32, 16_384
+ROWS_PER_TASK = 500_000
 
 
-def hot_keys(rows: DataFrame, key: str, position: Column) -> DataFrame:
+def hot_keys(rows: DataFrame, key: str, position: Column, tasks: int = 0) -> DataFrame:
     """Each key that holds more than one slice of the rows, with the ascending `_cuts` in it.
 
-    The result is stored, so that every use and every retried task sees the same cuts.
+    The result is stored, so that every use and every retried task sees the same cuts. Name the
+    `tasks` if the rows will be dealt to more of them than the session has shuffle partitions.
     """
-    fraction = min(1.0, _slice_count(rows) * SAMPLES_PER_SLICE / max(rows.count(), 1))
+    fraction = min(1.0, _slice_count(rows, tasks) * SAMPLES_PER_SLICE / max(rows.count(), 1))
     earlier = F.row_number().over(Window.partitionBy(key).orderBy("_position")) - 1
     cuts = (
         rows.select(key, position.alias("_position"))
@@ -36,6 +40,19 @@ def hot_keys(rows: DataFrame, key: str, position: Column) -> DataFrame:
     return F.broadcast(materialize(cuts))
 
 
+def deal_ordinary_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of all but the hot keys, partitioned by `key`, and the `hot_keys` left out.
+
+    The tasks grow in number with the rows, not in size. Adaptive execution would size them by
+    compressed bytes, of which sorts and aggregates of narrow rows need dozens of times as many.
+    The key must not be null. `rows` is scanned several times.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(ceil(rows.count() / ROWS_PER_TASK), cores)
+    hot = hot_keys(rows, key, F.lit(0), tasks)
+    return rows.join(hot, key, "left_anti").repartition(tasks, key), hot
+
+
 def with_slice(rows: DataFrame, key: str, position: Column) -> DataFrame:
     """Add `_slice`, which is null for an ordinary key and rises with a hot key's positions.
 
@@ -57,6 +74,6 @@ def with_slice(rows: DataFrame, key: str, position: Column) -> DataFrame:
     return with_cuts.select(*rows.columns, fenced(found).alias("_slice"))
 
 
-def _slice_count(rows: DataFrame) -> int:
+def _slice_count(rows: DataFrame, tasks: int = 0) -> int:
     """Into how many equal slices the rows should divide: a few for each shuffle partition."""
-    return min(max(4 * shuffle_partitions(rows.sparkSession), MIN_SLICES), MAX_SLICES)
+    return min(max(4 * shuffle_partitions(rows.sparkSession), 4 * tasks, MIN_SLICES), MAX_SLICES)

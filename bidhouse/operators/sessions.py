@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bidhouse.functions.times import microseconds, period_number
-from bidhouse.operators.hot_keys import hot_keys
+from bidhouse.operators.hot_keys import deal_ordinary_keys
 from bidhouse.operators.joins import skew_join
 
 
@@ -21,8 +21,8 @@ def sessions(
     A session goes on while the next row of its key follows within `gap`, that limit included.
     Key and time must not be null. `rows` is scanned several times.
     """
-    hot = hot_keys(rows, key, F.lit(0))
-    ordinary = _with_start(rows.join(hot, key, "left_anti"), key, time, time, gap)
+    dealt, hot = deal_ordinary_keys(rows, key)
+    ordinary = _with_start(dealt, key, time, time, gap)
     spread = _with_start_by_period(rows.join(hot, key, "left_semi"), key, time, gap)
 
     # Summarised apart, so that the ordinary keys reuse the shuffle of their window.

@@ -99,6 +99,16 @@ def test_sessions_of_hot_and_ordinary_keys_end_only_after_more_than_the_gap(spar
     assert_rows(sessions(events, "key", "at", gap, [F.count("*")]), expected)
 
 
+def test_more_rows_make_sessions_in_more_tasks_not_in_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("bidhouse.operators.hot_keys.ROWS_PER_TASK", 500)
+    events = spark.range(20_000).selectExpr("id % 5000 AS key", "timestamp_seconds(id) AS at")
+    result = sessions(events, "key", "at", timedelta(minutes=30), [F.count("*")])
+    tasks = result.withColumn("task", F.spark_partition_id()).toPandas()["task"]
+
+    assert len(tasks) == 20_000
+    assert tasks.value_counts().max() < 1000
+
+
 def test_trailing_sums_cross_the_new_year_and_count_calendar_days(spark):
     rows = [(date(2023, 12, 29), 1), (date(2023, 12, 31), 2), (date(2024, 1, 2), 4), (None, 8)]
     summed = with_trailing_sums(frame(spark, "day date, n int", rows), "day", 3, 1, before="n")
