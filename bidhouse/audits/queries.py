@@ -193,9 +193,13 @@ def star_reference_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Per dimension, the fact rows that an inner join would lose, keep once or multiply.
     """
     data = Datasets(spark, data_dir)
-    data.transactions_once("*")
+    transactions = data.transactions_once("*")
+    if data.is_stored("gold_transactions"):
+        fact = data["gold_transactions"]
+    else:
+        fact = gold.fact_in_even_tasks(transactions, data["silver_sales_sellers"])
     dimensions = {name: data.or_empty(name) for name in star.FACT_LINKS}
-    return star.key_resolution(data["gold_transactions"], dimensions)
+    return star.key_resolution(fact, dimensions)
 
 
 def unmatched_buyers_audit(spark: SparkSession, data_dir: str) -> DataFrame:

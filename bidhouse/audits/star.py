@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.functions.identifiers import matchable_name
 from bidhouse.operators.frames import union_labelled
+from bidhouse.session import side_by_side
+from bidhouse.sources.scratch import materialize
 
 # The column that identifies a row of each dimension. Nothing enforces that it does.
 DIMENSION_KEYS = {
@@ -32,15 +35,15 @@ def key_resolution(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
     """Per dimension, the fact rows whose key is null, or is in none, one or several of its rows.
 
     Both sides are counted per key and meet in an aggregate, so there is no join for a hot key
-    to skew.
+    to skew. Each dimension's keys are stored first: the branches of a union share the cores by
+    their shuffled bytes, which would leave a narrow dimension to be derived whole in one task.
     """
+    keys = (rows.select(_as_text(FACT_LINKS[name][1])) for name, rows in dimensions.items())
+    stored = side_by_side(fact.sparkSession, [partial(materialize, rows) for rows in keys])
     used = _key_counts(fact, {name: FACT_LINKS[name][0] for name in dimensions})
     # The null key matches nothing, and keeps a dimension in the report when all is empty.
     no_key = fact.sparkSession.range(1, numPartitions=1).select(F.lit(None))
-    offered = {
-        name: rows.select(_as_text(FACT_LINKS[name][1])).union(no_key)
-        for name, rows in dimensions.items()
-    }
+    offered = {name: rows.union(no_key) for name, rows in zip(dimensions, stored)}
     per_key = (
         used.unionByName(union_labelled("dimension", offered), allowMissingColumns=True)
         .groupBy("dimension", "key_value")

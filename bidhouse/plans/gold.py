@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from bidhouse.operators.hot_keys import deal_ordinary_keys
 from bidhouse.operators.joins import skew_join
 
 FACT_COLUMNS = (
@@ -27,6 +28,17 @@ def fact(transactions: DataFrame, bridge: DataFrame, keep: Sequence[str] = ()) -
     return skew_join(transactions, bridge, ["sales_id"]).select(*FACT_COLUMNS, *keep)
 
 
+def fact_in_even_tasks(transactions: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The `fact`, joined in tasks of bounded size, for a job that also aggregates in these tasks.
+
+    Hot sales meet only their own few pairs, and need no sort. Both inputs are read several times.
+    """
+    keyed = transactions.dropna(subset="sales_id")
+    dealt, hot = deal_ordinary_keys(keyed, "sales_id")
+    of_hot_sales = (rows.join(hot, "sales_id", "left_semi") for rows in (keyed, bridge))
+    return fact(dealt, bridge).unionByName(fact(*of_hot_sales))
+
+
 def without_sale(transactions: DataFrame, bridge: DataFrame) -> DataFrame:
     """The silver transactions that `fact` leaves out."""
     return skew_join(transactions, bridge.select("sales_id").distinct(), ["sales_id"], "left_anti")
