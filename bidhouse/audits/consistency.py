@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.functions.amounts import finite
+from bidhouse.operators.joins import skew_join
+from bidhouse.sources.scratch import materialize
 
 
 def repeats(transactions: DataFrame) -> DataFrame:
-    """Each row that occurs more than once, with its number of `copies`."""
-    counted = transactions.groupBy(*transactions.columns).agg(F.count("*").alias("copies"))
+    """Each row that occurs more than once, with its number of `copies`.
+
+    Hashes are counted first, so that no task holds the texts of all the rows it reads. Only rows
+    that share a hash are then compared in full. `transactions` is scanned twice.
+    """
+    hashed = transactions.withColumn("_hash", F.xxhash64(*transactions.columns))
+    shared = hashed.groupBy("_hash").count().where(F.col("count") > 1).select("_hash")
+    candidates = skew_join(hashed, materialize(shared), ["_hash"], "left_semi")
+    counted = candidates.groupBy(*transactions.columns).agg(F.count("*").alias("copies"))
     return counted.where(F.col("copies") > 1)
 
 

@@ -167,7 +167,7 @@ def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rows are compared after typing, so '5' and '5.0' agree. One row per group, with its `copies`.
     """
-    return consistency.repeats(Datasets(spark, data_dir)["silver_transactions"])
+    return consistency.repeats(Datasets(spark, data_dir).transactions_once("*"))
 
 
 def sale_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:

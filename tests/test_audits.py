@@ -2,13 +2,14 @@
 
 from datetime import date
 
-from bidhouse.audits.consistency import overrun_sales
+from bidhouse.audits.consistency import overrun_sales, repeats
 from bidhouse.audits.deliveries import missing_value_drift, resent_records
 from bidhouse.audits.rejections import reject_rates
 from bidhouse.audits.star import unmatched_buyers
 from bidhouse.plans import silver
 from bidhouse.sources.feeds import BUYERS, SALES, TRANSACTIONS
-from tests.support import assert_rows, delivery, raw
+from tests.plan_metrics import measuring
+from tests.support import assert_rows, delivery, frame, raw
 
 FIRST, SECOND = date(2024, 6, 8), date(2024, 6, 15)
 
@@ -65,3 +66,14 @@ def test_each_unmatched_bidder_gets_one_reason(spark):
             ("guest", 1, "unregistered", None),
         ],
     )
+
+
+def test_only_rows_that_share_a_hash_are_compared_in_full(spark):
+    single = [(f"item {number}", "works", 1.0) for number in range(1000)]
+    # A hash passes over nulls, so these two collide without being copies.
+    colliding = [("Lamp", None, 1.0), (None, "Lamp", 1.0)]
+    copies = [("Vase", "blue", 0.0), ("Vase", "blue", -0.0), *[(None, None, float("nan"))] * 3]
+    rows = frame(spark, "item string, note string, price double", single + colliding + copies)
+    with measuring(spark) as work:
+        assert_rows(repeats(rows), [("Vase", "blue", 0.0, 2), (None, None, float("nan"), 3)])
+    assert 0 < max(work.rows_of("HashAggregate", "note")) <= len(colliding + copies)
