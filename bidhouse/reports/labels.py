@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bidhouse.operators.joins import skew_join
+from bidhouse.functions.times import utc_date
+from bidhouse.operators.joins import fits_broadcast, skew_join
 from bidhouse.plans.calendar import with_calendar
+from bidhouse.sources.scratch import materialize
+
+Lookups = dict[str, DataFrame]
 
 PAIR_LABELS = ("sales_type", "seller_name")
 
@@ -16,7 +20,7 @@ def with_label(rows: DataFrame, dimension: DataFrame, key: str, label: str) -> D
 
     A key with several dimension rows gets the smallest label that is not null.
     """
-    return skew_join(rows, dimension.groupBy(key).agg(F.min(label).alias(label)), [key], "left")
+    return skew_join(rows, _smallest(dimension, key, label), [key], "left")
 
 
 def labelled_bridge(bridge: DataFrame, sales: DataFrame, sellers: DataFrame) -> DataFrame:
@@ -31,14 +35,37 @@ def with_pair_labels(fact: DataFrame, pairs: DataFrame) -> DataFrame:
     return skew_join(fact, pairs, ["sales_id", "seller_id"], "left", nulls_match=True)
 
 
-def wide_fact(
-    fact: DataFrame, items: DataFrame, buyers: DataFrame, calendar: DataFrame
-) -> DataFrame:
-    """A fact that has its `PAIR_LABELS`, with those of the other three dimensions too."""
-    measures = ["sales_id", "item_id", "seller_id", "transactioner", "transaction", "datetime"]
+def offer_labels(items: DataFrame, buyers: DataFrame) -> tuple[Lookups, Lookups]:
+    """The lookups of `buyer_name` and `item`: those too large to broadcast, and the others.
+
+    A label is carried through every later shuffle, so the small lookups are best joined last. The
+    large ones go before the two `PAIR_LABELS`, which also leaves the rows grouped by sale.
+    """
     buyer_names = buyers.select("username", "name").toDF("transactioner", "buyer_name")
-    wide = with_label(fact, items, "item_id", "item")
-    wide = with_label(wide, buyer_names, "transactioner", "buyer_name")
-    return with_calendar(wide, calendar, "date_int", "is_week_day", how="left").select(
+    lookups = {
+        "buyer_name": materialize(_smallest(buyer_names, "transactioner", "buyer_name")),
+        "item": materialize(_smallest(items, "item_id", "item")),
+    }
+    small = {label: lookup for label, lookup in lookups.items() if fits_broadcast(lookup)}
+    return {label: lookup for label, lookup in lookups.items() if label not in small}, small
+
+
+def with_labels(rows: DataFrame, lookups: Lookups) -> DataFrame:
+    """Add the label of each lookup, whose first column is its key."""
+    for lookup in lookups.values():
+        rows = skew_join(rows, lookup, lookup.columns[:1], "left")
+    return rows
+
+
+def wide_fact(fact: DataFrame, calendar: DataFrame) -> DataFrame:
+    """A fact that has its `offer_labels` and `PAIR_LABELS`, with those of the calendar too."""
+    measures = ["sales_id", "item_id", "seller_id", "transactioner", "transaction", "datetime"]
+    # Taken from the time again, as silver takes it, so that the date need not be shuffled.
+    dated = fact.withColumn("date_transaction", utc_date("datetime"))
+    return with_calendar(dated, calendar, "date_int", "is_week_day", how="left").select(
         *measures, "item", *PAIR_LABELS, "buyer_name", "date_int", "is_week_day"
     )
+
+
+def _smallest(dimension: DataFrame, key: str, label: str) -> DataFrame:
+    return dimension.groupBy(key).agg(F.min(label).alias(label))

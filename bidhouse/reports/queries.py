@@ -25,11 +25,14 @@ def fact_wide_table(spark: SparkSession, data_dir: str, root: str | None = None)
         data["silver_sales_sellers"], data.or_empty("gold_sales"), data["gold_sellers"]
     )
     if data.is_stored("gold_transactions"):
-        fact, named = labels.with_pair_labels(data["gold_transactions"], pairs), data["gold_items"]
+        large, small = labels.offer_labels(data["gold_items"], data["gold_buyers"])
+        fact = labels.with_pair_labels(labels.with_labels(data["gold_transactions"], large), pairs)
     else:
         named = data.transactions_once(*gold.TRANSACTION_COLUMNS, "item")
-        fact = gold.fact(named, pairs, keep=labels.PAIR_LABELS)
-    wide = labels.wide_fact(fact, named, data["gold_buyers"], data["dim_calendar"])
+        large, small = labels.offer_labels(named, data["gold_buyers"])
+        offers = labels.with_labels(named.drop("item"), large)
+        fact = gold.fact(offers, pairs, keep=(*large, *labels.PAIR_LABELS))
+    wide = labels.wide_fact(labels.with_labels(fact, small), data["dim_calendar"])
     table = Warehouse(spark, root).table("gold_transactions_wide", "The fact with its labels")
     return table.replace(wide)
 

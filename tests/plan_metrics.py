@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -16,6 +17,7 @@ class Work:
     """The plan nodes that ran, each as its description and the number of rows it passed on."""
 
     nodes: list[tuple[str, int]] = field(default_factory=list)
+    plans: list[str] = field(default_factory=list)
 
     def rows_of(self, kind: str, mentioning: str = "") -> list[int]:
         return [rows for text, rows in self.nodes if text.startswith(kind) and mentioning in text]
@@ -26,6 +28,10 @@ class Work:
     def largest_shuffle(self) -> int:
         return max(self.rows_of("Exchange"), default=0)
 
+    def shuffled_columns(self) -> list[set[str]]:
+        inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", "\n".join(self.plans))
+        return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
 
 @contextmanager
 def measuring(spark: SparkSession) -> Iterator[Work]:
@@ -43,6 +49,7 @@ def measuring(spark: SparkSession) -> Iterator[Work]:
     for execution in range(first, last_execution() + 1):
         if store.execution(execution).isEmpty():
             continue
+        work.plans.append(store.execution(execution).get().physicalPlanDescription())
         entries = as_list(store.executionMetrics(execution)).entrySet()
         values = {entry.getKey(): entry.getValue() for entry in entries}
         for node in as_list(store.planGraph(execution).allNodes()):

@@ -118,6 +118,16 @@ def test_the_wide_table_shuffles_the_fact_once_for_the_bridge_the_items_and_the_
     assert work.rows_of("Exchange").count(1.5 * SIZE) == 3
 
 
+def test_the_wide_table_shuffles_the_fact_without_its_date_and_the_labels_of_its_sale(
+    spark, warehouse
+):
+    with measuring(spark) as work:
+        JOBS["fact_wide_table"](spark, warehouse.root)
+    carried = set().union(*(names for names in work.shuffled_columns() if "datetime" in names))
+    assert "transaction" in carried
+    assert not carried & {"date_transaction", "seller_id", "seller_name", "sales_type"}
+
+
 def test_sale_outcomes_sort_only_the_highest_bids(spark, warehouse):
     with measuring(spark) as work:
         JOBS["sale_outcomes"](spark, warehouse.root).collect()
