@@ -1,3 +1,5 @@
+import logging
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -20,6 +22,15 @@ def spark(tmp_path_factory) -> SparkSession:
     return session
 
 
+@pytest.fixture(autouse=True)
+def log_level():
+    """The command line lowers the library's log level, which must not reach later tests."""
+    log = logging.getLogger("bidhouse")
+    level = log.level
+    yield
+    log.setLevel(level)
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path))
