@@ -136,8 +136,8 @@ class Update:
         """New transactions with all their sellers, and earlier ones with their new sellers."""
         offers, pairs = self._added("silver_transactions"), self._added("silver_sales_sellers")
         bridge = around(self.tables["silver_sales_sellers"].read(), "sales_id", offers)
-        earlier = around(self._earlier("silver_transactions"), "sales_id", pairs)
-        return gold.fact(offers, bridge).union(gold.fact(earlier, pairs))
+        late = gold.fact_of_new_pairs(self._earlier("silver_transactions"), pairs)
+        return gold.fact_of_tables(offers, bridge).union(late)
 
     def _broken_sales_rule(self) -> str | None:
         """A rule that is broken in the sales which bronze has and silver has not yet accepted."""

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from bidhouse.operators.hot_keys import deal_ordinary_keys
 from bidhouse.operators.joins import fits_broadcast, skew_join
+from bidhouse.plans.layout import around
 from bidhouse.sources.scratch import materialize
 
 FACT_COLUMNS = (
@@ -44,6 +45,15 @@ def fact_of_tables(transactions: DataFrame, bridge: DataFrame) -> DataFrame:
     return join(transactions, bridge)
 
 
+def fact_of_new_pairs(transactions: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Like `fact_of_tables` for a part of the bridge, joining only what lies `around` its sales."""
+    if _either_is_small(transactions, pairs):
+        return fact(around(transactions, "sales_id", pairs), pairs)
+    # Narrowed last, so that only one scan tests the ranges. Spark still does so before the shuffle.
+    dealt, of_hot_sales = _hot_sales_apart(transactions, pairs)
+    return fact(around(dealt, "sales_id", pairs), pairs).unionByName(of_hot_sales)
+
+
 def without_sale(transactions: DataFrame, bridge: DataFrame) -> DataFrame:
     """The silver transactions that `fact` leaves out."""
     return skew_join(transactions, bridge.select("sales_id").distinct(), ["sales_id"], "left_anti")
