@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bidhouse.operators.hot_keys import deal_ordinary_keys
-from bidhouse.operators.joins import fits_broadcast, skew_join
+from bidhouse.operators.joins import estimated_bytes, fits_broadcast, skew_join
 from bidhouse.plans.layout import around
 from bidhouse.sources.scratch import materialize
 
@@ -24,6 +25,9 @@ FACT_COLUMNS = (
 )
 TRANSACTION_COLUMNS = [column for column in FACT_COLUMNS if column != "seller_id"]
 
+# The hot sales' stored pairs are broadcast up to this size, whatever the session's own threshold.
+HOT_PAIRS_BYTES = 10 << 20
+
 
 def fact(transactions: DataFrame, bridge: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Each silver transaction once for every seller of its sale; none if the sale is unknown."""
@@ -76,10 +80,13 @@ def _either_is_small(transactions: DataFrame, bridge: DataFrame) -> bool:
 def _hot_sales_apart(transactions: DataFrame, bridge: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The transactions of ordinary sales, dealt to even tasks, and the `fact` of the hot sales.
 
-    The hot sales' pairs are stored, so that the planner knows how few they are and broadcasts them.
-    Their transactions are then joined where they are read, instead of meeting in one task.
+    The hot sales' pairs are stored, measured and broadcast. Their transactions are then joined
+    where they are read, instead of meeting in one task. Only if the pairs are too many for that
+    are both shuffled, and it is left to Spark to split the oversized partitions.
     """
     keyed = transactions.dropna(subset="sales_id")
     dealt, hot = deal_ordinary_keys(keyed, "sales_id")
     offers, pairs = (rows.join(hot, "sales_id", "left_semi") for rows in (keyed, bridge))
-    return dealt, fact(offers, materialize(pairs))
+    pairs = materialize(pairs)
+    pairs = F.broadcast(pairs) if estimated_bytes(pairs) <= HOT_PAIRS_BYTES else pairs
+    return dealt, fact(offers, pairs)
