@@ -67,6 +67,7 @@ class Update:
             raise FileNotFoundError(f"{warehouse.root} holds no finished refresh to build on")
         self.tables |= {name: dataset.table(warehouse) for name, dataset in DATASETS.items()}
         self.run = Run(warehouse, f"{refresh.label}-update", f"updates/{refresh.label}")
+        self._broken_rule: str | None = None
 
     def new_files(self, feed: str) -> list[str]:
         bronze, manifests = self.tables[f"bronze_{feed}"], Manifests(self.warehouse, feed)
@@ -82,7 +83,8 @@ class Update:
         self.run.finish()
 
     def report(self) -> DataFrame:
-        rules = dict.fromkeys(("silver_sales", "gold_sales"), self._broken_sales_rule())
+        broken_rule = self._broken_rule or self._broken_sales_rule()
+        rules = dict.fromkeys(("silver_sales", "gold_sales"), broken_rule)
         summaries = {
             name: table.size().select(
                 F.lit(not rules.get(name)).alias("up_to_date"),
@@ -101,7 +103,7 @@ class Update:
             bronze = self.tables[f"bronze_{feed}"]
             records = self.source.read(self.warehouse, feed, files)
             in_all_columns = bronze.read().limit(0).unionByName(records, allowMissingColumns=True)
-            bronze.append(in_all_columns, label)
+            bronze.counting().append(in_all_columns, label)
 
     def _extend(self, dataset: Dataset) -> None:
         table, label = self.tables[dataset.name], self.run.label
@@ -109,7 +111,7 @@ class Update:
             table.register()
         elif self._any_grew(dataset.inputs):
             if dataset.name != "silver_sales" or not self._broken_sales_rule():
-                table.append(self._new_rows(dataset), label)
+                table.counting().append(self._new_rows(dataset), label)
 
     def _any_grew(self, names: Iterable[str]) -> bool:
         return any(self.tables[name].has(self.run.label) for name in names)
@@ -136,8 +138,9 @@ class Update:
         """New transactions with all their sellers, and earlier ones with their new sellers."""
         offers, pairs = self._added("silver_transactions"), self._added("silver_sales_sellers")
         bridge = around(self.tables["silver_sales_sellers"].read(), "sales_id", offers)
-        late = gold.fact_of_new_pairs(self._earlier("silver_transactions"), pairs)
-        return gold.fact_of_tables(offers, bridge).union(late)
+        stored, earlier = self.tables["silver_transactions"], self._earlier("silver_transactions")
+        late = gold.fact_of_new_pairs(earlier, pairs, stored.recorded_rows())
+        return gold.fact_of_tables(offers, bridge, stored.recorded_rows(self.run.label)).union(late)
 
     def _broken_sales_rule(self) -> str | None:
         """A rule that is broken in the sales which bronze has and silver has not yet accepted."""
@@ -150,6 +153,7 @@ class Update:
             SALE_RULES.require(silver.typed_sales(sales))
         except BrokenRule as refusal:
             log.warning("the sales tables keep their last good rows: %s", refusal)
+            self._broken_rule = refusal.rule_name
             return refusal.rule_name
         return None
 
@@ -157,4 +161,4 @@ class Update:
 def _not_among(rows: DataFrame, stored: DataFrame) -> DataFrame:
     """Distinct rows less the stored ones, which are first narrowed to them for being many more."""
     known = skew_join(stored, rows, rows.columns, "left_semi", nulls_match=True)
-    return rows.subtract(known.select(rows.columns))
+    return skew_join(rows, known.select(rows.columns), rows.columns, "left_anti", nulls_match=True)

@@ -21,13 +21,17 @@ MIN_SLICES, MAX_SLICES = 32, 16_384
 ROWS_PER_TASK = 500_000
 
 
-def hot_keys(rows: DataFrame, key: str, position: Column, tasks: int = 0) -> DataFrame:
+def hot_keys(
+    rows: DataFrame, key: str, position: Column, tasks: int = 0, row_count: int | None = None
+) -> DataFrame:
     """Each key that holds more than one slice of the rows, with the ascending `_cuts` in it.
 
     The result is stored, so that every use and every retried task sees the same cuts. Name the
     `tasks` if the rows will be dealt to more of them than the session has shuffle partitions.
+    A `row_count` spares counting the rows, and need only be about right.
     """
-    fraction = min(1.0, _slice_count(rows, tasks) * SAMPLES_PER_SLICE / max(rows.count(), 1))
+    row_count = rows.count() if row_count is None else row_count
+    fraction = min(1.0, _slice_count(rows, tasks) * SAMPLES_PER_SLICE / max(row_count, 1))
     earlier = F.row_number().over(Window.partitionBy(key).orderBy("_position")) - 1
     cuts = (
         rows.select(key, position.alias("_position"))
@@ -40,16 +44,19 @@ def hot_keys(rows: DataFrame, key: str, position: Column, tasks: int = 0) -> Dat
     return F.broadcast(materialize(cuts))
 
 
-def deal_ordinary_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def deal_ordinary_keys(
+    rows: DataFrame, key: str, row_count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """The rows of all but the hot keys, partitioned by `key`, and the `hot_keys` left out.
 
     The tasks grow in number with the rows, not in size. Adaptive execution would size them by
     compressed bytes, of which sorts and aggregates of narrow rows need dozens of times as many.
-    The key must not be null. `rows` is scanned several times.
+    The key must not be null. `rows` is scanned several times, once less given its `row_count`.
     """
+    row_count = rows.count() if row_count is None else row_count
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(ceil(rows.count() / ROWS_PER_TASK), cores)
-    hot = hot_keys(rows, key, F.lit(0), tasks)
+    tasks = max(ceil(row_count / ROWS_PER_TASK), cores)
+    hot = hot_keys(rows, key, F.lit(0), tasks, row_count)
     return rows.join(hot, key, "left_anti").repartition(tasks, key), hot
 
 

@@ -34,27 +34,35 @@ def fact(transactions: DataFrame, bridge: DataFrame, keep: Sequence[str] = ()) -
     return skew_join(transactions, bridge, ["sales_id"]).select(*FACT_COLUMNS, *keep)
 
 
-def fact_in_even_tasks(transactions: DataFrame, bridge: DataFrame) -> DataFrame:
+def fact_in_even_tasks(
+    transactions: DataFrame, bridge: DataFrame, row_count: int | None = None
+) -> DataFrame:
     """The `fact`, joined in tasks of bounded size, for a job that also aggregates in these tasks.
 
     Hot sales meet only their own few pairs, and need no sort. Both inputs are read several times.
+    The transactions are counted to size the tasks, unless `row_count` says about how many they are.
     """
-    dealt, of_hot_sales = _hot_sales_apart(transactions, bridge)
+    dealt, of_hot_sales = _hot_sales_apart(transactions, bridge, row_count)
     return fact(dealt, bridge).unionByName(of_hot_sales)
 
 
-def fact_of_tables(transactions: DataFrame, bridge: DataFrame) -> DataFrame:
+def fact_of_tables(
+    transactions: DataFrame, bridge: DataFrame, row_count: int | None = None
+) -> DataFrame:
     """The `fact` of stored inputs: by broadcast if one of them is small, else in even tasks."""
-    join = fact if _either_is_small(transactions, bridge) else fact_in_even_tasks
-    return join(transactions, bridge)
+    if _either_is_small(transactions, bridge):
+        return fact(transactions, bridge)
+    return fact_in_even_tasks(transactions, bridge, row_count)
 
 
-def fact_of_new_pairs(transactions: DataFrame, pairs: DataFrame) -> DataFrame:
+def fact_of_new_pairs(
+    transactions: DataFrame, pairs: DataFrame, row_count: int | None = None
+) -> DataFrame:
     """Like `fact_of_tables` for a part of the bridge, joining only what lies `around` its sales."""
     if _either_is_small(transactions, pairs):
         return fact(around(transactions, "sales_id", pairs), pairs)
     # Narrowed last, so that only one scan tests the ranges. Spark still does so before the shuffle.
-    dealt, of_hot_sales = _hot_sales_apart(transactions, pairs)
+    dealt, of_hot_sales = _hot_sales_apart(transactions, pairs, row_count)
     return fact(around(dealt, "sales_id", pairs), pairs).unionByName(of_hot_sales)
 
 
@@ -77,7 +85,9 @@ def _either_is_small(transactions: DataFrame, bridge: DataFrame) -> bool:
     return fits_broadcast(bridge) or fits_broadcast(transactions.select(TRANSACTION_COLUMNS))
 
 
-def _hot_sales_apart(transactions: DataFrame, bridge: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _hot_sales_apart(
+    transactions: DataFrame, bridge: DataFrame, row_count: int | None
+) -> tuple[DataFrame, DataFrame]:
     """The transactions of ordinary sales, dealt to even tasks, and the `fact` of the hot sales.
 
     The hot sales' pairs are stored, measured and broadcast. Their transactions are then joined
@@ -85,7 +95,7 @@ def _hot_sales_apart(transactions: DataFrame, bridge: DataFrame) -> tuple[DataFr
     are both shuffled, and it is left to Spark to split the oversized partitions.
     """
     keyed = transactions.dropna(subset="sales_id")
-    dealt, hot = deal_ordinary_keys(keyed, "sales_id")
+    dealt, hot = deal_ordinary_keys(keyed, "sales_id", row_count)
     offers, pairs = (rows.join(hot, "sales_id", "left_semi") for rows in (keyed, bridge))
     pairs = materialize(pairs)
     pairs = F.broadcast(pairs) if estimated_bytes(pairs) <= HOT_PAIRS_BYTES else pairs

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,6 +35,7 @@ LOAD_COLUMN = "_load"
 REWRITTEN = "rewritten"
 EARLIER_LABELS = "_labels"
 BUCKET_COUNT = "_buckets-"
+ROW_COUNT = "_rows-"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 BYTES_PER_BUCKET = 64 << 20
 
@@ -75,6 +76,12 @@ class Table:
         self.folder = self._files.qualified(folder)
         self._known_schema: tuple[Load, StructType] | None = None
         self._registered: tuple[str, StructType] | None = None
+        self._counts_rows = False
+
+    def counting(self) -> Table:
+        """Have the writes from now on record their number of rows, and return the table."""
+        self._counts_rows = True
+        return self
 
     def loads(self) -> list[Load]:
         """The loads that make up the table, oldest first."""
@@ -103,10 +110,20 @@ class Table:
 
     def size(self) -> DataFrame:
         """The present `row_count` as one row, which is null if the table does not exist."""
+        if (recorded := self.recorded_rows()) is not None:
+            return self.spark.sql(f"VALUES ({recorded}L) AS size (row_count)")
         if self.exists():
             return self.read().agg(F.count("*").alias("row_count"))
         return self.spark.sql("SELECT CAST(NULL AS bigint) AS row_count")
 
+    def recorded_rows(self, label: str | None = None) -> int | None:
+        """The number of all rows, or of those under one label. None if a load did not record it."""
+        loads = [load for load in self.loads() if label in (None, load.label)]
+        markers = [self._files.glob(f"{load.folder}/{ROW_COUNT}*") for load in loads]
+        if not (markers and all(markers)):
+            return None
+        return sum(int(marker.rpartition("-")[2]) for (marker,) in markers)
+
     def read_load(self, label: str) -> DataFrame:
         """The rows that were written under one label."""
         return self._scan([load for load in self._loads_apart(label) if load.label == label])
@@ -189,6 +206,12 @@ class Table:
         log.info("writing %s", load.folder)
         if buckets := self._buckets(load):
             buckets.write(rows, folder, **MARK_SUCCESS)
+        elif self._counts_rows:
+            # Counted in the writing stage: only there does Spark count a repeated task once.
+            written = Observation()
+            counted = rows.observe(written, F.count("*").alias("rows"))
+            counted.write.options(**MARK_SUCCESS).parquet(folder)
+            self._files.create(f"{folder}/{ROW_COUNT}{written.get['rows']}")
         else:
             rows.write.options(**MARK_SUCCESS).parquet(folder)
         self._known_schema = (load, rows.schema.toNullable())
