fact_incremental_load: compute new fact rows only once

Symptom: Each step of deliveries scanned the stored fact twice, and the export was shuffled by sale twice.
Evidence: Clustering samples its input, which reran the joins below it: on 0.09 GB each of two steps read over 5.3 million fact rows through dozens of key ranges, in 41 CPU s. Finding the waiting transactions shuffled 90 MB, and wholly new days were joined with the ledger for 18 MB more.
Fix: Store the joined rows once before clustering them, let the fact and the waiting transactions share one shuffle, consult the ledger only for days it already holds, and merge key ranges across a gap narrower than both together.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1895 -> 809 s, shuffle 2.87 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 6.08 -> 4.81 GB, longest task 28 -> 10 s, peak JVM execution memory of a task 471 -> 471 MB; at 6 GB of input CPU 7397 -> 3238 s, shuffle 20.14 -> 13.58 GB, spill 0.00 -> 0.00 GB, read 28.70 -> 29.28 GB, longest task 84 -> 17 s, peak JVM execution memory of a task 440 -> 440 MB; with hot keys, at 1 GB of input CPU 1658 -> 874 s, shuffle 3.21 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 6.71 -> 5.33 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 806 -> 806 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bidhouse.incremental.merging import EXPORT, delivered_on, delivery_marks
-from bidhouse.operators.joins import skew_join
+from bidhouse.operators.joins import fits_broadcast, skew_join
 from bidhouse.plans import gold, silver
 from bidhouse.plans.datasets import DATASETS
 from bidhouse.plans.gold import TRANSACTION_COLUMNS
@@ -53,12 +53,18 @@ class FactLoader:
         for table in (self.ledger, self.quarantine):
             if table.exists():
                 table.replace(table.read().limit(0), EXPORT)
-        transactions = materialize(transactions.select(TRANSACTION_COLUMNS))
         bridge = self.bridge.replace(by_sale(bridge), EXPORT)
-        self.early.replace(by_sale(_without_sale(transactions, bridge)), EXPORT)
-        rows = gold.fact(transactions, bridge).withColumn("loaded_on", F.lit(None).cast("date"))
-        self.fact.replace(by_sale(rows), EXPORT)
-        release(transactions)
+        # Store what is costly to repeat: the parsing, and the joins too if they need a shuffle.
+        if fits_broadcast(bridge.select("sales_id")):
+            stored = materialize(transactions.select(TRANSACTION_COLUMNS))
+            rows = _matched_and_waiting(stored, bridge)
+        else:
+            rows = stored = materialize(_matched_and_waiting(transactions, bridge))
+        self.early.replace(by_sale(rows.where("waits").select(TRANSACTION_COLUMNS)), EXPORT)
+        loaded_on = F.lit(None).cast("date").alias("loaded_on")
+        matched = rows.where("NOT waits").select(*gold.FACT_COLUMNS, loaded_on)
+        self.fact.replace(by_sale(matched), EXPORT)
+        release(stored)
 
     def catch_up(self, transactions: DataFrame, sales: DataFrame, days_per_step: int = 4) -> None:
         """Apply, in order, those records of the two raw feeds that are not in the fact yet.
@@ -68,10 +74,11 @@ class FactLoader:
         feeds = {TRANSACTIONS: transactions, SALES: sales}
         if self.ledger.exists():
             self._finish_step()
-        pending = {feed: self._pending_days(feed, records) for feed, records in feeds.items()}
+        entered = {feed: self._entered(feed) for feed in feeds}
+        pending = {feed: self._pending_days(feeds[feed], entered[feed]) for feed in feeds}
         for step in batched(sorted(set().union(*pending.values())), days_per_step):
             offers, listings = (
-                self._unseen(feed, records, pending[feed].intersection(step))
+                self._unseen(feed, records, pending[feed].intersection(step), entered[feed])
                 for feed, records in feeds.items()
             )
             self.ledger.append(offers.unionByName(listings, allowMissingColumns=True))
@@ -85,15 +92,19 @@ class FactLoader:
         """The transactions whose sale has still not arrived."""
         return gold.without_sale(self.early.read(), self.bridge.read())
 
-    def _pending_days(self, feed: Feed, records: DataFrame) -> set[date]:
-        entered = delivery_marks(_of_feed(self.ledger.read(), feed)) if self.ledger.exists() else {}
+    def _entered(self, feed: Feed) -> dict[date, str]:
+        return delivery_marks(_of_feed(self.ledger.read(), feed)) if self.ledger.exists() else {}
+
+    def _pending_days(self, records: DataFrame, entered: dict[date, str]) -> set[date]:
         return {day for day, _ in delivery_marks(records).items() - entered.items()}
 
-    def _unseen(self, feed: Feed, records: DataFrame, days: set[date]) -> DataFrame:
+    def _unseen(
+        self, feed: Feed, records: DataFrame, days: set[date], entered: dict[date, str]
+    ) -> DataFrame:
         records = delivered_on(records, *days)
-        if self.ledger.exists():
-            entered = delivered_on(_of_feed(self.ledger.read(), feed), *days)
-            records = records.join(entered, "record_id", "left_anti")
+        if partly_entered := days.intersection(entered):
+            seen = delivered_on(_of_feed(self.ledger.read(), feed), *partly_entered)
+            records = records.join(seen, "record_id", "left_anti")
         return records.withColumn("feed", F.lit(feed.name))
 
     def _finish_step(self) -> None:
@@ -113,7 +124,8 @@ class FactLoader:
             prompt = gold.fact(arrived, pairs, ["paired_on", "delivered_on"])
             loaded_on = F.greatest("paired_on", "delivered_on").alias("loaded_on")
             rows = prompt.unionByName(late, allowMissingColumns=True)
-            return rows.select(*gold.FACT_COLUMNS, loaded_on)
+            # Clustering first samples its input, which would repeat these scans and joins.
+            return materialize(rows.select(*gold.FACT_COLUMNS, loaded_on))
 
         jobs = [
             new_rows,
@@ -121,7 +133,9 @@ class FactLoader:
             partial(self.bridge.append, by_sale(new_pairs.select(PAIR)), label),
             partial(self.early.append, _without_sale(arrived, pairs), label),
         ]
-        self.fact.append(by_sale(side_by_side(self.spark, jobs)[0]), label)
+        added = side_by_side(self.spark, jobs)[0]
+        self.fact.append(by_sale(added), label)
+        release(added)
 
     def _pairs_of_named_sales(self, arrived: DataFrame, listed: DataFrame, label: str) -> DataFrame:
         """All pairs of the sales that a step names. `paired_on` is null for those known before."""
@@ -169,3 +183,10 @@ def _of_feed(ledger: DataFrame, feed: Feed) -> DataFrame:
 def _without_sale(transactions: DataFrame, bridge: DataFrame) -> DataFrame:
     identified = transactions.where(F.col("sales_id").isNotNull()).select(TRANSACTION_COLUMNS)
     return gold.without_sale(identified, bridge)
+
+
+def _matched_and_waiting(transactions: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The fact, and each transaction that `waits`. In one plan, both joins share a shuffle."""
+    matched = gold.fact(transactions, bridge).withColumn("waits", F.lit(False))
+    waiting = _without_sale(transactions, bridge).withColumn("waits", F.lit(True))
+    return matched.unionByName(waiting, allowMissingColumns=True)

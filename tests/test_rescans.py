@@ -1,12 +1,26 @@
 """Building and extending tables neither scans them just to count, nor computes a result twice."""
 
+from datetime import date
+
 import pytest
 
+from bidhouse.incremental.fact import FactLoader
 from bidhouse.incremental.update import update_warehouse
+from bidhouse.plans.datasets import Datasets
 from bidhouse.plans.layout import around
 from bidhouse.plans.refresh import refresh_warehouse
+from bidhouse.sources.feeds import SALES, TRANSACTIONS
 from tests.plan_metrics import measuring
-from tests.support import assert_rows, frame, rows_of, settings, write_file, write_sources
+from tests.support import (
+    assert_rows,
+    delivery,
+    frame,
+    land_export,
+    rows_of,
+    settings,
+    write_file,
+    write_sources,
+)
 from tests.test_refresh import ROW_COUNTS
 
 # Nothing is broadcast, and plans show the whole of their paths.
@@ -15,6 +29,8 @@ AS_IF_LARGE = {
     "spark.sql.maxMetadataStringLength": "1000",
 }
 
+DAY = date(2024, 6, 8)
+
 # Made up for the tests: records with missing and malformed keys, each of them twice.
 ODD_OFFERS = 2 * [",4,ann,,,,,,", "S-1,4,ann,,7,Lamp,,,", "2,4,ann,,,,,,", "3,NaN,ann,,,,,,"]
 ODD_SALES = 2 * ["2,Direct,,,,", "1,Sale 7 days,100,Sam,,sam"]
@@ -41,6 +57,14 @@ def counts_run(work):
     return work.rows_of("HashAggregate(keys=[], functions=[count(1)])")
 
 
+def started(warehouse, folder, offers, listings):
+    land_export(folder, TRANSACTIONS, offers)
+    land_export(folder, SALES, listings)
+    loader, data = FactLoader(warehouse), Datasets(warehouse.spark, str(folder))
+    loader.start(data["silver_transactions"], data["silver_sales_sellers"])
+    return loader
+
+
 def test_an_update_counts_no_table_and_checks_the_sales_once(
     spark, warehouse, tmp_path, sources, caplog
 ):
@@ -93,3 +117,66 @@ def test_a_few_scattered_keys_each_keep_their_own_range(spark):
     keys = [[3], [4], [6], [900]]
     assert_rows(around(spark.range(1000), "id", frame(spark, "id long", 2 * keys)), keys)
     assert around(spark.range(1000), "id", spark.range(0)).isEmpty()
+
+
+def test_the_fact_and_the_waiting_offers_share_one_scan_and_one_shuffle(spark, warehouse, tmp_path):
+    sales = [{"salesid": str(sale)} for sale in range(50)]
+    with measuring(spark) as work:
+        loader = started(warehouse, tmp_path, 3 * sales, sales[:40])
+
+    assert (loader.read().count(), loader.waiting().count()) == (120, 30)
+    assert work.rows_read("raw_transactions") == 150
+    assert work.rows_of("Exchange").count(150) == 1
+
+
+def test_both_joins_split_a_hot_sale_in_their_shared_shuffle(spark, warehouse, tmp_path):
+    for _ in range(8):
+        land_export(tmp_path, TRANSACTIONS, ({"transaction": str(n)} for n in range(500)))
+    sales = [{"salesid": str(sale)} for sale in range(50)]
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+    }
+    with settings(spark, small_tasks), measuring(spark) as work:
+        started(warehouse, tmp_path, sales, sales[:40])
+
+    assert sorted(work.rows_of("SortMergeJoin(skew=true)")) == [10, 4040]
+
+
+def test_a_new_delivery_scans_the_fact_once_and_is_not_joined_with_the_ledger(
+    spark, warehouse, tmp_path
+):
+    loader = started(warehouse, tmp_path, 20 * [{}], [{}])
+    no_offers = delivery(spark, TRANSACTIONS, DAY)
+    loader.catch_up(no_offers, delivery(spark, SALES, date(2024, 6, 1), {}))
+    with measuring(spark) as work:
+        loader.catch_up(no_offers, delivery(spark, SALES, DAY, {"seller_id": "7"}))
+
+    assert loader.read().where("seller_id = 7").count() == 20
+    assert work.rows_read("gold/transactions/") == 20
+    assert not any("hashpartitioning(record_id" in plan for plan in work.plans)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_missing_keys_and_repeats_reach_the_fact_alike_with_either_join(
+    spark, warehouse, tmp_path, broadcast_bytes
+):
+    # The malformed id is made up for the test.
+    offers = 2 * [{"salesid": sale} for sale in ("1", "2", "3", "4", None, "", "S-1")]
+    listings = 2 * [{}, {"salesid": "2", "seller_id": None}, {"salesid": None}]
+    later = 2 * [{}, {"salesid": "2"}, {"salesid": "3", "seller_id": None}, {"salesid": None}]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        loader = started(warehouse, tmp_path, offers, listings)
+        assert_rows(loader.early.read().select("sales_id"), 2 * [[3], [4]])
+        loader.catch_up(delivery(spark, TRANSACTIONS, DAY), delivery(spark, SALES, DAY, *later))
+
+    assert_rows(
+        loader.read().select("sales_id", "seller_id", "loaded_on"),
+        2 * [(1, 100, None), (2, None, None), (2, 100, DAY), (3, None, DAY)],
+    )
+    assert_rows(loader.waiting().select("sales_id"), 2 * [[4]])
+
+
+def test_an_empty_export_starts_an_empty_fact(warehouse, tmp_path):
+    loader = started(warehouse, tmp_path, [], [])
+    assert loader.read().isEmpty() and loader.waiting().isEmpty()
