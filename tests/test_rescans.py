@@ -6,6 +6,7 @@ import pytest
 
 from bidhouse.incremental.fact import FactLoader
 from bidhouse.incremental.update import update_warehouse
+from bidhouse.plans.bronze import ingest
 from bidhouse.plans.datasets import Datasets
 from bidhouse.plans.layout import around
 from bidhouse.plans.refresh import refresh_warehouse
@@ -65,6 +66,24 @@ def started(warehouse, folder, offers, listings):
     return loader
 
 
+def test_a_refresh_counts_no_table_and_reports_without_a_scan(spark, warehouse, sources):
+    with measuring(spark) as building:
+        report = refresh_warehouse(spark, warehouse.root)
+    with measuring(spark) as reporting:
+        sizes = report.select("dataset", "row_count").toArrow()
+
+    assert not counts_run(building)
+    assert not reporting.rows_of("FileScan")
+    assert_rows(sizes, [(name, len(rows)) for name, rows in contents(warehouse).items()])
+
+
+def test_a_refresh_still_counts_a_bronze_table_that_it_did_not_write(spark, warehouse, sources):
+    ingest(warehouse, "buyers")
+    report = refresh_warehouse(spark, warehouse.root, source=None, feeds=["buyers"])
+    expected = [(name, rows) for name, rows in ROW_COUNTS.items() if name.endswith("buyers")]
+    assert_rows(report.select("dataset", "row_count"), expected)
+
+
 def test_an_update_counts_no_table_and_checks_the_sales_once(
     spark, warehouse, tmp_path, sources, caplog
 ):
