@@ -162,13 +162,15 @@ def test_both_joins_split_a_hot_sale_in_their_shared_shuffle(spark, warehouse, t
     assert sorted(work.rows_of("SortMergeJoin(skew=true)")) == [10, 4040]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
 def test_a_new_delivery_scans_the_fact_once_and_is_not_joined_with_the_ledger(
-    spark, warehouse, tmp_path
+    spark, warehouse, tmp_path, broadcast_bytes
 ):
     loader = started(warehouse, tmp_path, 20 * [{}], [{}])
     no_offers = delivery(spark, TRANSACTIONS, DAY)
     loader.catch_up(no_offers, delivery(spark, SALES, date(2024, 6, 1), {}))
-    with measuring(spark) as work:
+    threshold = {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}
+    with settings(spark, threshold), measuring(spark) as work:
         loader.catch_up(no_offers, delivery(spark, SALES, DAY, {"seller_id": "7"}))
 
     assert loader.read().where("seller_id = 7").count() == 20
